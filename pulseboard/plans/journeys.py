@@ -83,3 +83,8 @@ def lifecycle_net_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.events_year_over_year(Tables(spark, data_dir).known_events)
+
+
+def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active accounts per day over all events."""
+    return J.approx_daily_active_accounts(Tables(spark, data_dir).events)
