@@ -32,6 +32,27 @@ from pulseboard.functions.columns import (
 WINDOWS = (30, 60, 90)
 
 
+def feature_event_rows(raw_events: DataFrame) -> DataFrame:
+    """De-duplicated events projected to what :func:`event_aggregates` reads.
+
+    Text payloads of other event types (report names can be long free text)
+    and numbers of events other than logins and payments are dropped before
+    the de-duplication shuffle.
+    """
+    etype = F.col("event_type")
+    keep_txt = etype.isin(C.FEATURE_ADOPTED, C.TRAINING_ATTENDED)
+    keep_num = etype.isin(C.LOGIN, C.RENT_PAYMENT)
+    slim = raw_events.select(
+        "event_id",
+        "user_id",
+        "event_ts",
+        "event_type",
+        F.when(keep_num, F.col("event_value_num")).alias("event_value_num"),
+        F.when(keep_txt, F.col("event_value_txt")).alias("event_value_txt"),
+    )
+    return slim.dropDuplicates(["event_id"])
+
+
 def _in_window(days: int, prof: C.Profile, as_of: dt.date) -> Column:
     ts = F.col("event_ts")
     if prof.window == "floor":

@@ -18,10 +18,13 @@ from pulseboard.operators.churn import churn_rule_scores
 from pulseboard.operators.features import event_profile, idle_days
 from pulseboard.operators.master import master_table
 from pulseboard.operators.segments import segmented_accounts
+from pulseboard.operators.features import feature_event_rows
+from pulseboard.session import materialize
 from pulseboard.sources.inputs import (
     known_account_events,
     read_accounts,
     read_events,
+    read_raw_events,
 )
 
 
@@ -55,7 +58,19 @@ class Tables:
 
     @cached_property
     def master(self) -> DataFrame:
-        return master_table(self.accounts, self.events, self.as_of, self.profile)
+        """The master table, stored once in the checkpoint folder and read from there."""
+        return materialize(master_table(self.accounts, self.feature_events, self.as_of, self.profile))
+
+    @cached_property
+    def feature_events(self) -> DataFrame:
+        """One row per event with only the payloads the features read.
+
+        Payload text is kept for feature and training events only and numbers
+        for logins and payments, before de-duplication, so long free-text
+        payloads are not shuffled.  Copies stay identical, so de-duplicating
+        after the projection is exact.
+        """
+        return feature_event_rows(read_raw_events(self.spark, self.data_dir))
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -17,20 +18,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that store tables, models, stream checkpoints or cut lineage write
-    below it.  It must be on storage every executor can reach; it is never a
-    machine-local temporary folder.
+    below it.  On a cluster it must be set to storage every executor can
+    reach.  Only a local-mode session without the setting gets a fresh
+    temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for stored outputs "
-            "(spark.checkpoint.dir or SparkContext.setCheckpointDir)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder for stored outputs "
+                "(spark.checkpoint.dir or SparkContext.setCheckpointDir)"
+            )
+        root = tempfile.mkdtemp(prefix="pulseboard-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    Used for intermediate tables read by several branches of one plan (the
+    master table feeds both scores and their global maxima), so the event log
+    is scanned once, and lineage is cut so a lost executor does not force a
+    recomputation from the raw log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:
     """A stable folder for one job's outputs below :func:`checkpoint_root`.
 
