@@ -114,12 +114,12 @@ def export_csv(df: DataFrame, path: str, display_headers: bool = True) -> str:
 
 # --- snapshots ----------------------------------------------------------------------
 
-MANIFESTS = "_manifests"
+MANIFESTS = "manifests"
 
 
 def _latest_manifest(spark: SparkSession, dataset_dir: str) -> dict | None:
     try:
-        rows = spark.read.json(f"{dataset_dir}/{MANIFESTS}").orderBy(F.col("finished_at").desc()).limit(1).collect()
+        rows = spark.read.option("recursiveFileLookup", "true").json(f"{dataset_dir}/{MANIFESTS}").orderBy(F.col("finished_at").desc()).limit(1).collect()
     except AnalysisException:
         return None
     return rows[0].asDict() if rows else None

@@ -108,8 +108,9 @@ def start_daily_counts(spark: SparkSession, table_dir: str, result_dir: str, che
 def latest_batch(spark: SparkSession, result_dir: str) -> DataFrame:
     """Rows of the newest complete batch written by a complete-mode query."""
     all_batches = spark.read.parquet(result_dir)
-    newest = all_batches.agg(F.max("batch")).scalar()
-    return all_batches.where(F.col("batch") == newest).drop("batch")
+    # the batch number is a partition column, so this reads only folder names
+    newest = all_batches.agg(F.max("batch")).first()[0]
+    return all_batches.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def start_account_activity(spark: SparkSession, table_dir: str, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
