@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulseboard import config as C
 from pulseboard.functions.columns import bin_label, pct
 from pulseboard.functions.frames import equal_width_histogram, share_of_total
+from pulseboard.functions.quantiles import exact_median
 
 ADOPTION_ITEMS = C.EXPLICIT_FEATURES + C.CORE_ACTIONS
 
@@ -21,15 +22,15 @@ def adoption_kpis(m: DataFrame) -> DataFrame:
     out = m.agg(
         F.count_if(t > 0).alias("users_adopted"),
         F.avg(t.cast("double")).alias("avg_features"),
-        F.median(t.cast("double")).alias("median_features"),
         F.count_if(t >= 2).alias("users_2plus"),
         F.count(F.lit(1)).alias("_n"),
         F.avg("avg_session_30d").alias("avg_session_30d"),
     )
+    median = exact_median(m, "total_features_adopted")
     return out.select(
         "users_adopted",
         "avg_features",
-        "median_features",
+        F.lit(median).cast("double").alias("median_features"),
         "users_2plus",
         pct(F.col("users_2plus"), F.col("_n")).alias("breadth_pct"),
         "avg_session_30d",

@@ -332,7 +332,7 @@ def events_year_over_year(events: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array("current", "previous")))
 
 
-def approx_daily_active_accounts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_accounts(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct accounts per event day (HyperLogLog++ with relative error ``rsd``).
 
     Sketches are built per map task and merged, so memory per day is fixed

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard import config as C
 from pulseboard.functions.columns import day_diff
+from pulseboard.functions.quantiles import exact_percentiles_global
 
 # The account columns the data browser shows (count reported by dataset_overview).
 BROWSER_ACCOUNT_COLUMNS = (
@@ -72,10 +73,14 @@ def describe_numeric(accounts: DataFrame, columns=DESCRIBED_COLUMNS) -> DataFram
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("v").alias("max"),
     )
-    names = accounts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    quartiles = []
+    for c in columns:
+        q = exact_percentiles_global(accounts, c, [25, 50, 75])
+        quartiles.append((c, q[25], q[50], q[75]))
+    spark = accounts.sparkSession
+    names = spark.createDataFrame(quartiles, "column_name string, q25 double, q50 double, q75 double")
     out = names.join(stats, "column_name", "left")
     return out.select(
         "column_name",
@@ -83,9 +88,9 @@ def describe_numeric(accounts: DataFrame, columns=DESCRIBED_COLUMNS) -> DataFram
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max",
     )
 
@@ -151,10 +156,15 @@ def metric_validation(scored: DataFrame, activity: DataFrame, accounts: DataFram
 
 
 def metric_percentiles(m: DataFrame) -> DataFrame:
-    """Exact ARR percentiles 25/50/75/90 and health percentiles 25/50/75."""
-    arr = m.agg(F.percentile("annual_revenue", F.array(*[F.lit(p / 100) for p in (25, 50, 75, 90)])).alias("a"))
-    h = m.agg(F.percentile("health_score", F.array(*[F.lit(p / 100) for p in (25, 50, 75)])).alias("h"))
-    return _percentile_rows(arr, h)
+    """Exact ARR percentiles 25/50/75/90 and health percentiles 25/50/75.
+
+    Computed by distributed rank selection (:mod:`pulseboard.functions.quantiles`),
+    so no task ever holds the whole column.
+    """
+    arr = exact_percentiles_global(m, "annual_revenue", [25, 50, 75, 90])
+    health = exact_percentiles_global(m, "health_score", [25, 50, 75])
+    rows = [("annual_revenue", int(p), v) for p, v in arr.items()] + [("health_score", int(p), v) for p, v in health.items()]
+    return m.sparkSession.createDataFrame(rows, "metric string, percentile int, value double")
 
 
 def approx_metric_percentiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -191,9 +201,9 @@ def renewal_proximity(accounts: DataFrame, as_of: dt.date = C.AS_OF_DATE) -> Dat
 
 def usage_intensity(m: DataFrame) -> DataFrame:
     """Power (>= p75 of 30-day events), Light (< p25) or Regular; Power wins ties."""
-    q = m.agg(F.percentile(F.col("events_30d").cast("double"), F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q = exact_percentiles_global(m, "events_30d", [25, 75])
     e = F.col("events_30d")
-    label = F.when(e >= q[1], F.lit("Power")).when(e < q[0], F.lit("Light")).otherwise(F.lit("Regular"))
+    label = F.when(e >= F.lit(q[75]), F.lit("Power")).when(e < F.lit(q[25]), F.lit("Light")).otherwise(F.lit("Regular"))
     return m.select("user_id", e.cast("long").alias("events_30d"), label.alias("usage_intensity"))
 
 

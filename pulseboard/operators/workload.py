@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import round_half_up, safe_ratio
+from pulseboard.functions.quantiles import exact_median
 
 
 def assigned(m: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def unassigned_high_value(m: DataFrame, median_of: str = "unassigned") -> DataFr
     """
     unassigned = m.where(F.col("success_manager_assigned") == 0)
     base = unassigned if median_of == "unassigned" else m
-    med = base.agg(F.median(F.col("annual_revenue"))).scalar()
+    med = F.lit(exact_median(base, "annual_revenue")).cast("double")
     high = unassigned.where(F.col("annual_revenue") > med)
     count = high.agg(F.count(F.lit(1))).scalar()
     return high.select("user_id", "plan_type", "annual_revenue", count.alias("high_value_count"))
