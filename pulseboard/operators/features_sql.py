@@ -277,8 +277,88 @@ FROM p
 """
 )
 
+HEALTH_DISTRIBUTION_SQL = with_base(
+    """
+SELECT health_tier, count(*) AS accounts, 100.0 * count(*) / (SELECT count(*) FROM hm) AS share
+FROM hm GROUP BY health_tier
+"""
+)
+
+RENEWAL_BAND_GRID_SQL = with_base(
+    """
+, grid AS (
+    SELECT t.health_tier, b.renewal_band
+    FROM (VALUES ('Red'), ('Yellow'), ('Green')) t(health_tier),
+         (VALUES ('0-30'), ('31-60'), ('61-90')) b(renewal_band)
+),
+banded AS (
+    SELECT health_tier,
+           CASE WHEN days_to_renewal <= 30 THEN '0-30' WHEN days_to_renewal <= 60 THEN '31-60' ELSE '61-90' END AS renewal_band
+    FROM hm WHERE days_to_renewal IS NOT NULL AND days_to_renewal <= 90
+)
+SELECT g.health_tier, g.renewal_band, count(b.health_tier) AS accounts
+FROM grid g LEFT JOIN banded b ON g.health_tier = b.health_tier AND g.renewal_band = b.renewal_band
+GROUP BY g.health_tier, g.renewal_band
+"""
+)
+
+CSM_WORKLOAD_SQL = with_base(
+    """
+SELECT csm_id, count(*) AS account_count, sum(annual_revenue) AS total_arr, avg(health_score) AS avg_health_score,
+       count(*) FILTER (WHERE at_renewal_risk = 1) AS renewal_risk_count,
+       count(*) FILTER (WHERE health_tier = 'Red') AS red_health_count,
+       count(*) FILTER (WHERE health_tier = 'Yellow') AS yellow_health_count
+FROM hm WHERE success_manager_assigned = 1 AND csm_id IS NOT NULL
+GROUP BY csm_id
+"""
+)
+
+EXPANSION_SUMMARY_SQL = with_base(
+    """
+SELECT count(*) AS expansion_accounts, coalesce(sum(annual_revenue), 0) AS expansion_arr
+FROM hm WHERE health_tier = 'Green' AND plan_type IN ('starter', 'pro')
+"""
+)
+
+RECENCY_STATUS_SQL = with_base(
+    """
+SELECT user_id, CAST(idle AS INTEGER) AS idle_days,
+       CASE WHEN idle <= 7 THEN 'Recent' WHEN idle <= 30 THEN 'Active' WHEN idle <= 90 THEN 'At Risk' ELSE 'Inactive' END
+           AS recency_status
+FROM m
+"""
+)
+
+ADOPTION_FUNNEL_SQL = with_base(
+    """
+, c AS (
+    SELECT count(*) FILTER (WHERE total_logins > 0) AS s1,
+           count(*) FILTER (WHERE property_added_count > 0) AS s2,
+           count(*) FILTER (WHERE tenant_added_count > 0) AS s3,
+           count(*) FILTER (WHERE lease_signed_count > 0) AS s4,
+           count(*) FILTER (WHERE rent_payment_received_count > 0) AS s5
+    FROM m
+)
+SELECT step, stage, accounts, coalesce(100.0 * accounts / nullif(s1, 0), 0) AS pct_of_first, drop_off
+FROM (
+    SELECT 1 AS step, 'Logged In' AS stage, s1 AS accounts, 0 AS drop_off, s1 FROM c
+    UNION ALL SELECT 2, 'Added Property', s2, s1 - s2, s1 FROM c
+    UNION ALL SELECT 3, 'Added Tenant', s3, s2 - s3, s1 FROM c
+    UNION ALL SELECT 4, 'Signed Lease', s4, s3 - s4, s1 FROM c
+    UNION ALL SELECT 5, 'Received Payment', s5, s4 - s5, s1 FROM c
+)
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "health_distribution": HEALTH_DISTRIBUTION_SQL,
+    "renewal_band_grid": RENEWAL_BAND_GRID_SQL,
+    "csm_workload": CSM_WORKLOAD_SQL,
+    "expansion_summary": EXPANSION_SUMMARY_SQL,
+    "recency_status": RECENCY_STATUS_SQL,
+    "adoption_funnel": ADOPTION_FUNNEL_SQL,
     "activity_metrics": ACTIVITY_METRICS_SQL,
     "login_metrics": LOGIN_METRICS_SQL,
     "core_action_counts": CORE_ACTION_COUNTS_SQL,

@@ -191,8 +191,94 @@ SELECT user_id, CAST(DATE '2025-08-01' - signup_date AS INTEGER) AS account_age_
 FROM acc
 """
 
+REVENUE_RETENTION_MONTHLY_SQL = f"""
+WITH {ACCOUNTS},
+x AS (
+    SELECT date_trunc('month', signup_date)::DATE AS cohort_month,
+           coalesce(annual_revenue, 0) / 12.0 AS mrr,
+           is_active IS NOT DISTINCT FROM 0 AS churned
+    FROM acc WHERE signup_date < DATE '2025-08-01'
+)
+SELECT cohort_month,
+       sum(CASE WHEN churned THEN 0 ELSE mrr END) AS retained_mrr,
+       sum(mrr) AS mrr,
+       coalesce(100.0 * sum(CASE WHEN churned THEN 0 ELSE mrr END) / nullif(sum(mrr), 0), 0) AS grr,
+       coalesce(100.0 * sum(CASE WHEN churned THEN 0 ELSE mrr END) / nullif(sum(mrr), 0), 0) AS nrr
+FROM x GROUP BY cohort_month
+"""
+
+PLAN_DISTRIBUTION_SQL = f"""
+WITH {ACCOUNTS},
+p AS (SELECT plan_type, coalesce(annual_revenue, 0) AS arr FROM acc WHERE plan_type IS NOT NULL)
+SELECT plan_type,
+       CASE plan_type WHEN 'premium' THEN 1 WHEN 'pro' THEN 2 WHEN 'starter' THEN 3 ELSE 4 END AS plan_order,
+       count(*) AS accounts, 100.0 * count(*) / (SELECT count(*) FROM p) AS share,
+       sum(arr) AS total_arr, avg(arr) AS avg_arr
+FROM p GROUP BY plan_type
+"""
+
+NPS_SUMMARY_SQL = f"""
+WITH {ACCOUNTS}
+SELECT avg(nps_score) AS avg_nps, min(nps_score) AS min_nps, max(nps_score) AS max_nps, count(*) AS total_responses,
+       count(*) FILTER (WHERE nps_score >= 9) AS promoters,
+       count(*) FILTER (WHERE nps_score BETWEEN 7 AND 8) AS passives,
+       count(*) FILTER (WHERE nps_score <= 6) AS detractors
+FROM acc WHERE nps_score IS NOT NULL
+"""
+
+HIGH_SUPPORT_ACCOUNTS_SQL = f"""
+WITH {ACCOUNTS}
+SELECT count(*) AS accounts, avg(nps_score) AS avg_nps FROM acc WHERE support_tickets_last_90d > 10
+"""
+
+RENEWAL_PROXIMITY_SQL = f"""
+WITH {ACCOUNTS}
+SELECT user_id, CAST(renewal_due_date - DATE '2025-08-01' AS INTEGER) AS days_to_renewal,
+       CASE WHEN renewal_due_date IS NULL THEN NULL
+            WHEN renewal_due_date - DATE '2025-08-01' <= 30 THEN 'Immediate'
+            WHEN renewal_due_date - DATE '2025-08-01' <= 90 THEN 'Near-term'
+            WHEN renewal_due_date - DATE '2025-08-01' <= 180 THEN 'Mid-term'
+            ELSE 'Long-term' END AS renewal_window
+FROM acc
+"""
+
+EVENTS_YEAR_OVER_YEAR_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS}, {KNOWN_EVENTS},
+t AS (SELECT max(event_ts) AS t FROM kev),
+p AS (
+    SELECT CASE WHEN event_ts >= t - INTERVAL 365 DAY THEN 'current'
+                WHEN event_ts >= t - INTERVAL 730 DAY THEN 'previous' END AS period, user_id
+    FROM kev, t
+)
+SELECT x.period, count(p.user_id) AS events, count(DISTINCT p.user_id) AS accounts
+FROM (VALUES ('current'), ('previous')) x(period) LEFT JOIN p ON p.period = x.period
+GROUP BY x.period
+"""
+
+JOURNEY_TRANSITIONS_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS}, {KNOWN_EVENTS},
+r AS (SELECT user_id, event_type, row_number() OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS rn FROM kev),
+s AS (
+    SELECT user_id, max(event_type) FILTER (WHERE rn = 1) AS e1, max(event_type) FILTER (WHERE rn = 2) AS e2,
+           max(event_type) FILTER (WHERE rn = 3) AS e3
+    FROM r WHERE rn <= 3 GROUP BY user_id HAVING count(*) >= 2
+)
+SELECT step, source, target, count(*) AS accounts FROM (
+    SELECT 1 AS step, e1 AS source, e2 AS target FROM s
+    UNION ALL SELECT 2, e2, e3 FROM s WHERE e3 IS NOT NULL
+) GROUP BY step, source, target
+"""
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "revenue_retention_monthly": REVENUE_RETENTION_MONTHLY_SQL,
+    "plan_distribution": PLAN_DISTRIBUTION_SQL,
+    "nps_summary": NPS_SUMMARY_SQL,
+    "high_support_accounts": HIGH_SUPPORT_ACCOUNTS_SQL,
+    "renewal_proximity": RENEWAL_PROXIMITY_SQL,
+    "events_year_over_year": EVENTS_YEAR_OVER_YEAR_SQL,
+    "journey_transitions": JOURNEY_TRANSITIONS_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "revenue_retention_by_cohort": REVENUE_RETENTION_BY_COHORT_SQL,
     "revenue_retention_by_plan": REVENUE_RETENTION_BY_PLAN_SQL,

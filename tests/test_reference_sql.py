@@ -3,7 +3,7 @@
 import pytest
 
 from pulseboard.operators import features_sql, reports_sql
-from pulseboard.plans import churn, features, health, journeys, profiling, retention, revenue, workload
+from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, workload
 from tests.helpers import assert_same_rows, duckdb_frame
 
 JOBS = {
@@ -37,6 +37,19 @@ JOBS = {
     "dataset_overview": profiling.dataset_overview,
     "portfolio_quality": profiling.portfolio_quality,
     "account_tenure": profiling.account_tenure,
+    "health_distribution": health.health_distribution,
+    "renewal_band_grid": health.renewal_band_grid,
+    "csm_workload": workload.csm_workload,
+    "expansion_summary": revenue.expansion_summary,
+    "recency_status": profiling.recency_status,
+    "adoption_funnel": adoption.adoption_funnel,
+    "revenue_retention_monthly": retention.revenue_retention_monthly,
+    "plan_distribution": revenue.plan_distribution,
+    "nps_summary": revenue.nps_summary,
+    "high_support_accounts": revenue.high_support_accounts,
+    "renewal_proximity": profiling.renewal_proximity,
+    "events_year_over_year": journeys.events_year_over_year,
+    "journey_transitions": journeys.journey_transitions,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
