@@ -29,6 +29,16 @@ from pulseboard.sources.inputs import (
 
 
 class Tables:
+    """Inputs and derived tables of one data folder.
+
+    The stored master table is shared by all :class:`Tables` of the same
+    session, folder, snapshot day and profile, so a run of several reports
+    builds it once.  Input folders are treated as immutable snapshots while a
+    session lives; call :meth:`forget_stored` after replacing them.
+    """
+
+    _stored_masters: dict = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -56,10 +66,25 @@ class Tables:
         """One row per event of an account present in the account table."""
         return known_account_events(self.events, self.accounts)
 
+    def _master_key(self) -> tuple:
+        return (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.as_of, str(self.profile))
+
     @cached_property
     def master(self) -> DataFrame:
         """The master table, stored once in the checkpoint folder and read from there."""
-        return materialize(master_table(self.accounts, self.feature_events, self.as_of, self.profile))
+        key = self._master_key()
+        stored = Tables._stored_masters.get(key)
+        if stored is None:
+            stored = materialize(
+                master_table(self.accounts, self.feature_events, self.as_of, self.profile), "master"
+            )
+            Tables._stored_masters[key] = stored
+        return stored
+
+    @classmethod
+    def forget_stored(cls) -> None:
+        """Drop the shared references to stored master tables."""
+        cls._stored_masters.clear()
 
     @cached_property
     def feature_events(self) -> DataFrame:

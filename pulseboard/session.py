@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,16 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder and continue from it.
 
     Used for intermediate tables read by several branches of one plan (the
     master table feeds both scores and their global maxima), so the event log
-    is scanned once, and lineage is cut so a lost executor does not force a
-    recomputation from the raw log.
+    is scanned once.  Lineage is cut, so a lost executor re-reads the stored
+    table instead of recomputing from the raw log, and later readers get
+    column pruning on the stored columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:
