@@ -341,3 +341,19 @@ def approx_daily_active_accounts(events: DataFrame, rsd: float = 0.005) -> DataF
     return events.groupBy(utc_date("event_ts").alias("event_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("active_accounts")
     )
+
+
+def event_calendar(events: DataFrame) -> DataFrame:
+    """Events with their UTC ``event_date``, ``hour`` and full English ``day_of_week``."""
+    return events.withColumns(
+        {
+            "event_date": utc_date("event_ts"),
+            "hour": F.hour("event_ts").cast("int"),
+            "day_of_week": F.date_format("event_ts", "EEEE"),
+        }
+    )
+
+
+def events_for_users(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Events of the accounts in ``users`` (a semi join; account ids are never collected)."""
+    return events.join(users.select("user_id"), "user_id", "left_semi")

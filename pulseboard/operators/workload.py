@@ -102,3 +102,16 @@ def csm_roster(accounts: DataFrame) -> DataFrame:
 
     ids = accounts.where(F.col("csm_id").isNotNull()).select("csm_id").distinct()
     return ids.select("csm_id", F.row_number().over(Window.orderBy("csm_id")).cast("int").alias("position"))
+
+
+def csm_efficiency(m: DataFrame) -> DataFrame:
+    """Per manager: accounts, ARR per account and the spread (sample deviation) of health."""
+    return (
+        assigned(m)
+        .groupBy("csm_id")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.avg("annual_revenue").alias("arr_per_account"),
+            F.stddev_samp("health_score").alias("health_stddev"),
+        )
+    )

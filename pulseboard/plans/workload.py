@@ -38,3 +38,8 @@ def unassigned_high_value(spark: SparkSession, data_dir: str, median_of: str = "
 
 def csm_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.csm_roster(Tables(spark, data_dir).accounts)
+
+
+def csm_efficiency(spark: SparkSession, data_dir: str, status: str = "all") -> DataFrame:
+    """ARR per account and health spread per success manager."""
+    return M.csm_efficiency(Tables(spark, data_dir).selected(status))

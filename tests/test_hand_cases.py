@@ -301,3 +301,22 @@ def test_one_master_row_per_account_and_scores_in_range(spark, odd_dir):
     assert m.count() == m.select("user_id").distinct().count()
     bad = m.where((F.col("health_score") < 0) | (F.col("health_score") > 100)).count()
     assert bad == 0
+
+
+def test_browse_pages_do_not_overlap(spark, sf001):
+    from pulseboard.operators.browse import browse_events, browse_users
+    from pulseboard.plans.tables import Tables
+
+    t = Tables(spark, sf001)
+    p1 = [r.user_id for r in browse_users(t.scored, order=[F.col("annual_revenue").desc()], page=1).collect()]
+    p2 = [r.user_id for r in browse_users(t.scored, order=[F.col("annual_revenue").desc()], page=2).collect()]
+    assert len(p1) == 50 and len(p2) == 50 and not set(p1) & set(p2)
+    first = browse_events(t.events, page=1, size=5).collect()
+    assert len(first) == 5 and first[0].event_ts >= first[-1].event_ts
+    assert len(browse_users(t.scored).columns) == 15
+
+
+def test_events_between_includes_end_date(spark):
+    ev = events_df(spark, [event(1, 1, ts(2025, 7, 1, 0, 0), "a"), event(2, 1, ts(2025, 7, 2, 23, 59), "b"), event(3, 1, ts(2025, 7, 3, 0, 0), "c")])
+    got = sorted(r.event_type for r in J.events_between(ev, dt.date(2025, 7, 1), dt.date(2025, 7, 2)).collect())
+    assert got == ["a", "b"]
