@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -95,3 +95,78 @@ def exact_percentiles_global(df: DataFrame, column: str, percentages: Sequence[f
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_percentiles_global(df, column, [50.0])[50.0]
+
+
+MAX_GROUPS = 10_000
+
+
+def exact_group_percentiles(
+    df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int = BUCKETS
+) -> DataFrame:
+    """Per-group exact percentiles (linear interpolation), as rows ``by..., percentile, value``.
+
+    The same bucket refinement as :func:`exact_order_statistics`, run for all
+    groups and ranks in one aggregate per round, so a group holding a large
+    share of the rows is still counted in parallel.  The number of groups is
+    bounded by ``MAX_GROUPS`` (group statistics are read back each round).
+    """
+    spark = df.sparkSession
+    v = F.col(value).cast("double")
+    base = df.select(*[F.col(c) for c in by], v.alias("_v")).where(F.col("_v").isNotNull())
+    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    groups = stats.limit(MAX_GROUPS + 1).collect()
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups; use approximate percentiles")
+
+    def group_match(key: tuple) -> Column:
+        cond = F.lit(True)
+        for c, k in zip(by, key):
+            cond = cond & F.col(c).eqNullSafe(F.lit(k))
+        return cond
+
+    positions = {}
+    pending = {}
+    for g in groups:
+        key = tuple(g[c] for c in by)
+        n = g["n"]
+        for p in percentages:
+            h = (p / 100.0) * (n - 1)
+            positions[(key, p)] = h
+            for k in {math.floor(h), math.ceil(h)}:
+                pending[(key, k)] = (g["lo"], g["hi"], k)
+    found: dict = {}
+    for _ in range(MAX_ROUNDS):
+        for item, (a, b, r) in list(pending.items()):
+            if a == b:
+                found[item] = a
+                del pending[item]
+        if not pending:
+            break
+        items = list(pending.items())
+        parts = []
+        for i, ((key, _), (a, b, _)) in enumerate(items):
+            width = (b - a) / buckets
+            bucket = F.least(F.floor((F.col("_v") - F.lit(a)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+            cond = group_match(key) & (F.col("_v") >= a) & (F.col("_v") <= b)
+            parts.append(F.when(cond, F.struct(F.lit(i).alias("i"), bucket.alias("b"))))
+        keyed = base.select("_v", F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("k"))
+        counts = keyed.groupBy("k.i", "k.b").agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+        by_item: dict[int, list] = {}
+        for row in counts:
+            by_item.setdefault(row["i"], []).append(row)
+        for i, (item, (_, _, r)) in enumerate(items):
+            seen = 0
+            for row in sorted(by_item[i], key=lambda x: x["b"]):
+                if seen + row["c"] > r:
+                    pending[item] = (row["lo"], row["hi"], r - seen)
+                    break
+                seen += row["c"]
+    if pending:
+        raise RuntimeError("order statistics did not converge")
+    rows = []
+    for (key, p), h in positions.items():
+        lo, hi = math.floor(h), math.ceil(h)
+        x_lo, x_hi = found[(key, lo)], found[(key, hi)]
+        rows.append((*key, float(p), x_lo + (h - lo) * (x_hi - x_lo)))
+    schema = base.select(*by).schema.add("percentile", "double").add("value", "double")
+    return spark.createDataFrame(rows, schema)

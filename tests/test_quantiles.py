@@ -64,3 +64,15 @@ def test_approx_daily_active_accounts_within_stated_error(spark, sf001):
     for r in approx.join(exact, "event_date").collect():
         err = abs(r.active_accounts - r.exact)
         assert err <= 0.05 * r.exact or (r.exact < 20 and err <= 1)
+
+
+def test_group_percentiles_match_percentile(spark):
+    rng = random.Random(7)
+    # made-up groups: one group holds most rows and many repeated values
+    rows = [("a", float(rng.randint(0, 5))) for _ in range(1500)] + [("b", rng.random()) for _ in range(200)] + [(None, 1.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r.g, r.percentile): r.value for r in Q.exact_group_percentiles(df, "x", ["g"], [25, 50, 90]).collect()}
+    want = df.where(F.col("x").isNotNull()).groupBy("g").agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.9))).alias("q")).collect()
+    for r in want:
+        for p, v in zip((25.0, 50.0, 90.0), r.q):
+            assert got[(r.g, p)] == pytest.approx(v, rel=1e-12, abs=1e-12)
