@@ -37,7 +37,8 @@ def feature_event_rows(raw_events: DataFrame) -> DataFrame:
 
     Text payloads of other event types (report names can be long free text)
     and numbers of events other than logins and payments are dropped before
-    the de-duplication shuffle.
+    the de-duplication shuffle.  Copies stay equal after the projection, so
+    ``distinct()`` keeps one row per ``event_id``.
     """
     etype = F.col("event_type")
     keep_txt = etype.isin(C.FEATURE_ADOPTED, C.TRAINING_ATTENDED)
@@ -50,7 +51,7 @@ def feature_event_rows(raw_events: DataFrame) -> DataFrame:
         F.when(keep_num, F.col("event_value_num")).alias("event_value_num"),
         F.when(keep_txt, F.col("event_value_txt")).alias("event_value_txt"),
     )
-    return slim.dropDuplicates(["event_id"])
+    return slim.distinct()
 
 
 def _in_window(days: int, prof: C.Profile, as_of: dt.date) -> Column:
