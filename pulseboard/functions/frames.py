@@ -56,9 +56,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
 def exact_percentiles(df: DataFrame, value: str, percentages: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
-    Returns ``by..., percentile, value`` with one row per requested percentage.
+    Returns ``by..., percentile, value`` with one row per group and requested
+    percentage, computed without holding a group's values in one task (see
+    :mod:`pulseboard.functions.quantiles`).
     """
-    ps = [float(p) / 100.0 for p in percentages]
-    agg = df.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in ps])).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(int(p)) if float(p).is_integer() else F.lit(p) for p in percentages]).alias("p"), F.col("_q").alias("v"))
-    return agg.select(*by, F.inline(pairs)).withColumnsRenamed({"p": "percentile", "v": "value"})
+    from pulseboard.functions.quantiles import exact_group_percentiles
+
+    return exact_group_percentiles(df, value, list(by), percentages)

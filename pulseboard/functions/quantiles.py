@@ -1,172 +1,207 @@
-"""Exact order statistics and percentiles without gathering a column in one task.
+"""Exact order statistics and percentiles without gathering a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task.  For a global percentile over all accounts that is the whole column.
-:func:`exact_percentiles_global` instead narrows each wanted rank by rounds of
-bucket counting: every round is one distributed aggregate that returns at most
-``buckets`` rows per wanted rank (count, min and max per equal-width bucket of
-the current value interval); the bucket holding the rank becomes the next
-interval.  Bucketing is monotone, so a bucket's values are exactly the values
-between its min and max, and a bucket whose min equals its max is the answer.
-Once an interval holds few values they are read and sorted directly.
+task, so a group holding a third of all rows is held by one task.  Here each
+wanted rank is narrowed by rounds of bucket counting instead:
+
+* the values (group keys and one number) are stored once in the checkpoint
+  folder, so the rounds re-read a narrow table rather than recompute it;
+* a round joins the values to a small table of the intervals still open (one
+  row per group and rank, of a checked size, broadcast), counts rows per
+  equal-width bucket of each interval with a partial aggregate before the
+  shuffle, and keeps the bucket holding the rank (a running sum over at most
+  ``BUCKETS`` rows per rank);
+* bucketing is monotone, so a bucket's values are exactly those between its
+  minimum and maximum, and a bucket whose minimum equals its maximum is the
+  answer;
+* once an interval holds at most ``FINISH_BELOW`` rows they are ranked by a
+  window over those rows only.
+
+The Spark driver sees one row per open rank each round, never the values.
+Percentiles interpolate linearly between neighbouring order statistics, as
+Spark's ``percentile`` and ``median`` do.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pulseboard.session import materialize
 
 BUCKETS = 4096
 FINISH_BELOW = 20_000
 MAX_ROUNDS = 64
+# Groups whose statistics are read back; the open ranks (two per group and
+# percentage at most) are broadcast each round, so this bounds that table.
+MAX_GROUPS = 10_000
 
 
-def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = BUCKETS) -> dict[int, float]:
-    """The ``k``-th smallest (0-based) non-null value of ``column`` for each ``k`` in ``ranks``."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo, hi, n = values.agg(F.min("v"), F.max("v"), F.count(F.lit(1))).first()
-    out: dict[int, float] = {}
-    if n == 0:
-        return out
-    # rank -> (interval low, interval high, rank inside the interval, values inside)
-    pending = {k: (lo, hi, k, n) for k in sorted(set(ranks)) if 0 <= k < n}
-    for _ in range(MAX_ROUNDS):
-        for k, (a, b, r, c) in list(pending.items()):
-            if a == b:
-                out[k] = a
-                del pending[k]
-        if not pending:
-            break
-        small = {k: s for k, s in pending.items() if s[3] <= FINISH_BELOW}
-        for k, (a, b, r, _) in small.items():
-            inside = values.where((F.col("v") >= a) & (F.col("v") <= b)).orderBy("v").limit(r + 1).collect()
-            out[k] = inside[r][0]
-            del pending[k]
-        if not pending:
-            break
-        items = list(pending.items())
-        parts = []
-        for i, (_, (a, b, _, _)) in enumerate(items):
-            width = (b - a) / buckets
-            bucket = F.least(F.floor((F.col("v") - F.lit(a)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            parts.append(
-                F.when((F.col("v") >= a) & (F.col("v") <= b), F.struct(F.lit(i).alias("i"), bucket.alias("b")))
-            )
-        keyed = values.select("v", F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("k"))
-        counts = (
-            keyed.groupBy("k.i", "k.b")
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-        by_rank: dict[int, list] = {}
-        for row in counts:
-            by_rank.setdefault(row["i"], []).append(row)
-        for i, (k, (_, _, r, _)) in enumerate(items):
-            seen = 0
-            for row in sorted(by_rank[i], key=lambda x: x["b"]):
-                if seen + row["c"] > r:
-                    pending[k] = (row["lo"], row["hi"], r - seen, row["c"])
-                    break
-                seen += row["c"]
-    if pending:
-        raise RuntimeError("order statistics did not converge")
+def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``_g0.. _v``: the group keys and the non-null value as a double, stored once.
+
+    Without group keys a constant key stands in, so every round joins on a key.
+    """
+    cols = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)] or [F.lit(0).alias("_g0")]
+    base = df.select(*cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    return materialize(base, "order-statistics")
+
+
+def _targets(base: DataFrame, nkeys: int, open_items: dict) -> DataFrame:
+    """One row per open rank: ``_item``, the group keys, interval ``_a``..``_b`` and rank ``_r`` in it."""
+    fields = [T.StructField("_item", T.IntegerType(), False)]
+    fields += [T.StructField(f"_t{i}", base.schema[f"_g{i}"].dataType) for i in range(nkeys)]
+    fields += [
+        T.StructField("_a", T.DoubleType(), False),
+        T.StructField("_b", T.DoubleType(), False),
+        T.StructField("_r", T.LongType(), False),
+    ]
+    rows = [(item, *key, float(a), float(b), int(r)) for item, (key, a, b, r, _) in open_items.items()]
+    return base.sparkSession.createDataFrame(rows, T.StructType(fields))
+
+
+def _inside(base: DataFrame, nkeys: int, targets: DataFrame) -> DataFrame:
+    """Values joined to the open ranks of their group whose interval holds them."""
+    conds = [F.col(f"_g{i}").eqNullSafe(F.col(f"_t{i}")) for i in range(nkeys)]
+    conds += [F.col("_v") >= F.col("_a"), F.col("_v") <= F.col("_b")]
+    return base.join(F.broadcast(targets), reduce(lambda x, y: x & y, conds))
+
+
+def _refine(base: DataFrame, nkeys: int, open_items: dict, buckets: int) -> dict:
+    """One round: each open interval shrinks to the bucket holding its rank."""
+    s = float(buckets)
+    v, a, b = F.col("_v"), F.col("_a"), F.col("_b")
+    # scaled before subtracting, so the widest finite ranges do not overflow
+    den = b / s - a / s
+    bucket = F.when(den > 0, F.least(F.floor((v / s - a / s) / den * s), F.lit(buckets - 1))).otherwise(
+        F.when(v > a, F.lit(buckets - 1)).otherwise(F.lit(0))
+    )
+    targets = _targets(base, nkeys, open_items)
+    counts = (
+        _inside(base, nkeys, targets)
+        .groupBy("_item", bucket.cast("int").alias("_bk"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    )
+    upto = Window.partitionBy("_item").orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_c").over(upto))
+    chosen = cum.join(F.broadcast(targets.select("_item", "_r")), "_item").where(
+        (F.col("_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_cum"))
+    )
+    out = {}
+    for row in chosen.select("_item", "_lo", "_hi", (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_rr"), "_c").collect():
+        key = open_items[row["_item"]][0]
+        out[row["_item"]] = (key, row["_lo"], row["_hi"], row["_rr"], row["_c"])
     return out
 
 
-def exact_percentiles_global(df: DataFrame, column: str, percentages: Sequence[float]) -> dict[float, float | None]:
-    """Percentiles with linear interpolation between order statistics (as ``percentile``)."""
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return {p: None for p in percentages}
-    positions = {p: (p / 100.0) * (n - 1) for p in percentages}
-    ranks = set()
-    for h in positions.values():
-        ranks.update({math.floor(h), math.ceil(h)})
-    stats = exact_order_statistics(df, column, sorted(ranks))
-    result = {}
-    for p, h in positions.items():
-        lo, hi = math.floor(h), math.ceil(h)
-        result[p] = stats[lo] + (h - lo) * (stats[hi] - stats[lo])
-    return result
+def _rank_inside(base: DataFrame, nkeys: int, items: dict) -> dict:
+    """The exact value of ranks whose intervals hold few rows, by a window over those rows."""
+    targets = _targets(base, nkeys, items)
+    order = Window.partitionBy("_item").orderBy("_v")
+    ranked = _inside(base, nkeys, targets).select("_item", "_v", "_r", F.row_number().over(order).alias("_n"))
+    hits = ranked.where(F.col("_n") == F.col("_r") + 1).select("_item", "_v").collect()
+    return {row["_item"]: row["_v"] for row in hits}
 
 
-def exact_median(df: DataFrame, column: str) -> float | None:
-    return exact_percentiles_global(df, column, [50.0])[50.0]
+def _solve(base: DataFrame, nkeys: int, wanted: dict, buckets: int) -> dict:
+    """``wanted``: item -> (key, low, high, rank, count); returns item -> value."""
+    found = {}
+    pending = dict(wanted)
+    for _ in range(MAX_ROUNDS):
+        for item, (_, a, b, _, _) in list(pending.items()):
+            if a == b:
+                found[item] = a
+                del pending[item]
+        small = {item: st for item, st in pending.items() if st[4] <= FINISH_BELOW}
+        if small:
+            found.update(_rank_inside(base, nkeys, small))
+            for item in small:
+                del pending[item]
+        if not pending:
+            return found
+        pending = _refine(base, nkeys, pending, buckets)
+    raise RuntimeError("order statistics did not converge")
 
 
-MAX_GROUPS = 10_000
+def _group_stats(base: DataFrame, nkeys: int) -> list:
+    keys = [f"_g{i}" for i in range(nkeys)]
+    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    groups = stats.limit(MAX_GROUPS + 1).collect()
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups; use approximate percentiles")
+    return [(tuple(g[k] for k in keys), g["_n"], g["_lo"], g["_hi"]) for g in groups]
+
+
+def _percentile_rows(df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int) -> list:
+    """``(key, percentage, value)`` for every non-empty group and percentage."""
+    base = _values(df, value, by)
+    nkeys = max(len(by), 1)
+    groups = _group_stats(base, nkeys)
+    wanted, item_of, positions = {}, {}, []
+    for key, n, lo, hi in groups:
+        if n == 0:
+            continue
+        for p in percentages:
+            h = (float(p) / 100.0) * (n - 1)
+            positions.append((key, p, h))
+            for k in {math.floor(h), math.ceil(h)}:
+                if (key, k) not in item_of:
+                    item_of[(key, k)] = len(item_of)
+                    wanted[item_of[(key, k)]] = (key, lo, hi, k, n)
+    found = _solve(base, nkeys, wanted, buckets)
+    out = []
+    for key, p, h in positions:
+        lo, hi = math.floor(h), math.ceil(h)
+        x_lo, x_hi = found[item_of[(key, lo)]], found[item_of[(key, hi)]]
+        out.append((key[: len(by)], p, x_lo + (h - lo) * (x_hi - x_lo)))
+    return out
 
 
 def exact_group_percentiles(
     df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int = BUCKETS
 ) -> DataFrame:
-    """Per-group exact percentiles (linear interpolation), as rows ``by..., percentile, value``.
+    """Per-group exact percentiles as rows ``by..., percentile, value`` (groups with values only).
 
-    The same bucket refinement as :func:`exact_order_statistics`, run for all
-    groups and ranks in one aggregate per round, so a group holding a large
-    share of the rows is still counted in parallel.  The number of groups is
-    bounded by ``MAX_GROUPS`` (group statistics are read back each round).
+    A group holding a large share of the rows is counted in parallel by every
+    task that holds some of it.  The number of groups is bounded by
+    ``MAX_GROUPS``.
     """
-    spark = df.sparkSession
-    v = F.col(value).cast("double")
-    base = df.select(*[F.col(c) for c in by], v.alias("_v")).where(F.col("_v").isNotNull())
-    stats = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    groups = stats.limit(MAX_GROUPS + 1).collect()
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; use approximate percentiles")
+    rows = _percentile_rows(df, value, by, percentages, buckets)
+    schema = df.select(*by).schema.add("percentile", "double").add("value", "double")
+    data = [(*key, float(p), v) for key, p, v in rows]
+    return df.sparkSession.createDataFrame(data, schema)
 
-    def group_match(key: tuple) -> Column:
-        cond = F.lit(True)
-        for c, k in zip(by, key):
-            cond = cond & F.col(c).eqNullSafe(F.lit(k))
-        return cond
-
-    positions = {}
-    pending = {}
-    for g in groups:
-        key = tuple(g[c] for c in by)
-        n = g["n"]
-        for p in percentages:
-            h = (p / 100.0) * (n - 1)
-            positions[(key, p)] = h
-            for k in {math.floor(h), math.ceil(h)}:
-                pending[(key, k)] = (g["lo"], g["hi"], k)
-    found: dict = {}
-    for _ in range(MAX_ROUNDS):
-        for item, (a, b, r) in list(pending.items()):
-            if a == b:
-                found[item] = a
-                del pending[item]
-        if not pending:
-            break
-        items = list(pending.items())
-        parts = []
-        for i, ((key, _), (a, b, _)) in enumerate(items):
-            width = (b - a) / buckets
-            bucket = F.least(F.floor((F.col("_v") - F.lit(a)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-            cond = group_match(key) & (F.col("_v") >= a) & (F.col("_v") <= b)
-            parts.append(F.when(cond, F.struct(F.lit(i).alias("i"), bucket.alias("b"))))
-        keyed = base.select("_v", F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("k"))
-        counts = keyed.groupBy("k.i", "k.b").agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-        by_item: dict[int, list] = {}
-        for row in counts:
-            by_item.setdefault(row["i"], []).append(row)
-        for i, (item, (_, _, r)) in enumerate(items):
-            seen = 0
-            for row in sorted(by_item[i], key=lambda x: x["b"]):
-                if seen + row["c"] > r:
-                    pending[item] = (row["lo"], row["hi"], r - seen)
-                    break
-                seen += row["c"]
-    if pending:
-        raise RuntimeError("order statistics did not converge")
-    rows = []
-    for (key, p), h in positions.items():
-        lo, hi = math.floor(h), math.ceil(h)
-        x_lo, x_hi = found[(key, lo)], found[(key, hi)]
-        rows.append((*key, float(p), x_lo + (h - lo) * (x_hi - x_lo)))
-    schema = base.select(*by).schema.add("percentile", "double").add("value", "double")
-    return spark.createDataFrame(rows, schema)
+
+def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = BUCKETS) -> dict[int, float]:
+    """The ``k``-th smallest (0-based) non-null value of ``column`` for each ``k`` in ``ranks``."""
+    base = _values(df, column, [])
+    groups = _group_stats(base, 1)
+    if not groups:
+        return {}
+    key, n, lo, hi = groups[0]
+    wanted = {k: (key, lo, hi, k, n) for k in sorted(set(ranks)) if 0 <= k < n}
+    return _solve(base, 1, wanted, buckets)
+
+
+def exact_percentiles_global(df: DataFrame, column: str, percentages: Sequence[float]) -> dict[float, float | None]:
+    """Percentiles over all rows with linear interpolation (as ``percentile``); None when empty."""
+    rows = _percentile_rows(df, column, [], percentages, BUCKETS)
+    result = {p: None for p in percentages}
+    result.update({p: v for _, p, v in rows})
+    return result
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    return exact_percentiles_global(df, column, [50.0])[50.0]
+
+
+def pivot_percentiles(rows: DataFrame, by: Sequence[str], names: dict) -> DataFrame:
+    """One row per group with a column per percentage: ``names`` maps percentage to column name."""
+    return rows.groupBy(*by).agg(
+        *[F.max(F.when(F.col("percentile") == F.lit(float(p)), F.col("value"))).alias(c) for p, c in names.items()]
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard import config as C
 from pulseboard.functions.columns import day_diff
-from pulseboard.functions.quantiles import exact_percentiles_global
+from pulseboard.functions.quantiles import exact_group_percentiles, exact_percentiles_global
 
 # The account columns the data browser shows (count reported by dataset_overview).
 BROWSER_ACCOUNT_COLUMNS = (
@@ -221,12 +221,16 @@ def recency_status(with_idle: DataFrame) -> DataFrame:
 def training_impact(m: DataFrame) -> DataFrame:
     """Attendees against other accounts: size, ARR mean and median, active rate, lifts."""
     grp = F.when(F.col("trainings_attended") > 0, F.lit("attended")).otherwise(F.lit("not_attended"))
-    g = m.groupBy(grp.alias("training_group")).agg(
+    grouped = m.select(grp.alias("training_group"), "annual_revenue", "is_active")
+    g = grouped.groupBy("training_group").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.avg("annual_revenue").alias("avg_arr"),
-        F.median("annual_revenue").alias("median_arr"),
         (F.lit(100.0) * F.count_if(F.col("is_active") == 1) / F.count(F.lit(1))).alias("active_rate"),
     )
+    medians = exact_group_percentiles(grouped, "annual_revenue", ["training_group"], [50]).select(
+        "training_group", F.col("value").alias("median_arr")
+    )
+    g = g.join(medians, "training_group", "left")
     means = g.agg(
         F.struct(
             F.max(F.when(F.col("training_group") == "attended", F.col("avg_arr"))).alias("att"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard import config as C
 from pulseboard.functions.columns import bin_label, pct
 from pulseboard.functions.frames import share_of_total
+from pulseboard.functions.quantiles import exact_group_percentiles, pivot_percentiles
 
 
 def summary_stats(scored: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -114,13 +115,11 @@ def arr_distribution(accounts: DataFrame) -> DataFrame:
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (linear), 1.5 IQR whiskers at the nearest data values, outlier count."""
-    q = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    quartiles = pivot_percentiles(
+        exact_group_percentiles(df, value, [by], [25, 50, 75]), [by], {25: "q1", 50: "median", 75: "q3"}
     )
-    q = q.select(
-        by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    ).withColumns(
+    q = df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).join(quartiles, by, "left")
+    q = q.select(by, "n", "q1", "median", "q3").withColumns(
         {
             "_lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
             "_hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),

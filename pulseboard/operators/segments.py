@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulseboard import config as C
 from pulseboard.functions.columns import bin_label, pct, round_half_up
 from pulseboard.functions.frames import share_of_total
+from pulseboard.functions.quantiles import exact_group_percentiles
 
 SEGMENT_LABELS = (
     "portfolio_group",
@@ -77,6 +78,34 @@ def segment_sizes(seg: DataFrame) -> DataFrame:
     return share_of_total(counts, "accounts")
 
 
+# Metrics whose per-segment median is reported, with the column it is read from.
+MEDIAN_METRICS = {
+    "arr": "annual_revenue",
+    "portfolio": "portfolio_size",
+    "idle_days": "days_since_last_event",
+    "nps": "nps_score",
+    "tickets": "support_tickets_last_90d",
+    "events": "total_events",
+}
+
+SEGMENT = ("portfolio_group", "plan_type")
+
+
+def segment_medians(seg: DataFrame) -> DataFrame:
+    """Exact medians of :data:`MEDIAN_METRICS` per portfolio group and plan.
+
+    All metrics are stacked as ``(segment, metric, value)`` rows and solved in
+    one distributed percentile job, so a segment holding most accounts is
+    still counted by many tasks.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for m, c in MEDIAN_METRICS.items()])
+    stacked = seg.select(*SEGMENT, F.inline(pairs))
+    rows = exact_group_percentiles(stacked, "value", [*SEGMENT, "metric"], [50])
+    return rows.groupBy(*SEGMENT).agg(
+        *[F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(f"{m}_median") for m in MEDIAN_METRICS]
+    )
+
+
 def segment_statistics(seg: DataFrame, event_types=C.EVENT_TYPES) -> DataFrame:
     """Per portfolio group and plan: distribution statistics of the key metrics; 2 decimals."""
     arr, port = F.col("annual_revenue"), F.col("portfolio_size").cast("double")
@@ -87,38 +116,45 @@ def segment_statistics(seg: DataFrame, event_types=C.EVENT_TYPES) -> DataFrame:
         F.count(F.lit(1)).alias("accounts"),
         F.sum(arr).alias("arr_sum"),
         F.avg(arr).alias("arr_mean"),
-        F.median(arr).alias("arr_median"),
         F.min(arr).alias("arr_min"),
         F.max(arr).alias("arr_max"),
         F.avg(port).alias("portfolio_mean"),
-        F.median(port).alias("portfolio_median"),
         F.min(port).alias("portfolio_min"),
         F.max(port).alias("portfolio_max"),
         F.avg(idle).alias("idle_days_mean"),
-        F.median(idle).alias("idle_days_median"),
         F.min(idle).alias("idle_days_min"),
         F.max(idle).alias("idle_days_max"),
         F.avg(nps).alias("nps_mean"),
-        F.median(nps).alias("nps_median"),
         F.stddev_samp(nps).alias("nps_std"),
         F.sum(tickets).alias("tickets_sum"),
         F.avg(tickets).alias("tickets_mean"),
-        F.median(tickets).alias("tickets_median"),
         F.max(tickets).alias("tickets_max"),
         F.sum(events).alias("events_sum"),
         F.avg(events).alias("events_mean"),
-        F.median(events).alias("events_median"),
         F.count_if(F.col("is_active") == 1).alias("active_accounts"),
         pct(F.count_if(F.col("is_active") == 1), F.count(F.lit(1))).alias("active_rate"),
     ]
     aggs += [F.sum(F.coalesce(bd[t], F.lit(0))).alias(f"{t}_total") for t in event_types]
-    out = seg.where(F.col("portfolio_group").isNotNull() & F.col("plan_type").isNotNull()).groupBy(
-        "portfolio_group", "plan_type"
-    ).agg(*aggs)
+    segmented = seg.where(F.col("portfolio_group").isNotNull() & F.col("plan_type").isNotNull())
+    stats = segmented.groupBy(*SEGMENT).agg(*aggs)
+    out = stats.join(segment_medians(segmented), list(SEGMENT), "left").select(*STATISTICS_COLUMNS, *[f"{t}_total" for t in event_types])
     doubles = [f.name for f in out.schema.fields if f.dataType.typeName() == "double"]
     return out.withColumns({c: round_half_up(c, 2) for c in doubles})
 
 
+# Column order of segment_statistics before the per-type totals.
+STATISTICS_COLUMNS = (
+    "portfolio_group", "plan_type", "accounts",
+    "arr_sum", "arr_mean", "arr_median", "arr_min", "arr_max",
+    "portfolio_mean", "portfolio_median", "portfolio_min", "portfolio_max",
+    "idle_days_mean", "idle_days_median", "idle_days_min", "idle_days_max",
+    "nps_mean", "nps_median", "nps_std",
+    "tickets_sum", "tickets_mean", "tickets_median", "tickets_max",
+    "events_sum", "events_mean", "events_median",
+    "active_accounts", "active_rate",
+)
+
+
 def engagement_level_stats(seg: DataFrame) -> DataFrame:
     return seg.groupBy("engagement_level").agg(
         F.count(F.lit(1)).alias("accounts"),

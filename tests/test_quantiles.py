@@ -76,3 +76,35 @@ def test_group_percentiles_match_percentile(spark):
     for r in want:
         for p, v in zip((25.0, 50.0, 90.0), r.q):
             assert got[(r.g, p)] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_group_percentiles_without_refinement_rounds(spark, monkeypatch):
+    rng = random.Random(11)
+    # made-up groups: one holds most rows, one has a single value, one has nulls only
+    rows = [("big", rng.lognormvariate(5, 2)) for _ in range(3000)] + [("one", 4.0), ("none", None)]
+    rows += [("big", 0.0)] * 500
+    df = spark.createDataFrame(rows, "g string, x double")
+    ps = [0, 25, 50, 75, 100]
+    for finish in (10, 1_000_000):
+        monkeypatch.setattr(Q, "FINISH_BELOW", finish)
+        got = {(r.g, r.percentile): r.value for r in Q.exact_group_percentiles(df, "x", ["g"], ps).collect()}
+        want = df.where(F.col("x").isNotNull()).groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p / 100) for p in ps])).alias("q")).collect()
+        assert {g for g, _ in got} == {"big", "one"}
+        for r in want:
+            for p, v in zip(ps, r.q):
+                assert got[(r.g, float(p))] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_segment_medians_match_median(spark, sf001):
+    from pulseboard.operators.segments import MEDIAN_METRICS, segment_medians
+    from pulseboard.plans.tables import Tables
+
+    seg = Tables(spark, sf001).segments.where(F.col("portfolio_group").isNotNull() & F.col("plan_type").isNotNull())
+    got = {(r.portfolio_group, r.plan_type): r for r in segment_medians(seg).collect()}
+    want = seg.groupBy("portfolio_group", "plan_type").agg(
+        *[F.median(F.col(c).cast("double")).alias(f"{m}_median") for m, c in MEDIAN_METRICS.items()]
+    )
+    for r in want.collect():
+        g = got[(r.portfolio_group, r.plan_type)]
+        for m in MEDIAN_METRICS:
+            assert g[f"{m}_median"] == pytest.approx(r[f"{m}_median"])
