@@ -63,3 +63,29 @@ def exact_percentiles(df: DataFrame, value: str, percentages: Sequence[float], b
     from pulseboard.functions.quantiles import exact_group_percentiles
 
     return exact_group_percentiles(df, value, list(by), percentages)
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``df`` with the 1-based position of each row in ``order``, without a single-partition window.
+
+    Rows are range-partitioned and sorted by ``order`` and stored, so the
+    partition of every row is fixed; a row's position is the number of rows in
+    earlier partitions plus its index inside its own partition.  The offsets
+    come from one count per partition, a table bounded by the partition count.
+    Rows that tie in ``order`` get distinct positions in an arbitrary order.
+    """
+    from pyspark.sql import Window
+
+    from pulseboard.session import materialize
+
+    ranked = df.orderBy(*order).select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    stored = materialize(ranked, "positions")
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        stored.groupBy("_p")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .select("_p", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
+    )
+    # monotonically_increasing_id holds the partition id above bit 33 and the row index below
+    index = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return stored.join(F.broadcast(offsets), "_p").select(*df.columns, (F.col("_off") + index + F.lit(1)).alias(name))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import round_half_up, safe_ratio
+from pulseboard.functions.frames import global_positions
 from pulseboard.functions.quantiles import exact_median
 
 
@@ -95,13 +96,12 @@ def unassigned_high_value(m: DataFrame, median_of: str = "unassigned") -> DataFr
 def csm_roster(accounts: DataFrame) -> DataFrame:
     """Distinct stored csm_id values with their 1-based rank in code-point order.
 
-    The rank is a window over the distinct ids only, whose number is bounded by
-    the number of success managers (staff), not by the number of accounts.
+    The rank comes from a range-partitioned sort with per-partition offsets,
+    so no task holds all ids however many managers there are.
     """
-    from pyspark.sql import Window
-
     ids = accounts.where(F.col("csm_id").isNotNull()).select("csm_id").distinct()
-    return ids.select("csm_id", F.row_number().over(Window.orderBy("csm_id")).cast("int").alias("position"))
+    ranked = global_positions(ids, [F.col("csm_id").asc()])
+    return ranked.select("csm_id", F.col("position").cast("int").alias("position"))
 
 
 def csm_efficiency(m: DataFrame) -> DataFrame:

@@ -108,3 +108,14 @@ def test_segment_medians_match_median(spark, sf001):
         g = got[(r.portfolio_group, r.plan_type)]
         for m in MEDIAN_METRICS:
             assert g[f"{m}_median"] == pytest.approx(r[f"{m}_median"])
+
+
+def test_global_positions_follow_sort_order(spark):
+    from pulseboard.functions.frames import global_positions
+
+    rng = random.Random(3)
+    # made-up ids in several scripts and cases, so code-point order matters
+    ids = sorted({rng.choice(["a", "B", "é", "Z", " ", "ß"]) + str(rng.randint(0, 10**6)) for _ in range(3000)})
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "k string").repartition(7)
+    got = global_positions(df, [F.col("k").asc()]).collect()
+    assert sorted((r.position, r.k) for r in got) == [(n + 1, k) for n, k in enumerate(ids)]
