@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import retention as R
 from pulseboard.plans.tables import Tables
+from pulseboard.session import work_dir
+from pulseboard.sources.io import publish, read_snapshot
+
+
+def _cohort_dir(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, "cohorts", key=data_dir)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the cohort table and store it; the cohort reports read the stored table."""
     t = Tables(spark, data_dir)
-    return R.cohort_retention(t.accounts, t.events)
+    return publish(R.cohort_retention(t.accounts, t.events), _cohort_dir(spark, data_dir))
+
+
+def stored_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored cohort table of ``data_dir``."""
+    return read_snapshot(spark, _cohort_dir(spark, data_dir))
 
 
 def cohort_retention_first_year(spark: SparkSession, data_dir: str) -> DataFrame:

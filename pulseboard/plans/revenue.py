@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import revenue as V
 from pulseboard.plans.tables import Tables
+from pulseboard.session import work_dir
+from pulseboard.sources.io import publish, read_snapshot
+
+
+def _summary_dir(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, "summary", key=data_dir)
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the headline row and store it, so dashboards read it with :func:`stored_summary`."""
     t = Tables(spark, data_dir)
-    return V.summary_stats(t.scored, t.accounts)
+    return publish(V.summary_stats(t.scored, t.accounts), _summary_dir(spark, data_dir))
+
+
+def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored headline row of ``data_dir`` (one small Parquet read)."""
+    return read_snapshot(spark, _summary_dir(spark, data_dir))
 
 
 def plan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,16 @@ def read_snapshot(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return spark.read.parquet(m["path"])
 
 
+def publish(df: DataFrame, dataset_dir: str) -> DataFrame:
+    """Store ``df`` as a new complete version of ``dataset_dir`` and read it back from there.
+
+    Later readers get the stored rows with :func:`read_snapshot` without
+    recomputing them.
+    """
+    manifest = write_snapshot(df, dataset_dir, uuid.uuid4().hex[:12])
+    return df.sparkSession.read.parquet(manifest["path"])
+
+
 def refresh_snapshots(
     spark: SparkSession,
     builders: Mapping[str, tuple[Callable[[], DataFrame], tuple]],

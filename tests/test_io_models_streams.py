@@ -200,3 +200,16 @@ def test_master_reads_the_event_log_once(spark, sf001):
 
     plan = master_table(read_accounts(spark, sf001), read_events(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("product_events.parquet") == 1
+
+
+def test_summary_and_cohorts_are_stored_for_fast_reads(spark, odd_dir):
+    from pulseboard.plans import retention, revenue
+
+    summary = revenue.summary_stats(spark, odd_dir).collect()
+    assert len(summary) == 1
+    assert revenue.stored_summary(spark, odd_dir).collect() == summary
+    cohorts = retention.cohort_retention(spark, odd_dir)
+    stored = retention.stored_cohort_retention(spark, odd_dir)
+    key = ["cohort_month", "months_since_signup"]
+    assert sorted(map(tuple, cohorts.collect())) == sorted(map(tuple, stored.collect()))
+    assert stored.groupBy(*key).count().where("count > 1").count() == 0
