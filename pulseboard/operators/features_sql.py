@@ -351,8 +351,279 @@ FROM (
 )
 
 
+# Rule-based churn over the master CTEs: ``sc`` is ``hm`` with probability and tier.
+RULE_CHURN_CTES = """
+, cx AS (
+    SELECT user_id,
+           CAST(idle AS DOUBLE) AS idle,
+           coalesce(CASE WHEN account_age_days > 0 THEN total_events * 1.0 / account_age_days END, 0) AS usage,
+           (events_30d - events_60d) * 1.0 / greatest(events_60d, 1) AS trend,
+           CAST(coalesce(days_to_renewal, 365) AS DOUBLE) AS renewal,
+           CAST(unique_event_types AS DOUBLE) AS types
+    FROM m
+),
+cmx AS (SELECT max(idle) AS mi, max(usage) AS mu, max(types) AS mt FROM cx),
+cp AS (
+    SELECT user_id,
+           least(1.0, greatest(0.0,
+               (CASE WHEN mi = 0 THEN 0.0 ELSE 0.30::DOUBLE * (idle / mi) END)
+             + (CASE WHEN mu = 0 THEN 0.0 ELSE 0.25::DOUBLE * (1.0 - usage / mu) END)
+             + 0.20::DOUBLE * greatest(-trend, 0.0)
+             + 0.15::DOUBLE * greatest(30.0 - renewal, 0.0) / 30.0
+             + (CASE WHEN mt = 0 THEN 0.0 ELSE 0.10::DOUBLE * (1.0 - types / mt) END))) AS churn_probability
+    FROM cx, cmx
+),
+sc AS (
+    SELECT hm.*, cp.churn_probability,
+           CASE WHEN cp.churn_probability < 0.3 THEN 'Low' WHEN cp.churn_probability < 0.6 THEN 'Medium' ELSE 'High' END
+               AS churn_risk_tier
+    FROM hm JOIN cp USING (user_id)
+)
+"""
+
+
+def with_rule_churn(select: str) -> str:
+    return with_base(RULE_CHURN_CTES + select)
+
+
+CHURN_RISK_SUMMARY_SQL = with_rule_churn(
+    """
+SELECT churn_risk_tier, count(*) AS accounts, avg(churn_probability) AS avg_churn_probability
+FROM sc GROUP BY churn_risk_tier
+"""
+)
+
+CHURN_RISK_BY_HEALTH_SQL = with_rule_churn(
+    """
+SELECT churn_risk_tier, health_tier, count(*) AS accounts FROM sc GROUP BY churn_risk_tier, health_tier
+"""
+)
+
+TOP_CHURN_RISK_ACCOUNTS_SQL = with_rule_churn(
+    """
+SELECT user_id, plan_type, annual_revenue, churn_probability,
+       (SELECT count(*) FROM sc WHERE churn_risk_tier = 'High') AS high_risk_accounts,
+       (SELECT coalesce(sum(annual_revenue), 0) FROM sc WHERE churn_risk_tier = 'High') AS high_risk_arr
+FROM sc WHERE churn_risk_tier = 'High'
+ORDER BY annual_revenue DESC, user_id
+LIMIT 10
+"""
+)
+
+RETENTION_KPIS_SQL = with_rule_churn(
+    """
+SELECT coalesce(100.0 * count(*) FILTER (WHERE is_active = 0) / nullif(count(*), 0), 0) AS churn_rate,
+       count(*) FILTER (WHERE churn_risk_tier = 'High') AS high_risk_accounts,
+       avg(account_age_days)::DOUBLE AS avg_account_age_days,
+       count(*) FILTER (WHERE is_active = 1) AS retained_accounts
+FROM sc
+"""
+)
+
+SUMMARY_STATS_SQL = with_rule_churn(
+    """
+, rr AS (
+    SELECT coalesce(100.0 * sum(CASE WHEN is_active IS NOT DISTINCT FROM 0 THEN 0 ELSE coalesce(annual_revenue, 0) / 12.0 END)
+                    / nullif(sum(coalesce(annual_revenue, 0) / 12.0), 0), 0) AS r
+    FROM acc
+)
+SELECT count(*) AS total_users,
+       count(*) FILTER (WHERE is_active = 1) AS active_users,
+       count(*) FILTER (WHERE is_active = 0) AS inactive_users,
+       coalesce(sum(annual_revenue), 0) AS total_arr,
+       avg(annual_revenue) AS avg_arr,
+       avg(nps_score)::DOUBLE AS avg_nps,
+       count(*) FILTER (WHERE churn_risk_tier = 'High') AS high_risk_users,
+       count(*) FILTER (WHERE at_renewal_risk = 1) AS renewal_risk_users,
+       (SELECT r FROM rr) AS grr,
+       (SELECT r FROM rr) AS nrr,
+       coalesce(100.0 * count(*) FILTER (WHERE is_active = 0) / nullif(count(*), 0), 0) AS churn_rate
+FROM sc
+"""
+)
+
+CHURN_THRESHOLD_TIERS_SQL = with_base(
+    """
+, t AS (
+    SELECT CASE WHEN health_score < 60 OR days_to_renewal < 30 THEN 'High'
+                WHEN health_score BETWEEN 60 AND 80 OR days_to_renewal BETWEEN 30 AND 90 THEN 'Medium'
+                ELSE 'Low' END AS churn_risk_tier
+    FROM hm
+)
+SELECT churn_risk_tier, count(*) AS customer_count,
+       round(100.0 * count(*) / (SELECT count(*) FROM hm), 2) AS percentage
+FROM t GROUP BY churn_risk_tier
+"""
+)
+
+CHURN_DRIVERS_SQL = with_base(
+    """
+, g AS (SELECT *, is_active = 1 AS active FROM hm),
+d AS (
+    SELECT 'health_score' AS metric, avg(health_score) FILTER (WHERE NOT active) AS c, avg(health_score) FILTER (WHERE active) AS a FROM g
+    UNION ALL SELECT 'nps_score', avg(nps_score) FILTER (WHERE NOT active), avg(nps_score) FILTER (WHERE active) FROM g
+    UNION ALL SELECT 'logins_30d', avg(logins_30d) FILTER (WHERE NOT active), avg(logins_30d) FILTER (WHERE active) FROM g
+    UNION ALL SELECT 'unique_features', avg(unique_features) FILTER (WHERE NOT active), avg(unique_features) FILTER (WHERE active) FROM g
+    UNION ALL SELECT 'annual_revenue', avg(annual_revenue) FILTER (WHERE NOT active), avg(annual_revenue) FILTER (WHERE active) FROM g
+    UNION ALL SELECT 'support_tickets_last_90d', avg(support_tickets_last_90d) FILTER (WHERE NOT active),
+                     avg(support_tickets_last_90d) FILTER (WHERE active) FROM g
+    UNION ALL SELECT 'portfolio_size', avg(portfolio_size) FILTER (WHERE NOT active), avg(portfolio_size) FILTER (WHERE active) FROM g
+)
+SELECT metric, coalesce(c, 0)::DOUBLE AS churned_mean, coalesce(a, 0)::DOUBLE AS active_mean,
+       CASE WHEN metric = 'support_tickets_last_90d' THEN coalesce(c, 0) - coalesce(a, 0)
+            ELSE coalesce(a, 0) - coalesce(c, 0) END::DOUBLE AS difference
+FROM d
+"""
+)
+
+REVENUE_AT_RISK_SQL = with_base(
+    """
+SELECT 'Red' AS health_tier, coalesce(sum(annual_revenue) FILTER (WHERE health_tier = 'Red'), 0) AS arr FROM hm
+UNION ALL SELECT 'Yellow', coalesce(sum(annual_revenue) FILTER (WHERE health_tier = 'Yellow'), 0) FROM hm
+UNION ALL SELECT 'Total', coalesce(sum(annual_revenue) FILTER (WHERE health_tier IN ('Red', 'Yellow')), 0) FROM hm
+"""
+)
+
+TOP_EXPANSION_ACCOUNTS_SQL = with_base(
+    """
+SELECT user_id, plan_type, annual_revenue, health_score, CAST(portfolio_size AS INTEGER) AS portfolio_size,
+       CAST(nps_score AS INTEGER) AS nps_score
+FROM hm WHERE health_tier = 'Green' AND plan_type IN ('starter', 'pro')
+ORDER BY annual_revenue DESC, user_id
+LIMIT 10
+"""
+)
+
+TOP_AT_RISK_ACCOUNTS_SQL = with_base(
+    """
+SELECT user_id, plan_type, annual_revenue, round(health_score, 2) AS health_score,
+       CAST(days_to_renewal AS INTEGER) AS days_to_renewal, CAST(nps_score AS INTEGER) AS nps_score
+FROM hm WHERE at_renewal_risk = 1
+ORDER BY annual_revenue DESC, user_id
+LIMIT 10
+"""
+)
+
+RENEWAL_PRIORITY_SQL = with_base(
+    """
+SELECT user_id, annual_revenue, CAST(days_to_renewal AS INTEGER) AS days_to_renewal, health_score,
+       (annual_revenue / 1000.0) * (90 - days_to_renewal) / 90.0 AS priority_score
+FROM hm WHERE at_renewal_risk = 1
+ORDER BY priority_score DESC, user_id
+LIMIT 10
+"""
+)
+
+HEALTH_COMPONENT_MEANS_SQL = with_base(
+    """
+SELECT 'usage' AS component, avg(usage_score) AS mean_score FROM hm
+UNION ALL SELECT 'business_value', avg(business_value_score) FROM hm
+UNION ALL SELECT 'sentiment', avg(sentiment_score) FROM hm
+UNION ALL SELECT 'engagement', avg(engagement_score) FROM hm
+"""
+)
+
+CSM_PERFORMANCE_SQL = with_base(
+    """
+SELECT csm_id, count(*) AS accounts, round(sum(annual_revenue), 2) AS total_arr, round(avg(annual_revenue), 2) AS avg_arr,
+       round(avg(health_score), 2) AS avg_health, round(stddev_samp(health_score), 2) AS health_stddev,
+       round(avg(nps_score), 2) AS avg_nps, count(*) FILTER (WHERE at_renewal_risk = 1) AS at_risk,
+       sum(support_tickets_last_90d)::BIGINT AS total_tickets
+FROM hm WHERE success_manager_assigned = 1 AND csm_id IS NOT NULL
+GROUP BY csm_id
+"""
+)
+
+CSM_PLAN_MIX_SQL = with_base(
+    """
+SELECT csm_id, plan_type, count(*) AS accounts, sum(annual_revenue) AS total_arr
+FROM hm WHERE success_manager_assigned = 1 AND csm_id IS NOT NULL AND plan_type IS NOT NULL
+GROUP BY csm_id, plan_type
+"""
+)
+
+CSM_KPIS_SQL = with_base(
+    """
+, a AS (SELECT csm_id, annual_revenue FROM hm WHERE success_manager_assigned = 1 AND csm_id IS NOT NULL)
+SELECT count(DISTINCT csm_id) AS active_csms,
+       coalesce(count(*) * 1.0 / nullif(count(DISTINCT csm_id), 0), 0) AS avg_accounts_per_csm,
+       coalesce(sum(annual_revenue) / nullif(count(DISTINCT csm_id), 0), 0) AS avg_arr_per_csm
+FROM a
+"""
+)
+
+# Breadth per account: explicit features plus core actions used.
+BREADTH_CTE = """
+, br AS (
+    SELECT *,
+           explicit_features + (property_added_count > 0)::INT + (tenant_added_count > 0)::INT
+             + (lease_signed_count > 0)::INT + (rent_payment_received_count > 0)::INT
+             + (maintenance_request_created_count > 0)::INT + (report_generated_count > 0)::INT AS breadth
+    FROM hm
+),
+brl AS (SELECT *, CASE WHEN breadth >= 5 THEN '5+' ELSE CAST(breadth AS VARCHAR) END AS label FROM br)
+"""
+
+BREADTH_DISTRIBUTION_SQL = with_base(
+    BREADTH_CTE
+    + """
+SELECT l.label AS adoption_breadth_score, count(b.user_id) AS accounts
+FROM (VALUES ('0'), ('1'), ('2'), ('3'), ('4'), ('5+')) l(label) LEFT JOIN brl b USING (label)
+GROUP BY l.label
+"""
+)
+
+BREADTH_BY_PLAN_SQL = with_base(
+    BREADTH_CTE
+    + """
+SELECT plan_type, label AS adoption_breadth_score, count(*) AS accounts
+FROM brl WHERE plan_type IS NOT NULL GROUP BY plan_type, label
+"""
+)
+
+BREADTH_BY_PORTFOLIO_SQL = with_base(
+    BREADTH_CTE
+    + """
+, pc AS (
+    SELECT breadth, CASE WHEN portfolio_size <= 0 THEN NULL WHEN portfolio_size <= 5 THEN '1-5'
+                         WHEN portfolio_size <= 10 THEN '6-10' WHEN portfolio_size <= 20 THEN '11-20' ELSE '20+' END AS cat
+    FROM brl
+)
+SELECT cat AS portfolio_category, avg(breadth)::DOUBLE AS avg_features FROM pc WHERE cat IS NOT NULL GROUP BY cat
+"""
+)
+
+BREADTH_BY_CSM_COVERAGE_SQL = with_base(
+    BREADTH_CTE
+    + """
+SELECT CASE WHEN success_manager_assigned = 1 THEN 'Assigned' ELSE 'Unassigned' END AS csm_status,
+       avg(breadth)::DOUBLE AS avg_features, count(*) AS user_count
+FROM brl GROUP BY 1
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "churn_risk_summary": CHURN_RISK_SUMMARY_SQL,
+    "churn_risk_by_health": CHURN_RISK_BY_HEALTH_SQL,
+    "top_churn_risk_accounts": TOP_CHURN_RISK_ACCOUNTS_SQL,
+    "retention_kpis": RETENTION_KPIS_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+    "churn_threshold_tiers": CHURN_THRESHOLD_TIERS_SQL,
+    "churn_drivers": CHURN_DRIVERS_SQL,
+    "revenue_at_risk": REVENUE_AT_RISK_SQL,
+    "top_expansion_accounts": TOP_EXPANSION_ACCOUNTS_SQL,
+    "top_at_risk_accounts": TOP_AT_RISK_ACCOUNTS_SQL,
+    "renewal_priority": RENEWAL_PRIORITY_SQL,
+    "health_component_means": HEALTH_COMPONENT_MEANS_SQL,
+    "csm_performance": CSM_PERFORMANCE_SQL,
+    "csm_plan_mix": CSM_PLAN_MIX_SQL,
+    "csm_kpis": CSM_KPIS_SQL,
+    "breadth_distribution": BREADTH_DISTRIBUTION_SQL,
+    "breadth_by_plan": BREADTH_BY_PLAN_SQL,
+    "breadth_by_portfolio": BREADTH_BY_PORTFOLIO_SQL,
+    "breadth_by_csm_coverage": BREADTH_BY_CSM_COVERAGE_SQL,
     "health_distribution": HEALTH_DISTRIBUTION_SQL,
     "renewal_band_grid": RENEWAL_BAND_GRID_SQL,
     "csm_workload": CSM_WORKLOAD_SQL,

@@ -50,6 +50,25 @@ JOBS = {
     "renewal_proximity": profiling.renewal_proximity,
     "events_year_over_year": journeys.events_year_over_year,
     "journey_transitions": journeys.journey_transitions,
+    "churn_risk_summary": churn.churn_risk_summary,
+    "churn_risk_by_health": churn.churn_risk_by_health,
+    "top_churn_risk_accounts": churn.top_churn_risk_accounts,
+    "retention_kpis": retention.retention_kpis,
+    "summary_stats": revenue.summary_stats,
+    "churn_threshold_tiers": churn.churn_threshold_tiers,
+    "churn_drivers": churn.churn_drivers,
+    "revenue_at_risk": revenue.revenue_at_risk,
+    "top_expansion_accounts": revenue.top_expansion_accounts,
+    "top_at_risk_accounts": health.top_at_risk_accounts,
+    "renewal_priority": health.renewal_priority,
+    "health_component_means": health.health_component_means,
+    "csm_performance": workload.csm_performance,
+    "csm_plan_mix": workload.csm_plan_mix,
+    "csm_kpis": workload.csm_kpis,
+    "breadth_distribution": adoption.breadth_distribution,
+    "breadth_by_plan": adoption.breadth_by_plan,
+    "breadth_by_portfolio": adoption.breadth_by_portfolio,
+    "breadth_by_csm_coverage": adoption.breadth_by_csm_coverage,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
@@ -66,7 +85,10 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention"])
+@pytest.mark.parametrize(
+    "name",
+    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution"],
+)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).toPandas()
     want = duckdb_frame(REFERENCE[name], odd_dir)
