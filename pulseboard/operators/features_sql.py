@@ -603,8 +603,182 @@ FROM brl GROUP BY 1
 )
 
 
+# Events of accounts present in the account table.
+KNOWN_EVENTS_CTE = """
+, kev AS (SELECT * FROM evd WHERE user_id IN (SELECT user_id FROM acc))
+"""
+
+ENGAGEMENT_RECENCY_SQL = with_base(
+    """
+, c AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE idle <= 7) AS d7, count(*) FILTER (WHERE idle <= 30) AS d30,
+           count(*) FILTER (WHERE idle <= 90) AS d90, count(*) FILTER (WHERE idle > 90) AS older
+    FROM m
+)
+SELECT 'Active Last 7 Days' AS metric, d7 AS users, coalesce(100.0 * d7 / nullif(n, 0), 0) AS share FROM c
+UNION ALL SELECT 'Active Last 30 Days', d30, coalesce(100.0 * d30 / nullif(n, 0), 0) FROM c
+UNION ALL SELECT 'Active Last 90 Days', d90, coalesce(100.0 * d90 / nullif(n, 0), 0) FROM c
+UNION ALL SELECT 'Inactive 90+ Days', older, coalesce(100.0 * older / nullif(n, 0), 0) FROM c
+"""
+)
+
+TRAINING_ENGAGEMENT_SQL = with_base(
+    """
+SELECT count(*) FILTER (WHERE trainings_attended > 0) AS attendees,
+       coalesce(avg(trainings_attended) FILTER (WHERE trainings_attended > 0), 0)::DOUBLE AS trainings_per_attendee,
+       coalesce(100.0 * count(*) FILTER (WHERE trainings_attended > 0) / nullif(count(*), 0), 0) AS participation_rate
+FROM m
+"""
+)
+
+FEATURE_DEPTH_SQL = with_base(
+    """
+SELECT avg(unique_features)::DOUBLE AS avg_unique_features, count(*) FILTER (WHERE unique_features >= 5) AS deep_adopters
+FROM m
+"""
+)
+
+ACTIVITY_AVERAGES_SQL = with_base(
+    """
+SELECT avg(logins_30d)::DOUBLE AS avg_logins_30d, avg(avg_session_30d)::DOUBLE AS avg_session_30d,
+       avg(events_30d)::DOUBLE AS avg_events_30d, avg(active_days_30d)::DOUBLE AS avg_active_days_30d
+FROM m
+"""
+)
+
+TRAINING_DISTRIBUTION_SQL = with_base(
+    """
+SELECT trainings_attended::BIGINT AS trainings, count(*) AS accounts FROM m WHERE trainings_attended > 0 GROUP BY 1
+"""
+)
+
+TOP_FEATURES_SQL = with_base(
+    KNOWN_EVENTS_CTE
+    + """
+SELECT event_value_txt AS feature, count(*) AS events
+FROM kev WHERE event_type = 'feature_adopted' AND event_value_txt IS NOT NULL
+GROUP BY event_value_txt ORDER BY events DESC, feature LIMIT 10
+"""
+)
+
+REPORT_TYPE_MIX_SQL = with_base(
+    KNOWN_EVENTS_CTE
+    + """
+, r AS (SELECT event_value_txt AS report_type FROM kev WHERE event_type = 'report_generated' AND event_value_txt IS NOT NULL)
+SELECT report_type, count(*) AS reports, 100.0 * count(*) / (SELECT count(*) FROM r) AS share FROM r GROUP BY report_type
+"""
+)
+
+MOST_ACTIVE_ACCOUNTS_SQL = with_base(
+    """
+, c AS (SELECT user_id, count(*) AS event_count FROM ev GROUP BY user_id ORDER BY event_count DESC, user_id LIMIT 100)
+SELECT c.user_id, c.event_count, a.plan_type, h.health_score, a.annual_revenue
+FROM c LEFT JOIN acc a USING (user_id) LEFT JOIN hm h USING (user_id)
+"""
+)
+
+EVENT_SUMMARY_SQL = with_base(
+    KNOWN_EVENTS_CTE
+    + """
+, t AS (SELECT max(event_ts) AS hi, min(event_ts) AS lo FROM kev)
+SELECT count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       coalesce(count(*) * 1.0 / nullif(count(DISTINCT user_id), 0), 0) AS avg_events,
+       CAST(floor((epoch_us((SELECT hi FROM t)) - epoch_us((SELECT lo FROM t))) / 86400000000.0) AS INTEGER) AS date_range_days,
+       count(DISTINCT event_type) AS unique_event_types,
+       count(*) FILTER (WHERE d >= CAST(timezone('UTC', (SELECT hi FROM t) - INTERVAL 7 DAY) AS DATE)) AS last_7_days
+FROM kev
+"""
+)
+
+LIFECYCLE_MARKERS_SQL = with_base(
+    KNOWN_EVENTS_CTE
+    + """
+, per_day AS (SELECT user_id, d, count(*) AS n FROM kev GROUP BY user_id, d),
+marks AS (
+    SELECT user_id, 'signup' AS marker, signup_date AS marker_date FROM acc
+    UNION ALL
+    SELECT user_id, 'cancellation', min(d) FROM kev WHERE event_type = 'subscription_cancelled' GROUP BY user_id
+)
+SELECT k.user_id, k.marker, k.marker_date, coalesce(p.n, 0) AS events_that_day
+FROM marks k LEFT JOIN per_day p ON p.user_id = k.user_id AND p.d = k.marker_date
+"""
+)
+
+RECENT_DAILY_ACTIVITY_SQL = with_base(
+    KNOWN_EVENTS_CTE
+    + """
+SELECT d AS event_date, count(*) AS events
+FROM kev WHERE event_ts >= (SELECT max(event_ts) FROM kev) - INTERVAL 7 DAY
+GROUP BY d
+"""
+)
+
+RECENT_ACTIVE_SHARE_SQL = with_base(
+    """
+SELECT count(*) FILTER (WHERE idle <= 90) AS recent_accounts,
+       count(*) FILTER (WHERE idle <= 90 AND is_active = 1) AS recent_active,
+       coalesce(100.0 * count(*) FILTER (WHERE idle <= 90 AND is_active = 1) / nullif(count(*) FILTER (WHERE idle <= 90), 0), 0)
+           AS active_share
+FROM m
+"""
+)
+
+NPS_BY_PLAN_SQL = with_base(
+    """
+SELECT plan_type, avg(nps_score)::DOUBLE AS avg_nps FROM acc
+WHERE plan_type IS NOT NULL GROUP BY plan_type HAVING count(nps_score) > 0
+"""
+)
+
+ADOPTION_KPIS_SQL = with_base(
+    BREADTH_CTE
+    + """
+SELECT count(*) FILTER (WHERE breadth > 0) AS users_adopted,
+       avg(breadth)::DOUBLE AS avg_features,
+       quantile_cont(breadth, 0.5)::DOUBLE AS median_features,
+       count(*) FILTER (WHERE breadth >= 2) AS users_2plus,
+       coalesce(100.0 * count(*) FILTER (WHERE breadth >= 2) / nullif(count(*), 0), 0) AS breadth_pct,
+       avg(avg_session_30d)::DOUBLE AS avg_session_30d
+FROM brl
+"""
+)
+
+UNASSIGNED_HIGH_VALUE_SQL = with_base(
+    """
+, u AS (SELECT * FROM m WHERE success_manager_assigned = 0),
+hv AS (SELECT user_id, plan_type, annual_revenue FROM u WHERE annual_revenue > (SELECT quantile_cont(annual_revenue, 0.5) FROM u))
+SELECT user_id, plan_type, annual_revenue, (SELECT count(*) FROM hv) AS high_value_count FROM hv
+"""
+)
+
+USAGE_INTENSITY_SQL = with_base(
+    """
+, q AS (SELECT quantile_cont(events_30d, 0.25) AS p25, quantile_cont(events_30d, 0.75) AS p75 FROM m)
+SELECT user_id, events_30d::BIGINT AS events_30d,
+       CASE WHEN events_30d >= p75 THEN 'Power' WHEN events_30d < p25 THEN 'Light' ELSE 'Regular' END AS usage_intensity
+FROM m, q
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "engagement_recency": ENGAGEMENT_RECENCY_SQL,
+    "training_engagement": TRAINING_ENGAGEMENT_SQL,
+    "feature_depth": FEATURE_DEPTH_SQL,
+    "activity_averages": ACTIVITY_AVERAGES_SQL,
+    "training_distribution": TRAINING_DISTRIBUTION_SQL,
+    "top_features": TOP_FEATURES_SQL,
+    "report_type_mix": REPORT_TYPE_MIX_SQL,
+    "most_active_accounts": MOST_ACTIVE_ACCOUNTS_SQL,
+    "event_summary": EVENT_SUMMARY_SQL,
+    "lifecycle_markers": LIFECYCLE_MARKERS_SQL,
+    "recent_daily_activity": RECENT_DAILY_ACTIVITY_SQL,
+    "recent_active_share": RECENT_ACTIVE_SHARE_SQL,
+    "nps_by_plan": NPS_BY_PLAN_SQL,
+    "adoption_kpis": ADOPTION_KPIS_SQL,
+    "unassigned_high_value": UNASSIGNED_HIGH_VALUE_SQL,
+    "usage_intensity": USAGE_INTENSITY_SQL,
     "churn_risk_summary": CHURN_RISK_SUMMARY_SQL,
     "churn_risk_by_health": CHURN_RISK_BY_HEALTH_SQL,
     "top_churn_risk_accounts": TOP_CHURN_RISK_ACCOUNTS_SQL,

@@ -69,6 +69,22 @@ JOBS = {
     "breadth_by_plan": adoption.breadth_by_plan,
     "breadth_by_portfolio": adoption.breadth_by_portfolio,
     "breadth_by_csm_coverage": adoption.breadth_by_csm_coverage,
+    "engagement_recency": adoption.engagement_recency,
+    "training_engagement": adoption.training_engagement,
+    "feature_depth": adoption.feature_depth,
+    "activity_averages": adoption.activity_averages,
+    "training_distribution": adoption.training_distribution,
+    "top_features": adoption.top_features,
+    "report_type_mix": adoption.report_type_mix,
+    "most_active_accounts": journeys.most_active_accounts,
+    "event_summary": journeys.event_summary,
+    "lifecycle_markers": journeys.lifecycle_markers,
+    "recent_daily_activity": journeys.recent_daily_activity,
+    "recent_active_share": revenue.recent_active_share,
+    "nps_by_plan": revenue.nps_by_plan,
+    "adoption_kpis": adoption.adoption_kpis,
+    "unassigned_high_value": workload.unassigned_high_value,
+    "usage_intensity": profiling.usage_intensity,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
