@@ -271,7 +271,110 @@ SELECT step, source, target, count(*) AS accounts FROM (
 
 
 # Reference SQL by query name.
+# Segment labels per account, from the account fields as stored and the event profile.
+SEGMENT_CTES = f"""
+WITH {ACCOUNTS}, {EVENTS},
+ep AS (
+    SELECT a.user_id, count(e.event_id) AS total_events,
+           count(DISTINCT e.event_type) FILTER (WHERE e.event_type NOT LIKE '%login%') AS event_diversity
+    FROM acc a LEFT JOIN ev e USING (user_id)
+    GROUP BY a.user_id
+),
+seg AS (
+    SELECT a.*, ep.total_events, ep.event_diversity,
+           CASE WHEN a.portfolio_size BETWEEN 0 AND 1 THEN '1 unit'
+                WHEN a.portfolio_size BETWEEN 2 AND 5 THEN '2-5 units'
+                WHEN a.portfolio_size BETWEEN 6 AND 10 THEN '6-10 units'
+                WHEN a.portfolio_size > 10 THEN '10+ units' END AS portfolio_group,
+           CASE WHEN ep.total_events BETWEEN 0 AND 15 THEN 'Low (<15 events)'
+                WHEN ep.total_events BETWEEN 16 AND 30 THEN 'Medium (15-30 events)'
+                WHEN ep.total_events > 30 THEN 'High (30+ events)' END AS engagement_level,
+           CASE WHEN a.support_tickets_last_90d = 0 THEN '0 tickets'
+                WHEN a.support_tickets_last_90d = 1 THEN '1 ticket'
+                WHEN a.support_tickets_last_90d BETWEEN 2 AND 4 THEN '2-4 tickets'
+                WHEN a.support_tickets_last_90d BETWEEN 5 AND 10 THEN '5-10 tickets'
+                WHEN a.support_tickets_last_90d > 10 THEN '11+ tickets' END AS ticket_range,
+           CASE WHEN a.annual_revenue > 0 AND a.annual_revenue <= 5000 THEN 'Low ARR (<$5k)'
+                WHEN a.annual_revenue > 5000 AND a.annual_revenue <= 15000 THEN 'Mid ARR ($5k-$15k)'
+                WHEN a.annual_revenue > 15000 THEN 'High ARR ($15k+)' END AS arr_group,
+           CASE WHEN ep.event_diversity BETWEEN 0 AND 4 THEN '0-4 events'
+                WHEN ep.event_diversity BETWEEN 5 AND 7 THEN '5-7 events'
+                WHEN ep.event_diversity > 7 THEN '7+ events' END AS event_diversity_group,
+           CASE WHEN a.is_active = 1 THEN 'Active' WHEN a.is_active = 0 THEN 'Inactive'
+                WHEN a.is_active IS NULL THEN 'Unknown' END AS active_status
+    FROM acc a JOIN ep USING (user_id)
+)
+"""
+
+ACCOUNT_SEGMENTS_SQL = SEGMENT_CTES + """
+SELECT user_id, portfolio_group, engagement_level, ticket_range, arr_group, event_diversity_group, active_status FROM seg
+"""
+
+SEGMENT_DISTRIBUTIONS_SQL = SEGMENT_CTES + """
+, d AS (
+    SELECT 'portfolio_group' AS dimension, portfolio_group AS value FROM seg
+    UNION ALL SELECT 'plan_type', plan_type FROM seg
+    UNION ALL SELECT 'engagement_level', engagement_level FROM seg
+    UNION ALL SELECT 'ticket_range', ticket_range FROM seg
+    UNION ALL SELECT 'arr_group', arr_group FROM seg
+    UNION ALL SELECT 'event_diversity_group', event_diversity_group FROM seg
+    UNION ALL SELECT 'active_status', active_status FROM seg
+)
+SELECT dimension, value, count(*) AS accounts FROM d WHERE value IS NOT NULL GROUP BY dimension, value
+"""
+
+SEGMENT_SIZES_SQL = SEGMENT_CTES + """
+, s AS (SELECT portfolio_group || ' → ' || plan_type AS segment FROM seg WHERE portfolio_group IS NOT NULL AND plan_type IS NOT NULL)
+SELECT segment, count(*) AS accounts, 100.0 * count(*) / (SELECT count(*) FROM s) AS share FROM s GROUP BY segment
+"""
+
+SEGMENT_PATHS_SQL = SEGMENT_CTES + """
+, c AS (
+    SELECT * FROM seg
+    WHERE portfolio_group IS NOT NULL AND plan_type IS NOT NULL AND engagement_level IS NOT NULL AND active_status IS NOT NULL
+)
+SELECT portfolio_group, plan_type, engagement_level, active_status, count(*) AS accounts,
+       100.0 * count(*) / (SELECT count(*) FROM c) AS share,
+       coalesce(sum(annual_revenue), 0) AS total_arr, avg(annual_revenue) AS avg_arr
+FROM c GROUP BY portfolio_group, plan_type, engagement_level, active_status
+"""
+
+EVENT_TYPE_REACH_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS}, {KNOWN_EVENTS}
+SELECT event_type, count(*) AS occurrences, count(DISTINCT user_id) AS accounts
+FROM kev WHERE event_type NOT LIKE '%login%'
+GROUP BY event_type
+"""
+
+DIVERSITY_IMPACT_SQL = SEGMENT_CTES + """
+SELECT event_diversity_group, count(*) AS customer_count, 100.0 * count(*) / (SELECT count(*) FROM seg) AS pct_of_customers,
+       sum(annual_revenue) AS total_arr, avg(annual_revenue) AS avg_arr,
+       100.0 * count(*) FILTER (WHERE is_active = 1) / count(*) AS active_rate,
+       avg(nps_score)::DOUBLE AS avg_nps, avg(support_tickets_last_90d)::DOUBLE AS avg_support_tickets
+FROM seg GROUP BY event_diversity_group
+"""
+
+SUPPORT_LOAD_SQL = SEGMENT_CTES + """
+, c AS (SELECT * FROM seg WHERE engagement_level IS NOT NULL AND ticket_range IS NOT NULL AND active_status IS NOT NULL),
+g AS (
+    SELECT 'engagement_level' AS grouping, engagement_level AS value, support_tickets_last_90d AS t FROM c
+    UNION ALL SELECT 'ticket_range', ticket_range, support_tickets_last_90d FROM c
+    UNION ALL SELECT 'active_status', active_status, support_tickets_last_90d FROM c
+    UNION ALL SELECT 'overall', 'all', support_tickets_last_90d FROM c
+)
+SELECT grouping, value, sum(t)::BIGINT AS total_tickets, avg(t)::DOUBLE AS avg_tickets, count(*) AS accounts
+FROM g GROUP BY grouping, value
+"""
+
+
 REFERENCE_SQL = {
+    "account_segments": ACCOUNT_SEGMENTS_SQL,
+    "segment_distributions": SEGMENT_DISTRIBUTIONS_SQL,
+    "segment_sizes": SEGMENT_SIZES_SQL,
+    "segment_paths": SEGMENT_PATHS_SQL,
+    "event_type_reach": EVENT_TYPE_REACH_SQL,
+    "diversity_impact": DIVERSITY_IMPACT_SQL,
+    "support_load": SUPPORT_LOAD_SQL,
     "revenue_retention_monthly": REVENUE_RETENTION_MONTHLY_SQL,
     "plan_distribution": PLAN_DISTRIBUTION_SQL,
     "nps_summary": NPS_SUMMARY_SQL,

@@ -85,6 +85,13 @@ JOBS = {
     "adoption_kpis": adoption.adoption_kpis,
     "unassigned_high_value": workload.unassigned_high_value,
     "usage_intensity": profiling.usage_intensity,
+    "account_segments": segments.account_segments,
+    "segment_distributions": segments.segment_distributions,
+    "segment_sizes": segments.segment_sizes,
+    "segment_paths": segments.segment_paths,
+    "event_type_reach": segments.event_type_reach,
+    "diversity_impact": segments.diversity_impact,
+    "support_load": segments.support_load,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
