@@ -3,7 +3,7 @@
 import pytest
 
 from pulseboard.operators import features_sql, reports_sql
-from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, workload
+from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, segments, workload
 from tests.helpers import assert_same_rows, duckdb_frame
 
 JOBS = {
