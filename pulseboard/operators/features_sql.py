@@ -761,8 +761,58 @@ FROM m, q
 )
 
 
+USAGE_SCORE_SQL = with_base(
+    """
+SELECT user_id, login_score, session_score, core_usage_score, adoption_score, recency_score, usage_score FROM hm
+"""
+)
+
+BUSINESS_VALUE_SCORE_SQL = with_base(
+    """
+SELECT user_id, arr_score, portfolio_score, plan_score, business_value_score FROM hm
+"""
+)
+
+SENTIMENT_SCORE_SQL = with_base(
+    """
+SELECT user_id, nps_normalized, support_health, sentiment_score FROM hm
+"""
+)
+
+ENGAGEMENT_SCORE_SQL = with_base(
+    """
+SELECT user_id, training_score, reporting_score, consistency_score, engagement_score FROM hm
+"""
+)
+
+ACTIVITY_TREND_SQL = with_base(
+    """
+SELECT user_id, CASE WHEN events_30d < events_60d THEN 1 ELSE 0 END AS engagement_declining,
+       (events_30d - events_60d) * 1.0 / greatest(events_60d, 1) AS activity_trend,
+       CAST(account_age_days AS INTEGER) AS account_age_days,
+       CASE WHEN account_age_days > 0 THEN total_events * 1.0 / account_age_days END AS avg_events_per_day
+FROM m
+"""
+)
+
+ACCOUNT_PROFILE_SQL = with_base(
+    """
+, cancel AS (SELECT user_id, min(d) AS cancellation_date FROM evd WHERE event_type = 'subscription_cancelled' GROUP BY user_id)
+SELECT a.user_id, upper(a.plan_type) AS plan_label, h.health_score, h.health_tier, a.annual_revenue, a.nps_score,
+       a.signup_date, c.cancellation_date
+FROM acc a JOIN hm h USING (user_id) LEFT JOIN cancel c USING (user_id)
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "usage_score": USAGE_SCORE_SQL,
+    "business_value_score": BUSINESS_VALUE_SCORE_SQL,
+    "sentiment_score": SENTIMENT_SCORE_SQL,
+    "engagement_score": ENGAGEMENT_SCORE_SQL,
+    "activity_trend": ACTIVITY_TREND_SQL,
+    "account_profile": ACCOUNT_PROFILE_SQL,
     "engagement_recency": ENGAGEMENT_RECENCY_SQL,
     "training_engagement": TRAINING_ENGAGEMENT_SQL,
     "feature_depth": FEATURE_DEPTH_SQL,

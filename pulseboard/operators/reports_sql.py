@@ -367,7 +367,102 @@ FROM g GROUP BY grouping, value
 """
 
 
+ACCOUNT_TIMELINE_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS}, {KNOWN_EVENTS},
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, event_id DESC) AS position FROM kev)
+SELECT user_id, event_id, CAST(position AS INTEGER) AS position,
+       strftime(timezone('UTC', event_ts), '%Y-%m-%d %H:%M:%S') AS event_time,
+       event_type, event_value_num, event_value_txt
+FROM r WHERE position <= 100
+"""
+
+# Segment paths, as in SEGMENT_PATHS_SQL, as a CTE ``paths``.
+PATHS_CTES = SEGMENT_CTES + """
+, c AS (
+    SELECT * FROM seg
+    WHERE portfolio_group IS NOT NULL AND plan_type IS NOT NULL AND engagement_level IS NOT NULL AND active_status IS NOT NULL
+),
+paths AS (
+    SELECT portfolio_group, plan_type, engagement_level, active_status, count(*) AS accounts,
+           coalesce(sum(annual_revenue), 0) AS total_arr
+    FROM c GROUP BY portfolio_group, plan_type, engagement_level, active_status
+)
+"""
+
+TOP_SEGMENT_PATHS_SQL = PATHS_CTES + """
+, keyed AS (SELECT *, concat_ws('|', portfolio_group, plan_type, engagement_level, active_status) AS k FROM paths),
+a AS (SELECT 'by_accounts' AS ranking, row_number() OVER (ORDER BY accounts DESC, k) AS rank, * FROM keyed),
+b AS (SELECT 'by_arr' AS ranking, row_number() OVER (ORDER BY total_arr DESC, k) AS rank, * FROM keyed)
+SELECT ranking, CAST(rank AS INTEGER) AS rank, portfolio_group, plan_type, engagement_level, active_status, accounts, total_arr
+FROM a WHERE rank <= 10
+UNION ALL
+SELECT ranking, CAST(rank AS INTEGER), portfolio_group, plan_type, engagement_level, active_status, accounts, total_arr
+FROM b WHERE rank <= 3
+"""
+
+INACTIVE_PATH_SUMMARY_SQL = PATHS_CTES + """
+SELECT count(*) FILTER (WHERE active_status = 'Inactive') AS inactive_paths,
+       coalesce(sum(accounts) FILTER (WHERE active_status = 'Inactive'), 0)::BIGINT AS inactive_accounts,
+       coalesce(100.0 * sum(accounts) FILTER (WHERE active_status = 'Inactive') / nullif(sum(accounts), 0), 0) AS inactive_share,
+       coalesce(sum(total_arr) FILTER (WHERE active_status = 'Inactive'), 0) AS inactive_arr
+FROM paths
+"""
+
+ENGAGEMENT_LEVEL_STATS_SQL = SEGMENT_CTES + """
+SELECT engagement_level, count(*) AS accounts, avg(total_events)::DOUBLE AS mean_events,
+       min(total_events) AS min_events, max(total_events) AS max_events
+FROM seg GROUP BY engagement_level
+"""
+
+COHORT_RETENTION_FIRST_YEAR_SQL = f"""
+WITH cr AS ({COHORT_RETENTION_SQL})
+SELECT strftime(cohort_month, '%Y-%m') AS cohort, cohort_users, months_since_signup AS month, active_users,
+       round(retention_rate, 2) AS retention_rate
+FROM cr WHERE months_since_signup <= 12
+"""
+
+LATEST_COHORT_MATRIX_SQL = f"""
+WITH cr AS ({COHORT_RETENTION_SQL}),
+latest AS (SELECT DISTINCT cohort_month FROM cr ORDER BY cohort_month DESC LIMIT 12),
+span AS (
+    SELECT min(months_since_signup) AS lo, max(months_since_signup) AS hi
+    FROM cr WHERE cohort_month IN (SELECT cohort_month FROM latest)
+),
+grid AS (
+    SELECT l.cohort_month, CAST(o.k AS INTEGER) AS months_since_signup
+    FROM latest l, span, range(span.lo, span.hi + 1) o(k)
+)
+SELECT g.cohort_month, g.months_since_signup, cr.retention_rate
+FROM grid g LEFT JOIN cr USING (cohort_month, months_since_signup)
+"""
+
+REVENUE_RETENTION_OVERALL_SQL = f"""
+WITH {ACCOUNTS},
+x AS (SELECT coalesce(annual_revenue, 0) / 12.0 AS mrr, is_active IS NOT DISTINCT FROM 0 AS churned FROM acc)
+SELECT coalesce(100.0 * sum(CASE WHEN churned THEN 0 ELSE mrr END) / nullif(sum(mrr), 0), 0) AS overall_grr,
+       coalesce(100.0 * sum(CASE WHEN churned THEN 0 ELSE mrr END) / nullif(sum(mrr), 0), 0) AS overall_nrr
+FROM x
+"""
+
+PORTFOLIO_ARR_CORRELATION_SQL = f"""
+WITH {ACCOUNTS},
+p AS (SELECT CAST(portfolio_size AS DOUBLE) AS x, annual_revenue AS y FROM acc
+      WHERE portfolio_size IS NOT NULL AND annual_revenue IS NOT NULL)
+SELECT count(*) AS pairs,
+       CASE WHEN count(*) < 2 OR stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS correlation
+FROM p
+"""
+
+
 REFERENCE_SQL = {
+    "account_timeline": ACCOUNT_TIMELINE_SQL,
+    "top_segment_paths": TOP_SEGMENT_PATHS_SQL,
+    "inactive_path_summary": INACTIVE_PATH_SUMMARY_SQL,
+    "engagement_level_stats": ENGAGEMENT_LEVEL_STATS_SQL,
+    "cohort_retention_first_year": COHORT_RETENTION_FIRST_YEAR_SQL,
+    "latest_cohort_matrix": LATEST_COHORT_MATRIX_SQL,
+    "revenue_retention_overall": REVENUE_RETENTION_OVERALL_SQL,
+    "portfolio_arr_correlation": PORTFOLIO_ARR_CORRELATION_SQL,
     "account_segments": ACCOUNT_SEGMENTS_SQL,
     "segment_distributions": SEGMENT_DISTRIBUTIONS_SQL,
     "segment_sizes": SEGMENT_SIZES_SQL,

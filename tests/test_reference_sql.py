@@ -92,6 +92,20 @@ JOBS = {
     "event_type_reach": segments.event_type_reach,
     "diversity_impact": segments.diversity_impact,
     "support_load": segments.support_load,
+    "usage_score": health.usage_score,
+    "business_value_score": health.business_value_score,
+    "sentiment_score": health.sentiment_score,
+    "engagement_score": health.engagement_score,
+    "activity_trend": features.activity_trend,
+    "account_profile": journeys.account_profile,
+    "account_timeline": journeys.account_timeline,
+    "top_segment_paths": segments.top_segment_paths,
+    "inactive_path_summary": segments.inactive_path_summary,
+    "engagement_level_stats": segments.engagement_level_stats,
+    "cohort_retention_first_year": retention.cohort_retention_first_year,
+    "latest_cohort_matrix": retention.latest_cohort_matrix,
+    "revenue_retention_overall": retention.revenue_retention_overall,
+    "portfolio_arr_correlation": profiling.portfolio_arr_correlation,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
