@@ -805,8 +805,100 @@ FROM acc a JOIN hm h USING (user_id) LEFT JOIN cancel c USING (user_id)
 )
 
 
+
+def equal_width_bins(values: str, value: str, bins: int) -> str:
+    """SQL for ``bin`` of ``value`` over the CTE ``values``: equal widths from its minimum to its maximum."""
+    return f"""
+, lim AS (SELECT min({value}) AS lo, max({value}) AS hi FROM {values}),
+binned AS (
+    SELECT v.*, lim.lo, (lim.hi - lim.lo) / {bins} AS w,
+           CASE WHEN lim.hi = lim.lo THEN 1
+                ELSE least(CAST(floor(({value} - lim.lo) / ((lim.hi - lim.lo) / {bins})) AS INTEGER) + 1, {bins}) END AS bin
+    FROM {values} v, lim WHERE {value} IS NOT NULL
+)
+"""
+
+
+HEALTH_HISTOGRAM_SQL = with_base(
+    """
+, hv AS (SELECT health_tier, health_score FROM hm)
+"""
+    + equal_width_bins("hv", "health_score", 20)
+    + """
+SELECT health_tier, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS accounts
+FROM binned GROUP BY health_tier, bin, lo, w
+"""
+)
+
+ACCOUNT_AGE_HISTOGRAM_SQL = with_base(
+    """
+, ages AS (SELECT CAST(DATE '2025-08-01' - signup_date AS DOUBLE) AS age FROM acc)
+"""
+    + equal_width_bins("ages", "age", 30)
+    + """
+SELECT bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS accounts FROM binned GROUP BY bin, lo, w
+"""
+)
+
+SESSION_LENGTH_HISTOGRAM_SQL = with_base(
+    """
+, sv AS (SELECT avg_session_30d FROM m WHERE avg_session_30d > 0)
+"""
+    + equal_width_bins("sv", "avg_session_30d", 30)
+    + """
+SELECT bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS accounts FROM binned GROUP BY bin, lo, w
+"""
+)
+
+FEATURE_CO_ADOPTION_SQL = with_base(
+    """
+, items AS (
+    SELECT * FROM (VALUES ('analytics_dashboard'), ('auto_pay'), ('maintenance_module'), ('mobile_app'),
+                          ('property_added'), ('tenant_added'), ('lease_signed'), ('rent_payment_received'),
+                          ('maintenance_request_created'), ('report_generated')) t(item)
+),
+adopted AS (
+    SELECT DISTINCT user_id, event_value_txt AS item FROM ev
+    WHERE event_type = 'feature_adopted' AND event_value_txt IN ('analytics_dashboard', 'auto_pay', 'maintenance_module', 'mobile_app')
+      AND user_id IN (SELECT user_id FROM acc)
+    UNION
+    SELECT DISTINCT user_id, event_type FROM ev
+    WHERE event_type IN ('property_added', 'tenant_added', 'lease_signed', 'rent_payment_received',
+                         'maintenance_request_created', 'report_generated')
+      AND user_id IN (SELECT user_id FROM acc)
+),
+pairs AS (
+    SELECT a.item AS fa, b.item AS fb, count(*) AS n
+    FROM adopted a JOIN adopted b ON a.user_id = b.user_id AND a.item <> b.item
+    GROUP BY a.item, b.item
+)
+SELECT i.item AS feature_a, j.item AS feature_b, coalesce(p.n, 0) AS accounts
+FROM items i CROSS JOIN items j LEFT JOIN pairs p ON p.fa = i.item AND p.fb = j.item
+"""
+)
+
+TRAINING_IMPACT_SQL = with_base(
+    """
+, g AS (
+    SELECT CASE WHEN trainings_attended > 0 THEN 'attended' ELSE 'not_attended' END AS training_group,
+           count(*) AS accounts, avg(annual_revenue) AS avg_arr, quantile_cont(annual_revenue, 0.5) AS median_arr,
+           100.0 * count(*) FILTER (WHERE is_active = 1) / count(*) AS active_rate
+    FROM m GROUP BY 1
+)
+SELECT g.training_group, g.accounts, g.avg_arr, g.median_arr, g.active_rate,
+       g.avg_arr - o.avg_arr AS arr_lift, (g.avg_arr - o.avg_arr) * g.accounts AS arr_lift_total
+FROM g LEFT JOIN g o ON o.training_group <> g.training_group
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "health_histogram": HEALTH_HISTOGRAM_SQL,
+    "account_age_histogram": ACCOUNT_AGE_HISTOGRAM_SQL,
+    "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
+    "feature_co_adoption": FEATURE_CO_ADOPTION_SQL,
+    "training_impact": TRAINING_IMPACT_SQL,
     "usage_score": USAGE_SCORE_SQL,
     "business_value_score": BUSINESS_VALUE_SCORE_SQL,
     "sentiment_score": SENTIMENT_SCORE_SQL,

@@ -454,7 +454,69 @@ FROM p
 """
 
 
+SEGMENT_FLOW_EDGES_SQL = SEGMENT_CTES + """
+, c AS (
+    SELECT *, CASE WHEN is_active = 0 THEN 'Inactive (No ARR)' ELSE arr_group END AS arr_stage FROM seg
+    WHERE portfolio_group IS NOT NULL AND plan_type IS NOT NULL AND engagement_level IS NOT NULL
+      AND ticket_range IS NOT NULL AND active_status IS NOT NULL AND arr_group IS NOT NULL
+),
+e AS (
+    SELECT 1 AS stage, portfolio_group AS source, plan_type AS target, annual_revenue, support_tickets_last_90d FROM c
+    UNION ALL SELECT 2, plan_type, engagement_level, annual_revenue, support_tickets_last_90d FROM c
+    UNION ALL SELECT 3, engagement_level, ticket_range, annual_revenue, support_tickets_last_90d FROM c
+    UNION ALL SELECT 4, ticket_range, active_status, annual_revenue, support_tickets_last_90d FROM c
+    UNION ALL SELECT 5, active_status, arr_stage, annual_revenue, support_tickets_last_90d FROM c
+)
+SELECT stage, source, target, count(*) AS accounts, sum(annual_revenue) AS arr, sum(support_tickets_last_90d)::BIGINT AS tickets
+FROM e GROUP BY stage, source, target
+"""
+
+SUPPORT_FLOW_EDGES_SQL = SEGMENT_CTES + """
+, c AS (SELECT * FROM seg WHERE engagement_level IS NOT NULL AND ticket_range IS NOT NULL AND active_status IS NOT NULL),
+e AS (
+    SELECT 1 AS stage, engagement_level AS source, ticket_range AS target, annual_revenue, support_tickets_last_90d FROM c
+    UNION ALL SELECT 2, ticket_range, active_status, annual_revenue, support_tickets_last_90d FROM c
+)
+SELECT stage, source, target, sum(support_tickets_last_90d)::BIGINT AS tickets, count(*) AS accounts, sum(annual_revenue) AS arr
+FROM e GROUP BY stage, source, target
+"""
+
+DIVERSITY_FLOW_EDGES_SQL = SEGMENT_CTES + """
+, c AS (
+    SELECT coalesce(portfolio_group, 'Unknown') AS pg, coalesce(plan_type, 'Unknown') AS pl,
+           coalesce(event_diversity_group, 'Unknown') AS dg, coalesce(active_status, 'Unknown') AS st,
+           CASE WHEN is_active = 0 THEN 'Inactive (No ARR)' ELSE coalesce(arr_group, 'Unknown') END AS ag,
+           annual_revenue
+    FROM seg
+),
+e AS (
+    SELECT 1 AS stage, pg AS source, pl AS target, annual_revenue FROM c
+    UNION ALL SELECT 2, pl, dg, annual_revenue FROM c
+    UNION ALL SELECT 3, dg, st, annual_revenue FROM c
+    UNION ALL SELECT 4, st, ag, annual_revenue FROM c
+)
+SELECT stage, source, target, count(*) AS accounts, sum(annual_revenue) AS arr FROM e GROUP BY stage, source, target
+"""
+
+DIVERSITY_LIFT_SQL = f"""
+WITH di AS ({DIVERSITY_IMPACT_SQL}),
+t AS (SELECT * FROM di WHERE event_diversity_group = '7+ events'),
+mid AS (SELECT * FROM di WHERE event_diversity_group = '5-7 events'),
+b AS (SELECT * FROM di WHERE event_diversity_group = '0-4 events')
+SELECT (SELECT avg_arr FROM t) - (SELECT avg_arr FROM b) AS arr_lift,
+       100.0 * ((SELECT avg_arr FROM t) / nullif((SELECT avg_arr FROM b), 0) - 1) AS arr_lift_pct,
+       (SELECT active_rate FROM t) - (SELECT active_rate FROM b) AS active_rate_gap,
+       (SELECT avg_nps FROM t) - (SELECT avg_nps FROM b) AS nps_gap,
+       (SELECT avg_arr FROM mid) - (SELECT avg_arr FROM b) AS middle_minus_bottom_arr,
+       (SELECT avg_arr FROM t) - (SELECT avg_arr FROM mid) AS top_minus_middle_arr
+"""
+
+
 REFERENCE_SQL = {
+    "segment_flow_edges": SEGMENT_FLOW_EDGES_SQL,
+    "support_flow_edges": SUPPORT_FLOW_EDGES_SQL,
+    "diversity_flow_edges": DIVERSITY_FLOW_EDGES_SQL,
+    "diversity_lift": DIVERSITY_LIFT_SQL,
     "account_timeline": ACCOUNT_TIMELINE_SQL,
     "top_segment_paths": TOP_SEGMENT_PATHS_SQL,
     "inactive_path_summary": INACTIVE_PATH_SUMMARY_SQL,

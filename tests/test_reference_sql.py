@@ -106,6 +106,15 @@ JOBS = {
     "latest_cohort_matrix": retention.latest_cohort_matrix,
     "revenue_retention_overall": retention.revenue_retention_overall,
     "portfolio_arr_correlation": profiling.portfolio_arr_correlation,
+    "health_histogram": health.health_histogram,
+    "account_age_histogram": retention.account_age_histogram,
+    "session_length_histogram": adoption.session_length_histogram,
+    "feature_co_adoption": adoption.feature_co_adoption,
+    "training_impact": profiling.training_impact,
+    "segment_flow_edges": segments.segment_flow_edges,
+    "support_flow_edges": segments.support_flow_edges,
+    "diversity_flow_edges": segments.diversity_flow_edges,
+    "diversity_lift": segments.diversity_lift,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
