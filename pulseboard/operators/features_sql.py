@@ -892,8 +892,105 @@ FROM g LEFT JOIN g o ON o.training_group <> g.training_group
 )
 
 
+SEGMENT_SUMMARY_SQL = with_base(
+    """
+SELECT count(*) AS matched_accounts, (SELECT count(*) FROM acc) AS total_accounts,
+       coalesce(sum(annual_revenue), 0) AS matched_arr, coalesce(avg(health_score), 0) AS avg_health,
+       count(*) FILTER (WHERE is_active = 1) AS active_accounts, count(*) AS signups,
+       (SELECT count(*) FROM ev WHERE event_type = 'subscription_cancelled' AND user_id IN (SELECT user_id FROM acc))
+           AS cancellation_events
+FROM hm
+"""
+)
+
+METRIC_VALIDATION_SQL = with_rule_churn(
+    """
+, a AS (SELECT s.*, acc.nps_score AS nps_raw, acc.annual_revenue AS arr_raw FROM sc s JOIN acc USING (user_id)),
+counts AS (
+    SELECT user_id FROM agg
+    WHERE total_events < 0 OR events_30d < 0 OR events_60d < 0 OR events_90d < 0
+       OR active_days_30d < 0 OR active_days_60d < 0 OR active_days_90d < 0
+)
+SELECT 'health_range' AS rule, count(*) FILTER (WHERE health_score < 0 OR health_score > 100) AS violations FROM a
+UNION ALL SELECT 'probability_range', count(*) FILTER (WHERE churn_probability < 0 OR churn_probability > 1) FROM a
+UNION ALL SELECT 'nps_range', count(*) FILTER (WHERE nps_raw < -100 OR nps_raw > 100) FROM a
+UNION ALL SELECT 'idle_days_negative', count(*) FILTER (WHERE idle < 0) FROM a
+UNION ALL SELECT 'counts_negative', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM counts)) FROM a
+UNION ALL SELECT 'arr_negative', count(*) FILTER (WHERE arr_raw < 0) FROM a
+"""
+)
+
+METRIC_PERCENTILES_SQL = with_base(
+    """
+SELECT 'annual_revenue' AS metric, 25 AS percentile, quantile_cont(annual_revenue, 0.25) AS value FROM m
+UNION ALL SELECT 'annual_revenue', 50, quantile_cont(annual_revenue, 0.50) FROM m
+UNION ALL SELECT 'annual_revenue', 75, quantile_cont(annual_revenue, 0.75) FROM m
+UNION ALL SELECT 'annual_revenue', 90, quantile_cont(annual_revenue, 0.90) FROM m
+UNION ALL SELECT 'health_score', 25, quantile_cont(health_score, 0.25) FROM hm
+UNION ALL SELECT 'health_score', 50, quantile_cont(health_score, 0.50) FROM hm
+UNION ALL SELECT 'health_score', 75, quantile_cont(health_score, 0.75) FROM hm
+"""
+)
+
+DESCRIBE_NUMERIC_SQL = with_base(
+    """
+, v AS (
+    SELECT 'portfolio_size' AS column_name, CAST(portfolio_size AS DOUBLE) AS x FROM acc
+    UNION ALL SELECT 'annual_revenue', annual_revenue FROM acc
+    UNION ALL SELECT 'nps_score', CAST(nps_score AS DOUBLE) FROM acc
+    UNION ALL SELECT 'support_tickets_last_90d', CAST(support_tickets_last_90d AS DOUBLE) FROM acc
+)
+SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM v GROUP BY column_name
+"""
+)
+
+# Null counts of the account table as stored, with Spark's simple type names.
+NULL_PROFILE_SQL = """
+SELECT 'accounts' AS table_name, c.column_name, c.data_type, c.null_count
+FROM (
+    SELECT 'user_id' AS column_name, 'bigint' AS data_type, count(*) - count(user_id) AS null_count FROM accounts
+    UNION ALL SELECT 'signup_date', 'date', count(*) - count(signup_date) FROM accounts
+    UNION ALL SELECT 'plan_type', 'string', count(*) - count(plan_type) FROM accounts
+    UNION ALL SELECT 'portfolio_size', 'int', count(*) - count(portfolio_size) FROM accounts
+    UNION ALL SELECT 'annual_revenue', 'double', count(*) - count(annual_revenue) FROM accounts
+    UNION ALL SELECT 'is_active', 'int', count(*) - count(is_active) FROM accounts
+    UNION ALL SELECT 'nps_score', 'int', count(*) - count(nps_score) FROM accounts
+    UNION ALL SELECT 'support_tickets_last_90d', 'int', count(*) - count(support_tickets_last_90d) FROM accounts
+    UNION ALL SELECT 'success_manager_assigned', 'int', count(*) - count(success_manager_assigned) FROM accounts
+    UNION ALL SELECT 'csm_id', 'string', count(*) - count(csm_id) FROM accounts
+    UNION ALL SELECT 'renewal_due_date', 'date', count(*) - count(renewal_due_date) FROM accounts
+) c
+"""
+
+DAILY_EVENT_DIGEST_SQL = with_base(
+    """
+, kev AS (SELECT * FROM evd WHERE user_id IN (SELECT user_id FROM acc)),
+r AS (
+    SELECT user_id, d, event_ts, event_id,
+           row_number() OVER (PARTITION BY user_id, d ORDER BY event_ts, event_id) AS rn,
+           array_to_string(list_transform(string_split(replace(lower(event_type), '_', ' '), ' '),
+                                          lambda w: upper(w[1:1]) || w[2:]), ' ')
+               || ' (' || strftime(timezone('UTC', event_ts), '%H:%M') || ')' AS t
+    FROM kev
+)
+SELECT user_id, d AS event_date, count(*) AS total_events,
+       list(t ORDER BY rn) FILTER (WHERE rn <= 12) AS first_events,
+       greatest(count(*) - 12, 0) AS more_events
+FROM r GROUP BY user_id, d
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "segment_summary": SEGMENT_SUMMARY_SQL,
+    "metric_validation": METRIC_VALIDATION_SQL,
+    "metric_percentiles": METRIC_PERCENTILES_SQL,
+    "describe_numeric": DESCRIBE_NUMERIC_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "daily_event_digest": DAILY_EVENT_DIGEST_SQL,
     "health_histogram": HEALTH_HISTOGRAM_SQL,
     "account_age_histogram": ACCOUNT_AGE_HISTOGRAM_SQL,
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,

@@ -115,6 +115,12 @@ JOBS = {
     "support_flow_edges": segments.support_flow_edges,
     "diversity_flow_edges": segments.diversity_flow_edges,
     "diversity_lift": segments.diversity_lift,
+    "segment_summary": journeys.segment_summary,
+    "metric_validation": profiling.metric_validation,
+    "metric_percentiles": profiling.metric_percentiles,
+    "describe_numeric": profiling.describe_numeric,
+    "null_profile": profiling.null_profile,
+    "daily_event_digest": journeys.daily_event_digest,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
