@@ -983,8 +983,19 @@ FROM r GROUP BY user_id, d
 )
 
 
+# Lifetime value with the jobs' default horizon of three years.
+CHURN_LIFETIME_VALUE_SQL = with_rule_churn(
+    """
+SELECT user_id, annual_revenue / nullif(churn_probability, 0) AS ltv_ratio,
+       annual_revenue * (1 - churn_probability) * 3.0 AS expected_value
+FROM sc
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "churn_lifetime_value": CHURN_LIFETIME_VALUE_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,
     "metric_validation": METRIC_VALIDATION_SQL,
     "metric_percentiles": METRIC_PERCENTILES_SQL,

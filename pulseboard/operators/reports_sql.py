@@ -512,7 +512,48 @@ SELECT (SELECT avg_arr FROM t) - (SELECT avg_arr FROM b) AS arr_lift,
 """
 
 
+REVENUE_PER_PROPERTY_SQL = f"""
+WITH {ACCOUNTS},
+v AS (
+    SELECT plan_type, coalesce(annual_revenue, 0) / portfolio_size AS value
+    FROM acc WHERE portfolio_size > 0 AND plan_type IS NOT NULL
+),
+q AS (
+    SELECT plan_type, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+           quantile_cont(value, 0.75) AS q3
+    FROM v GROUP BY plan_type
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.plan_type, f.n, f.q1, f.median, f.q3,
+       min(v.value) FILTER (WHERE v.value >= f.lo) AS lower_whisker,
+       max(v.value) FILTER (WHERE v.value <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS outliers
+FROM f JOIN v USING (plan_type)
+GROUP BY f.plan_type, f.n, f.q1, f.median, f.q3
+"""
+
+EVENT_STREAM_DAILY_COUNTS_SQL = f"""
+WITH {EVENTS}
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, event_type, count(*) AS events FROM ev GROUP BY 1, 2
+"""
+
+EVENT_STREAM_ACCOUNT_ACTIVITY_SQL = f"""
+WITH {EVENTS}
+SELECT user_id, count(*) AS total_events, count(*) FILTER (WHERE event_type = 'login') AS logins,
+       min(event_ts) AS first_activity, max(event_ts) AS last_activity
+FROM ev GROUP BY user_id
+"""
+
+EVENT_STREAM_INGEST_SQL = """
+SELECT DISTINCT event_id, user_id, event_ts, event_type, event_value_num, event_value_txt, ingested_at FROM product_events
+"""
+
+
 REFERENCE_SQL = {
+    "revenue_per_property": REVENUE_PER_PROPERTY_SQL,
+    "event_stream_daily_counts": EVENT_STREAM_DAILY_COUNTS_SQL,
+    "event_stream_account_activity": EVENT_STREAM_ACCOUNT_ACTIVITY_SQL,
+    "event_stream_ingest": EVENT_STREAM_INGEST_SQL,
     "segment_flow_edges": SEGMENT_FLOW_EDGES_SQL,
     "support_flow_edges": SUPPORT_FLOW_EDGES_SQL,
     "diversity_flow_edges": DIVERSITY_FLOW_EDGES_SQL,

@@ -3,7 +3,7 @@
 import pytest
 
 from pulseboard.operators import features_sql, reports_sql
-from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, segments, workload
+from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, segments, streaming, workload
 from tests.helpers import assert_same_rows, duckdb_frame
 
 JOBS = {
@@ -121,6 +121,11 @@ JOBS = {
     "describe_numeric": profiling.describe_numeric,
     "null_profile": profiling.null_profile,
     "daily_event_digest": journeys.daily_event_digest,
+    "revenue_per_property": revenue.revenue_per_property,
+    "event_stream_daily_counts": streaming.event_stream_daily_counts,
+    "event_stream_account_activity": streaming.event_stream_account_activity,
+    "event_stream_ingest": streaming.event_stream_ingest,
+    "churn_lifetime_value": churn.churn_lifetime_value,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
