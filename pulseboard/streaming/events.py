@@ -17,6 +17,14 @@ Pipeline (each stage is its own restartable query with its own checkpoint):
 
 The watermark delay must exceed the latest arrival (20 days after the event)
 plus the clock skew of event times (3 days); 30 days is used.
+
+State (30 days of event ids for the de-duplication, one row per account for
+the running totals) lives in the RocksDB state store unless the session names
+another provider: it keeps state on executor disk instead of the JVM heap and
+uploads changes to the checkpoint folder.  Spark records the provider and the
+number of state partitions (``spark.sql.shuffle.partitions``) in the
+checkpoint at the first start, so size the latter for the peak volume before
+starting a new query.
 """
 
 from __future__ import annotations
@@ -29,6 +37,16 @@ from pulseboard.sources.inputs import EVENT_COLUMNS
 
 WATERMARK_DELAY = "30 days"
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a provider."""
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 RAW_EVENT_SCHEMA = (
     "event_id bigint, user_id bigint, event_ts timestamp, event_type string, "
     "event_value_num double, event_value_txt string, ingested_at timestamp"
@@ -63,6 +81,7 @@ def start_event_ingest(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> StreamingQuery:
+    use_disk_state(spark)
     events = distinct_event_stream(raw_event_stream(spark, source, max_files_per_trigger, file_glob))
     out = events.select(*EVENT_COLUMNS, "ingested_at", F.date_format("event_ts", "yyyy-MM").alias("event_month"))
     return (
@@ -87,6 +106,7 @@ def _table_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_daily_counts(spark: SparkSession, table_dir: str, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    use_disk_state(spark)
     counts = (
         _table_stream(spark, table_dir)
         .groupBy(F.to_date("event_ts").alias("event_date"), "event_type")
@@ -114,6 +134,7 @@ def latest_batch(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def start_account_activity(spark: SparkSession, table_dir: str, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    use_disk_state(spark)
     totals = (
         _table_stream(spark, table_dir)
         .groupBy("user_id")
