@@ -58,3 +58,30 @@ def metric_pairs(m: DataFrame, x: str, y: str, group: str | None = None, weight:
     if weight:
         cols.append(F.col(weight).alias("weight"))
     return m.select(*cols)
+
+
+# The scatter views of the dashboards: (name, x, y, group, weight).
+STANDARD_PAIRS = (
+    ("tickets_vs_health", "support_tickets_last_90d", "health_score", "health_tier", "annual_revenue"),
+    ("portfolio_vs_arr", "portfolio_size", "annual_revenue", "plan_type", "health_score"),
+    ("tickets_vs_nps", "support_tickets_last_90d", "nps_score", "plan_type", "annual_revenue"),
+)
+
+
+def standard_metric_pairs(m: DataFrame, pairs=STANDARD_PAIRS) -> DataFrame:
+    """Every account once per scatter view, stacked: ``pair, user_id, x, y, group, weight`` (doubles, text group)."""
+    parts = [
+        metric_pairs(m, x, y, group, weight).select(
+            F.lit(name).alias("pair"),
+            "user_id",
+            F.col("x").cast("double").alias("x"),
+            F.col("y").cast("double").alias("y"),
+            F.col("group").cast("string").alias("group"),
+            F.col("weight").cast("double").alias("weight"),
+        )
+        for name, x, y, group, weight in pairs
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -993,8 +993,52 @@ FROM sc
 )
 
 
+ACCOUNT_BROWSER_SQL = with_rule_churn(
+    """
+SELECT user_id, strftime(signup_date, '%Y-%m-%d') AS signup_date, plan_type, CAST(portfolio_size AS INTEGER) AS portfolio_size,
+       annual_revenue, CAST(is_active AS INTEGER) AS is_active, CAST(nps_score AS INTEGER) AS nps_score,
+       CAST(support_tickets_last_90d AS INTEGER) AS support_tickets_last_90d, health_score, health_tier,
+       churn_probability, churn_risk_tier, csm_id, strftime(renewal_due_date, '%Y-%m-%d') AS renewal_due_date,
+       CAST(days_to_renewal AS INTEGER) AS days_to_renewal
+FROM sc ORDER BY user_id LIMIT 50
+"""
+)
+
+EVENT_BROWSER_SQL = with_base(
+    """
+SELECT event_id, user_id, strftime(timezone('UTC', event_ts), '%Y-%m-%d %H:%M:%S') AS event_ts, event_type,
+       event_value_num, event_value_txt
+FROM evd WHERE user_id IN (SELECT user_id FROM acc)
+ORDER BY evd.event_ts DESC, event_id LIMIT 50
+"""
+)
+
+METRIC_PAIRS_SQL = with_base(
+    """
+SELECT 'tickets_vs_health' AS pair, user_id, CAST(support_tickets_last_90d AS DOUBLE) AS x, health_score AS y,
+       health_tier AS "group", annual_revenue AS weight FROM hm
+UNION ALL
+SELECT 'portfolio_vs_arr', user_id, CAST(portfolio_size AS DOUBLE), annual_revenue, plan_type, health_score FROM hm
+UNION ALL
+SELECT 'tickets_vs_nps', user_id, CAST(support_tickets_last_90d AS DOUBLE), CAST(nps_score AS DOUBLE), plan_type, annual_revenue FROM hm
+"""
+)
+
+EVENT_CALENDAR_SQL = with_base(
+    """
+SELECT event_id, user_id, event_ts, event_type, event_value_num, event_value_txt, d AS event_date,
+       CAST(hour(timezone('UTC', event_ts)) AS INTEGER) AS hour, dayname(timezone('UTC', event_ts)) AS day_of_week
+FROM evd WHERE user_id IN (SELECT user_id FROM acc)
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "account_browser": ACCOUNT_BROWSER_SQL,
+    "event_browser": EVENT_BROWSER_SQL,
+    "metric_pairs": METRIC_PAIRS_SQL,
+    "event_calendar": EVENT_CALENDAR_SQL,
     "churn_lifetime_value": CHURN_LIFETIME_VALUE_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,
     "metric_validation": METRIC_VALIDATION_SQL,

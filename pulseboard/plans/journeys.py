@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseboard.operators import browse as B
 from pulseboard.operators import journeys as J
 from pulseboard.operators.health import HEALTH_COLUMNS
 from pulseboard.plans.tables import Tables
@@ -88,3 +89,13 @@ def events_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active accounts per day over all events."""
     return J.approx_daily_active_accounts(Tables(spark, data_dir).events)
+
+
+def event_browser(spark: SparkSession, data_dir: str, page: int = 1, size: int = 50) -> DataFrame:
+    """One page of the event browser over events of known accounts, newest first."""
+    return B.browse_events(Tables(spark, data_dir).known_events, page=page, size=size)
+
+
+def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of known accounts with their UTC date, hour and weekday name."""
+    return J.event_calendar(Tables(spark, data_dir).known_events)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseboard.operators import browse as B
 from pulseboard.operators import profiling as P
 from pulseboard.operators.features import activity_metrics
 from pulseboard.plans.tables import Tables
@@ -65,3 +66,13 @@ def training_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.account_tenure(Tables(spark, data_dir).accounts)
+
+
+def account_browser(spark: SparkSession, data_dir: str, page: int = 1, size: int = 50) -> DataFrame:
+    """One page of the account browser over the scored master table, by user id."""
+    return B.browse_users(Tables(spark, data_dir).scored, page=page, size=size)
+
+
+def metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-level points of the standard scatter views, stacked by view."""
+    return B.standard_metric_pairs(Tables(spark, data_dir).master)

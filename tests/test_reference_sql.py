@@ -126,6 +126,10 @@ JOBS = {
     "event_stream_account_activity": streaming.event_stream_account_activity,
     "event_stream_ingest": streaming.event_stream_ingest,
     "churn_lifetime_value": churn.churn_lifetime_value,
+    "account_browser": profiling.account_browser,
+    "event_browser": journeys.event_browser,
+    "metric_pairs": profiling.metric_pairs,
+    "event_calendar": journeys.event_calendar,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
