@@ -12,7 +12,9 @@ import pandas as pd
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("accounts", "product_events"):
+    for name in ("accounts", "product_events", "account_upload", "event_upload"):
+        if not os.path.exists(os.path.join(data_dir, name + ".parquet")):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name + '.parquet')}')")
     return con.execute(sql).df()
 

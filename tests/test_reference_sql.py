@@ -3,6 +3,8 @@
 import pytest
 
 from pulseboard.operators import features_sql, reports_sql
+from pulseboard.plans import io as io_jobs
+from pulseboard.sources import ingest_sql
 from pulseboard.plans import adoption, churn, features, health, journeys, profiling, retention, revenue, segments, streaming, workload
 from tests.helpers import assert_same_rows, duckdb_frame
 
@@ -130,9 +132,11 @@ JOBS = {
     "event_browser": journeys.event_browser,
     "metric_pairs": profiling.metric_pairs,
     "event_calendar": journeys.event_calendar,
+    "account_csv_ingest": io_jobs.account_csv_ingest,
+    "event_csv_ingest": io_jobs.event_csv_ingest,
 }
 
-REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL}
+REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL, **ingest_sql.REFERENCE_SQL}
 
 
 def test_every_reference_has_a_job():
@@ -148,7 +152,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution"],
+    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest"],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).toPandas()
