@@ -38,7 +38,8 @@ def feature_event_rows(raw_events: DataFrame) -> DataFrame:
     Text payloads of other event types (report names can be long free text)
     and numbers of events other than logins and payments are dropped before
     the de-duplication shuffle.  Copies stay equal after the projection, so
-    ``distinct()`` keeps one row per ``event_id``.
+    ``distinct()`` keeps one row per ``event_id``; every column is read here,
+    so the whole-row hash aggregate costs no extra scan.
     """
     etype = F.col("event_type")
     keep_txt = etype.isin(C.FEATURE_ADOPTED, C.TRAINING_ATTENDED)

@@ -27,7 +27,7 @@ def churn_threshold_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return CH.churn_labels(t.accounts, t.events)
+    return CH.churn_labels(t.accounts, t.event_log)
 
 
 def top_churn_risk_accounts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -88,7 +88,7 @@ def events_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active accounts per day over all events."""
-    return J.approx_daily_active_accounts(Tables(spark, data_dir).events)
+    return J.approx_daily_active_accounts(Tables(spark, data_dir).event_log)
 
 
 def event_browser(spark: SparkSession, data_dir: str, page: int = 1, size: int = 50) -> DataFrame:

@@ -17,7 +17,8 @@ def _cohort_dir(spark: SparkSession, data_dir: str) -> str:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cohort table and store it; the cohort reports read the stored table."""
     t = Tables(spark, data_dir)
-    return publish(R.cohort_retention(t.accounts, t.events), _cohort_dir(spark, data_dir))
+    # distinct (account, month) pairs absorb redelivered events, so the raw log is read
+    return publish(R.cohort_retention(t.accounts, t.event_log), _cohort_dir(spark, data_dir))
 
 
 def stored_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ class Tables:
         """One row per event, all accounts."""
         return read_events(self.spark, self.data_dir)
 
+    @cached_property
+    def event_log(self) -> DataFrame:
+        """The event log as stored, redeliveries included.
+
+        For results that a repeated copy of an event cannot change (distinct
+        pairs, minima, maxima, approximate distinct counts): they skip the
+        event-level de-duplication shuffle and read only the columns they use.
+        """
+        return read_raw_events(self.spark, self.data_dir)
+
     @cached_property
     def known_events(self) -> DataFrame:
         """One row per event of an account present in the account table."""
@@ -113,7 +123,7 @@ class Tables:
     @cached_property
     def idle(self) -> DataFrame:
         """Accounts as stored with ``idle_days`` (999 without events)."""
-        return idle_days(self.accounts, self.events, self.as_of)
+        return idle_days(self.accounts, self.event_log, self.as_of)
 
     def selected(self, status: str = "all") -> DataFrame:
         """Master rows of ``all``, ``active`` (is_active = 1) or ``inactive`` (0 or null) accounts."""

@@ -2,13 +2,14 @@
 
 Both inputs may contain exact redeliveries.  Rows that share ``user_id`` in the
 account table, or ``event_id`` in the event log, are copies; the readers keep one
-of each.  Because copies are equal in every column, the readers take
-``distinct()`` over the projected columns: a hash aggregate keyed on the whole
-row, with a map-side partial phase, so a row delivered very often is collapsed
-before the shuffle.  (``dropDuplicates`` on the key alone keeps ``first()``
-buffers of string columns, which Spark can only run as a sort-based aggregate,
-about twice as slow.)  The ingestion time is not projected, so a redelivery
-stamped with another ingestion time is still a copy.
+of each with ``dropDuplicates`` on the key.  That aggregate keeps only the
+columns a job reads, so the Parquet scan is pruned to them, and its partial
+phase collapses a key repeated very often before the shuffle.  (A job that
+reads every column, like the master table's feature rows, takes ``distinct()``
+over the whole row instead: equal rows make it exact, and its hash aggregate
+beats the sort-based aggregate that string buffers force on ``dropDuplicates``.)
+The ingestion time is not projected, so a redelivery stamped with another
+ingestion time is still a copy.
 """
 
 from __future__ import annotations
@@ -71,13 +72,13 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
 def distinct_accounts(raw: DataFrame) -> DataFrame:
     """One row per ``user_id``; repeated rows are copies."""
     require_columns(raw, ACCOUNT_COLUMNS, "account table")
-    return raw.select(*ACCOUNT_COLUMNS).distinct()
+    return raw.select(*ACCOUNT_COLUMNS).dropDuplicates(["user_id"])
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``; redelivered rows are copies."""
     require_columns(raw, EVENT_COLUMNS, "event table")
-    return raw.select(*EVENT_COLUMNS).distinct()
+    return raw.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
