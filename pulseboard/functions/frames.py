@@ -36,8 +36,9 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
     bin_high, accounts`` for non-empty bins.
     """
     vals = df.where(F.col(value).isNotNull())
-    lo = vals.agg(F.min(F.col(value).cast("double"))).scalar()
-    hi = vals.agg(F.max(F.col(value).cast("double"))).scalar()
+    # both bounds from one scalar aggregate, so the input is scanned once for them
+    bounds = vals.agg(F.struct(F.min(F.col(value).cast("double")).alias("lo"), F.max(F.col(value).cast("double")).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     w = (hi - lo) / F.lit(float(bins))
     v = F.col(value).cast("double")
     bin_no = F.when(w == 0, F.lit(1)).otherwise(

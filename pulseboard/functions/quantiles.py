@@ -5,7 +5,8 @@ task, so a group holding a third of all rows is held by one task.  Here each
 wanted rank is narrowed by rounds of bucket counting instead:
 
 * the values (group keys and one number) are stored once in the checkpoint
-  folder, so the rounds re-read a narrow table rather than recompute it;
+  folder, so the rounds re-read a narrow table rather than recompute it, and
+  the stored table is removed once the answers are on the driver;
 * a round joins the values to a small table of the intervals still open (one
   row per group and rank, of a checked size, broadcast), counts rows per
   equal-width bucket of each interval with a partial aggregate before the
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.session import materialize
+from pulseboard.session import remove_stored, store_and_read
 
 BUCKETS = 4096
 FINISH_BELOW = 20_000
@@ -42,14 +43,15 @@ MAX_ROUNDS = 64
 MAX_GROUPS = 10_000
 
 
-def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """``_g0.. _v``: the group keys and the non-null value as a double, stored once.
+def _values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, str]:
+    """``_g0.. _v``: the group keys and the non-null value as a double, stored once, and its folder.
 
     Without group keys a constant key stands in, so every round joins on a key.
+    The caller removes the folder once the answers are on the driver.
     """
     cols = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)] or [F.lit(0).alias("_g0")]
     base = df.select(*cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    return materialize(base, "order-statistics")
+    return store_and_read(base, "order-statistics")
 
 
 def _targets(base: DataFrame, nkeys: int, open_items: dict) -> DataFrame:
@@ -139,8 +141,15 @@ def _group_stats(base: DataFrame, nkeys: int) -> list:
 
 def _percentile_rows(df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int) -> list:
     """``(key, percentage, value)`` for every non-empty group and percentage."""
-    base = _values(df, value, by)
-    nkeys = max(len(by), 1)
+    base, stored = _values(df, value, by)
+    try:
+        return _solve_percentiles(base, len(by), percentages, buckets)
+    finally:
+        remove_stored(df.sparkSession, stored)
+
+
+def _solve_percentiles(base: DataFrame, nby: int, percentages: Sequence[float], buckets: int) -> list:
+    nkeys = max(nby, 1)
     groups = _group_stats(base, nkeys)
     wanted, item_of, positions = {}, {}, []
     for key, n, lo, hi in groups:
@@ -158,7 +167,7 @@ def _percentile_rows(df: DataFrame, value: str, by: Sequence[str], percentages:
     for key, p, h in positions:
         lo, hi = math.floor(h), math.ceil(h)
         x_lo, x_hi = found[item_of[(key, lo)]], found[item_of[(key, hi)]]
-        out.append((key[: len(by)], p, x_lo + (h - lo) * (x_hi - x_lo)))
+        out.append((key[:nby], p, x_lo + (h - lo) * (x_hi - x_lo)))
     return out
 
 
@@ -179,13 +188,16 @@ def exact_group_percentiles(
 
 def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = BUCKETS) -> dict[int, float]:
     """The ``k``-th smallest (0-based) non-null value of ``column`` for each ``k`` in ``ranks``."""
-    base = _values(df, column, [])
-    groups = _group_stats(base, 1)
-    if not groups:
-        return {}
-    key, n, lo, hi = groups[0]
-    wanted = {k: (key, lo, hi, k, n) for k in sorted(set(ranks)) if 0 <= k < n}
-    return _solve(base, 1, wanted, buckets)
+    base, stored = _values(df, column, [])
+    try:
+        groups = _group_stats(base, 1)
+        if not groups:
+            return {}
+        key, n, lo, hi = groups[0]
+        wanted = {k: (key, lo, hi, k, n) for k in sorted(set(ranks)) if 0 <= k < n}
+        return _solve(base, 1, wanted, buckets)
+    finally:
+        remove_stored(df.sparkSession, stored)
 
 
 def exact_percentiles_global(df: DataFrame, column: str, percentages: Sequence[float]) -> dict[float, float | None]:

@@ -46,10 +46,22 @@ def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
     table instead of recomputing from the raw log, and later readers get
     column pruning on the stored columns.
     """
+    return store_and_read(df, name)[0]
+
+
+def store_and_read(df: DataFrame, name: str = "stored") -> tuple[DataFrame, str]:
+    """:func:`materialize`, also returning the new folder so its maker can remove it when done."""
     spark = df.sparkSession
     path = f"{work_dir(spark, name)}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by :func:`store_and_read` in this run (through Hadoop, so shared storage works)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:
