@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard import config as C
 from pulseboard.functions.columns import day_diff
-from pulseboard.functions.quantiles import exact_group_percentiles, exact_percentiles_global
+from pulseboard.functions.quantiles import exact_group_percentiles, exact_percentiles_global, pivot_percentiles
 
 # The account columns the data browser shows (count reported by dataset_overview).
 BROWSER_ACCOUNT_COLUMNS = (
@@ -75,13 +75,12 @@ def describe_numeric(accounts: DataFrame, columns=DESCRIBED_COLUMNS) -> DataFram
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    quartiles = []
-    for c in columns:
-        q = exact_percentiles_global(accounts, c, [25, 50, 75])
-        quartiles.append((c, q[25], q[50], q[75]))
-    spark = accounts.sparkSession
-    names = spark.createDataFrame(quartiles, "column_name string, q25 double, q50 double, q75 double")
-    out = names.join(stats, "column_name", "left")
+    # all columns' quartiles in one distributed percentile job over the stacked values
+    quartiles = pivot_percentiles(
+        exact_group_percentiles(long, "v", ["column_name"], [25, 50, 75]), ["column_name"], {25: "q25", 50: "q50", 75: "q75"}
+    )
+    names = accounts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = names.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
     return out.select(
         "column_name",
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
@@ -161,10 +160,15 @@ def metric_percentiles(m: DataFrame) -> DataFrame:
     Computed by distributed rank selection (:mod:`pulseboard.functions.quantiles`),
     so no task ever holds the whole column.
     """
-    arr = exact_percentiles_global(m, "annual_revenue", [25, 50, 75, 90])
-    health = exact_percentiles_global(m, "health_score", [25, 50, 75])
-    rows = [("annual_revenue", int(p), v) for p, v in arr.items()] + [("health_score", int(p), v) for p, v in health.items()]
-    return m.sparkSession.createDataFrame(rows, "metric string, percentile int, value double")
+    pairs = F.array(
+        F.struct(F.lit("annual_revenue").alias("metric"), F.col("annual_revenue").cast("double").alias("v")),
+        F.struct(F.lit("health_score").alias("metric"), F.col("health_score").cast("double").alias("v")),
+    )
+    stacked = m.select(F.inline(pairs))
+    # both metrics in one job; ARR also gets its 90th percentile
+    rows = exact_group_percentiles(stacked, "v", ["metric"], [25, 50, 75, 90])
+    wanted = (F.col("metric") == "annual_revenue") | (F.col("percentile") < 90)
+    return rows.where(wanted).select("metric", F.col("percentile").cast("int").alias("percentile"), "value")
 
 
 def approx_metric_percentiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame:
