@@ -549,7 +549,28 @@ SELECT DISTINCT event_id, user_id, event_ts, event_type, event_value_num, event_
 """
 
 
+EVENT_PROFILE_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS},
+per_type AS (SELECT user_id, event_type, count(*) AS n FROM ev GROUP BY user_id, event_type),
+per_user AS (
+    SELECT user_id, map_from_entries(list((event_type, n))) AS breakdown, sum(n) AS total,
+           count(*) FILTER (WHERE event_type NOT LIKE '%login%') AS diversity
+    FROM per_type GROUP BY user_id
+),
+span AS (SELECT user_id, min(event_ts) AS lo, max(event_ts) AS hi FROM ev GROUP BY user_id)
+SELECT a.user_id,
+       CAST(timezone('UTC', s.lo) AS DATE) AS first_event_date,
+       CAST(timezone('UTC', s.hi) AS DATE) AS last_event_date,
+       coalesce(p.total, 0)::BIGINT AS total_events,
+       coalesce(p.breakdown, MAP {{}}::MAP(VARCHAR, BIGINT)) AS event_type_breakdown,
+       CAST(coalesce(DATE '2025-08-01' - CAST(timezone('UTC', s.hi) AS DATE), 999) AS INTEGER) AS days_since_last_event,
+       CAST(coalesce(p.diversity, 0) AS INTEGER) AS event_diversity
+FROM acc a LEFT JOIN per_user p USING (user_id) LEFT JOIN span s USING (user_id)
+"""
+
+
 REFERENCE_SQL = {
+    "event_profile": EVENT_PROFILE_SQL,
     "revenue_per_property": REVENUE_PER_PROPERTY_SQL,
     "event_stream_daily_counts": EVENT_STREAM_DAILY_COUNTS_SQL,
     "event_stream_account_activity": EVENT_STREAM_ACCOUNT_ACTIVITY_SQL,

@@ -134,6 +134,7 @@ JOBS = {
     "event_calendar": journeys.event_calendar,
     "account_csv_ingest": io_jobs.account_csv_ingest,
     "event_csv_ingest": io_jobs.event_csv_ingest,
+    "event_profile": features.event_profile,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL, **ingest_sql.REFERENCE_SQL}
