@@ -125,13 +125,34 @@ def _latest_manifest(spark: SparkSession, dataset_dir: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def write_snapshot(df: DataFrame, dataset_dir: str, run_id: str, partition_by: tuple = ()) -> dict:
+def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file through Hadoop, so it lands on the cluster's shared storage.
+
+    The text goes to a hidden name first (Spark readers skip names starting
+    with ``_``) and is renamed into place, so readers never see a partial file.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_" + target.getName())
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"could not publish {path}")
+
+
+def write_snapshot(df: DataFrame, dataset_dir: str, run_id: str, partition_by: tuple = (), count_rows: bool = True) -> dict:
     """Write one dataset version and then publish it with a manifest.
 
     The data goes to a fresh version folder; only after it is complete is a
     manifest (version path, row count, finish time) added.  Readers follow the
     newest manifest, so a run stopped part way leaves the previous complete
     version readable, and a rerun writes a new version instead of appending.
+    Without ``count_rows`` the manifest's row count is null and no counting
+    job runs.
     """
     spark = df.sparkSession
     version_dir = f"{dataset_dir}/v={run_id}"
@@ -139,16 +160,15 @@ def write_snapshot(df: DataFrame, dataset_dir: str, run_id: str, partition_by: t
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_dir)
-    rows = spark.read.parquet(version_dir).count()
+    rows = spark.read.parquet(version_dir).count() if count_rows else None
     manifest = {
         "path": version_dir,
         "row_count": rows,
         "finished_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         "run_id": run_id,
     }
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{dataset_dir}/{MANIFESTS}/{manifest['finished_at'].replace(':', '')}-{run_id}"
-    )
+    stamp = manifest["finished_at"].replace(":", "")
+    _write_small_file(spark, f"{dataset_dir}/{MANIFESTS}/{stamp}-{run_id}.json", json.dumps(manifest) + "\n")
     return manifest
 
 
@@ -165,7 +185,7 @@ def publish(df: DataFrame, dataset_dir: str) -> DataFrame:
     Later readers get the stored rows with :func:`read_snapshot` without
     recomputing them.
     """
-    manifest = write_snapshot(df, dataset_dir, uuid.uuid4().hex[:12])
+    manifest = write_snapshot(df, dataset_dir, uuid.uuid4().hex[:12], count_rows=False)
     return df.sparkSession.read.parquet(manifest["path"])
 
 
