@@ -1033,8 +1033,18 @@ FROM evd WHERE user_id IN (SELECT user_id FROM acc)
 )
 
 
+CSM_EFFICIENCY_SQL = with_base(
+    """
+SELECT csm_id, count(*) AS accounts, avg(annual_revenue) AS arr_per_account, stddev_samp(health_score) AS health_stddev
+FROM hm WHERE success_manager_assigned = 1 AND csm_id IS NOT NULL
+GROUP BY csm_id
+"""
+)
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "csm_efficiency": CSM_EFFICIENCY_SQL,
     "account_browser": ACCOUNT_BROWSER_SQL,
     "event_browser": EVENT_BROWSER_SQL,
     "metric_pairs": METRIC_PAIRS_SQL,

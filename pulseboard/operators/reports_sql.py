@@ -569,7 +569,66 @@ FROM acc a LEFT JOIN per_user p USING (user_id) LEFT JOIN span s USING (user_id)
 """
 
 
+# Per portfolio group and plan; doubles rounded to 2 decimals; per-type totals over the twelve known types.
+SEGMENT_STATISTICS_SQL = SEGMENT_CTES + """
+, last AS (SELECT user_id, max(event_ts) AS hi FROM ev GROUP BY user_id),
+tc AS (
+    SELECT user_id,
+           count(*) FILTER (WHERE event_type = 'login') AS login_n,
+           count(*) FILTER (WHERE event_type = 'property_added') AS property_added_n,
+           count(*) FILTER (WHERE event_type = 'tenant_added') AS tenant_added_n,
+           count(*) FILTER (WHERE event_type = 'lease_signed') AS lease_signed_n,
+           count(*) FILTER (WHERE event_type = 'rent_payment_received') AS rent_payment_received_n,
+           count(*) FILTER (WHERE event_type = 'maintenance_request_created') AS maintenance_request_created_n,
+           count(*) FILTER (WHERE event_type = 'report_generated') AS report_generated_n,
+           count(*) FILTER (WHERE event_type = 'feature_adopted') AS feature_adopted_n,
+           count(*) FILTER (WHERE event_type = 'training_attended') AS training_attended_n,
+           count(*) FILTER (WHERE event_type = 'support_ticket_created') AS support_ticket_created_n,
+           count(*) FILTER (WHERE event_type = 'nps_response_submitted') AS nps_response_submitted_n,
+           count(*) FILTER (WHERE event_type = 'subscription_cancelled') AS subscription_cancelled_n
+    FROM ev GROUP BY user_id
+),
+s AS (
+    SELECT seg.*, CAST(coalesce(DATE '2025-08-01' - CAST(timezone('UTC', last.hi) AS DATE), 999) AS DOUBLE) AS idle,
+           tc.* EXCLUDE (user_id)
+    FROM seg LEFT JOIN last USING (user_id) LEFT JOIN tc USING (user_id)
+    WHERE portfolio_group IS NOT NULL AND plan_type IS NOT NULL
+)
+SELECT portfolio_group, plan_type, count(*) AS accounts,
+       round(sum(annual_revenue), 2) AS arr_sum, round(avg(annual_revenue), 2) AS arr_mean,
+       round(quantile_cont(annual_revenue, 0.5), 2) AS arr_median, round(min(annual_revenue), 2) AS arr_min,
+       round(max(annual_revenue), 2) AS arr_max,
+       round(avg(portfolio_size), 2) AS portfolio_mean, round(quantile_cont(portfolio_size, 0.5), 2) AS portfolio_median,
+       CAST(min(portfolio_size) AS DOUBLE) AS portfolio_min, CAST(max(portfolio_size) AS DOUBLE) AS portfolio_max,
+       round(avg(idle), 2) AS idle_days_mean, round(quantile_cont(idle, 0.5), 2) AS idle_days_median,
+       min(idle) AS idle_days_min, max(idle) AS idle_days_max,
+       round(avg(nps_score), 2) AS nps_mean, round(quantile_cont(nps_score, 0.5), 2) AS nps_median,
+       round(stddev_samp(nps_score), 2) AS nps_std,
+       CAST(sum(support_tickets_last_90d) AS DOUBLE) AS tickets_sum, round(avg(support_tickets_last_90d), 2) AS tickets_mean,
+       round(quantile_cont(support_tickets_last_90d, 0.5), 2) AS tickets_median,
+       CAST(max(support_tickets_last_90d) AS DOUBLE) AS tickets_max,
+       CAST(sum(total_events) AS DOUBLE) AS events_sum, round(avg(total_events), 2) AS events_mean,
+       round(quantile_cont(total_events, 0.5), 2) AS events_median,
+       count(*) FILTER (WHERE is_active = 1) AS active_accounts,
+       round(100.0 * count(*) FILTER (WHERE is_active = 1) / count(*), 2) AS active_rate,
+       coalesce(sum(login_n), 0)::BIGINT AS login_total,
+       coalesce(sum(property_added_n), 0)::BIGINT AS property_added_total,
+       coalesce(sum(tenant_added_n), 0)::BIGINT AS tenant_added_total,
+       coalesce(sum(lease_signed_n), 0)::BIGINT AS lease_signed_total,
+       coalesce(sum(rent_payment_received_n), 0)::BIGINT AS rent_payment_received_total,
+       coalesce(sum(maintenance_request_created_n), 0)::BIGINT AS maintenance_request_created_total,
+       coalesce(sum(report_generated_n), 0)::BIGINT AS report_generated_total,
+       coalesce(sum(feature_adopted_n), 0)::BIGINT AS feature_adopted_total,
+       coalesce(sum(training_attended_n), 0)::BIGINT AS training_attended_total,
+       coalesce(sum(support_ticket_created_n), 0)::BIGINT AS support_ticket_created_total,
+       coalesce(sum(nps_response_submitted_n), 0)::BIGINT AS nps_response_submitted_total,
+       coalesce(sum(subscription_cancelled_n), 0)::BIGINT AS subscription_cancelled_total
+FROM s GROUP BY portfolio_group, plan_type
+"""
+
+
 REFERENCE_SQL = {
+    "segment_statistics": SEGMENT_STATISTICS_SQL,
     "event_profile": EVENT_PROFILE_SQL,
     "revenue_per_property": REVENUE_PER_PROPERTY_SQL,
     "event_stream_daily_counts": EVENT_STREAM_DAILY_COUNTS_SQL,

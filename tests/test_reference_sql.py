@@ -135,6 +135,8 @@ JOBS = {
     "account_csv_ingest": io_jobs.account_csv_ingest,
     "event_csv_ingest": io_jobs.event_csv_ingest,
     "event_profile": features.event_profile,
+    "segment_statistics": segments.segment_statistics,
+    "csm_efficiency": workload.csm_efficiency,
 }
 
 REFERENCE = {**features_sql.REFERENCE_SQL, **reports_sql.REFERENCE_SQL, **ingest_sql.REFERENCE_SQL}
