@@ -155,7 +155,9 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest"],
+    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest",
+     "segment_statistics", "describe_numeric", "metric_percentiles", "revenue_per_property", "training_impact",
+     "event_profile", "daily_event_digest", "csm_roster", "unassigned_high_value", "adoption_kpis"],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir).toPandas()
