@@ -49,7 +49,7 @@ def feature_event_rows(raw_events: DataFrame) -> DataFrame:
         "user_id",
         "event_ts",
         "event_type",
-        F.when(keep_num, F.col("event_value_num")).alias("event_value_num"),
+        F.when(keep_num & ~F.isnan("event_value_num"), F.col("event_value_num")).alias("event_value_num"),
         F.when(keep_txt, F.col("event_value_txt")).alias("event_value_txt"),
     )
     return slim.distinct()

@@ -9,12 +9,15 @@ reads every column, like the master table's feature rows, takes ``distinct()``
 over the whole row instead: equal rows make it exact, and its hash aggregate
 beats the sort-based aggregate that string buffers force on ``dropDuplicates``.)
 The ingestion time is not projected, so a redelivery stamped with another
-ingestion time is still a copy.
+ingestion time is still a copy.  NaN in a double column reads as null: Spark
+orders NaN above every number, so one NaN revenue would otherwise become the
+largest ARR that every business-value score is divided by.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.session import ensure_utc
@@ -69,16 +72,25 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
         raise ValueError(f"{what} lacks required columns {missing}")
 
 
+def nan_as_null(c: str) -> Column:
+    """A double column with NaN read as null."""
+    return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
+
+
+def _typed_columns(schema: T.StructType) -> list:
+    return [nan_as_null(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in schema.fields]
+
+
 def distinct_accounts(raw: DataFrame) -> DataFrame:
     """One row per ``user_id``; repeated rows are copies."""
     require_columns(raw, ACCOUNT_COLUMNS, "account table")
-    return raw.select(*ACCOUNT_COLUMNS).dropDuplicates(["user_id"])
+    return raw.select(*_typed_columns(ACCOUNT_SCHEMA)).dropDuplicates(["user_id"])
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``; redelivered rows are copies."""
     require_columns(raw, EVENT_COLUMNS, "event table")
-    return raw.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    return raw.select(*_typed_columns(EVENT_SCHEMA)).dropDuplicates(["event_id"])
 
 
 def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

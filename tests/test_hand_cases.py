@@ -320,3 +320,13 @@ def test_events_between_includes_end_date(spark):
     ev = events_df(spark, [event(1, 1, ts(2025, 7, 1, 0, 0), "a"), event(2, 1, ts(2025, 7, 2, 23, 59), "b"), event(3, 1, ts(2025, 7, 3, 0, 0), "c")])
     got = sorted(r.event_type for r in J.events_between(ev, dt.date(2025, 7, 1), dt.date(2025, 7, 2)).collect())
     assert got == ["a", "b"]
+
+
+def test_nan_revenue_reads_as_null(spark):
+    from pulseboard.sources.inputs import distinct_accounts
+
+    # made-up accounts: one carries a NaN revenue, which must not become the largest ARR
+    acc = distinct_accounts(accounts_df(spark, [account(1, annual_revenue=1000.0), account(2, annual_revenue=float("nan"))]))
+    rows = {r.user_id: r for r in master_table(acc, events_df(spark, [])).collect()}
+    assert rows[1].arr_score == pytest.approx(100.0)
+    assert rows[2].annual_revenue == 0.0 and rows[2].arr_score == pytest.approx(0.0)
