@@ -6,7 +6,7 @@ wanted rank is narrowed by rounds of bucket counting instead:
 
 * the values (group keys and one number) are stored once in the checkpoint
   folder, so the rounds re-read a narrow table rather than recompute it, and
-  the stored table is removed once the answers are on the driver;
+  the stored table is removed once the answers are on the Spark driver;
 * a round joins the values to a small table of the intervals still open (one
   row per group and rank, of a checked size, broadcast), counts rows per
   equal-width bucket of each interval with a partial aggregate before the
@@ -47,7 +47,7 @@ def _values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, st
     """``_g0.. _v``: the group keys and the non-null value as a double, stored once, and its folder.
 
     Without group keys a constant key stands in, so every round joins on a key.
-    The caller removes the folder once the answers are on the driver.
+    The caller removes the folder once the answers are on the Spark driver.
     """
     cols = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)] or [F.lit(0).alias("_g0")]
     base = df.select(*cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())

@@ -8,7 +8,7 @@ held-out accounts only; it is a classifier of present churn, not a forecast.
 Everything runs as distributed jobs: the split ranks accounts inside small hash
 buckets, the ROC curve accumulates counts inside probability buckets, and only
 bounded tables (bucket counts, the plan list, feature importances) ever reach
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
