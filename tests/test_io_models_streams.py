@@ -213,3 +213,22 @@ def test_summary_and_cohorts_are_stored_for_fast_reads(spark, odd_dir):
     key = ["cohort_month", "months_since_signup"]
     assert sorted(map(tuple, cohorts.collect())) == sorted(map(tuple, stored.collect()))
     assert stored.groupBy(*key).count().where("count > 1").count() == 0
+
+
+def _event_read_schemas(df) -> list[str]:
+    import re
+
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"product_events\.parquet[^\n]*?ReadSchema: (struct<[^>]*>)", plan)
+
+
+def test_narrow_reports_read_only_their_event_columns(spark, sf001):
+    from pulseboard.operators.retention import cohort_retention
+    from pulseboard.plans import journeys
+    from pulseboard.plans.tables import Tables
+
+    schemas = _event_read_schemas(journeys.top_event_types(spark, sf001))
+    assert schemas and all("event_value_txt" not in s and "event_value_num" not in s for s in schemas)
+    # distinct (account, month) pairs need neither the event id nor the payloads
+    t = Tables(spark, sf001)
+    assert _event_read_schemas(cohort_retention(t.accounts, t.event_log)) == ["struct<user_id:bigint,event_ts:timestamp>"]
