@@ -119,3 +119,24 @@ def test_global_positions_follow_sort_order(spark):
     df = spark.createDataFrame([(i,) for i in reversed(ids)], "k string").repartition(7)
     got = global_positions(df, [F.col("k").asc()]).collect()
     assert sorted((r.position, r.k) for r in got) == [(n + 1, k) for n, k in enumerate(ids)]
+
+
+def test_approx_metric_percentiles_within_stated_rank_error(spark, sf001):
+    from pulseboard.plans import profiling
+    from pulseboard.plans.tables import Tables
+
+    m = Tables(spark, sf001).master
+    values = {c: sorted(r[0] for r in m.select(F.col(c).cast("double")).collect()) for c in ("annual_revenue", "health_score")}
+    rows = profiling.approx_metric_percentiles(spark, sf001).collect()
+    assert sorted((r.metric, r.percentile) for r in rows) == sorted(
+        [("annual_revenue", p) for p in (25, 50, 75, 90)] + [("health_score", p) for p in (25, 50, 75)]
+    )
+    for r in rows:
+        vs = values[r.metric]
+        n = len(vs)
+        assert r.value in vs
+        # the value's ranks run from the count below it to the count up to it
+        below = sum(1 for v in vs if v < r.value)
+        upto = sum(1 for v in vs if v <= r.value)
+        target = r.percentile * n / 100
+        assert below - 0.01 * n <= target <= upto + 0.01 * n
