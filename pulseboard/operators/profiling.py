@@ -177,19 +177,14 @@ def approx_metric_percentiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame
     ``percentile_approx`` keeps a bounded summary per partition and merges the
     summaries, so its memory does not grow with the number of accounts.
     """
-    arr = m.agg(
-        F.percentile_approx("annual_revenue", [p / 100 for p in (25, 50, 75, 90)], accuracy).cast("array<double>").alias("a")
-    )
-    h = m.agg(F.percentile_approx("health_score", [p / 100 for p in (25, 50, 75)], accuracy).alias("h"))
-    return _percentile_rows(arr, h)
-
-
-def _percentile_rows(arr: DataFrame, h: DataFrame) -> DataFrame:
-    a = arr.select(F.col("a")).scalar()
-    hh = h.select(F.col("h")).scalar()
-    rows = [F.struct(F.lit("annual_revenue").alias("metric"), F.lit(p).alias("percentile"), a[i].alias("value")) for i, p in enumerate((25, 50, 75, 90))]
-    rows += [F.struct(F.lit("health_score").alias("metric"), F.lit(p).alias("percentile"), hh[i].alias("value")) for i, p in enumerate((25, 50, 75))]
-    return arr.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    # both sketches in one aggregate, so the master table is scanned once
+    sketches = m.agg(
+        F.percentile_approx("annual_revenue", [p / 100 for p in (25, 50, 75, 90)], accuracy).cast("array<double>").alias("a"),
+        F.percentile_approx("health_score", [p / 100 for p in (25, 50, 75)], accuracy).cast("array<double>").alias("h"),
+    )
+    rows = [F.struct(F.lit("annual_revenue").alias("metric"), F.lit(p).alias("percentile"), F.col("a")[i].alias("value")) for i, p in enumerate((25, 50, 75, 90))]
+    rows += [F.struct(F.lit("health_score").alias("metric"), F.lit(p).alias("percentile"), F.col("h")[i].alias("value")) for i, p in enumerate((25, 50, 75))]
+    return sketches.select(F.inline(F.array(*rows)))
 
 
 def renewal_proximity(accounts: DataFrame, as_of: dt.date = C.AS_OF_DATE) -> DataFrame:
