@@ -140,3 +140,19 @@ def test_approx_metric_percentiles_within_stated_rank_error(spark, sf001):
         upto = sum(1 for v in vs if v <= r.value)
         target = r.percentile * n / 100
         assert below - 0.01 * n <= target <= upto + 0.01 * n
+
+
+def test_percentile_jobs_remove_their_stored_values(spark):
+    import os
+
+    from pulseboard.session import work_dir
+
+    folder = work_dir(spark, "order-statistics").removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    # made-up groups and values
+    df = spark.createDataFrame([("a", float(i)) for i in range(50)] + [("b", 2.0)], "g string, x double")
+    Q.exact_group_percentiles(df, "x", ["g"], [50]).collect()
+    Q.exact_percentiles_global(df, "x", [10, 90])
+    # the jobs wrote below this folder, and removed what they wrote
+    assert os.path.isdir(folder)
+    assert set(os.listdir(folder)) <= before
