@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.contamination import contamination
 from pulseboard.llm.exact_dedup import exact_groups
+from pulseboard.llm.html_text import main_texts
+from pulseboard.llm.language import language_scores
+from pulseboard.llm.ngram_lm import text_scores
 from pulseboard.llm.packing import pack_documents
+from pulseboard.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +28,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fold(doc_id: str = "doc_id") -> Column:
+    """A fifth of all documents, 0 to 4, by the checksum of their id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into 4,096-token sequences, with a checksum of each piece's ids."""
     return pack_documents(table(spark, data_dir, "documents"), word_tokenizer()).select(
@@ -42,3 +51,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
     return exact_groups(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights from pages that mark their article."""
+    pages = table(spark, data_dir, "pages")
+    return main_texts(pages, labelled=pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four of five folds."""
+    scores = toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), fold() != 0)
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four of five folds."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = language_scores(table(spark, data_dir, "documents"), fold() != 0, path)
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under word pairs counted in four of five folds."""
+    scores = text_scores(table(spark, data_dir, "documents"), fold() != 1)
+    return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
