@@ -14,6 +14,7 @@ from pulseboard.llm.contamination import contamination
 from pulseboard.llm.exact_dedup import exact_groups
 from pulseboard.llm.html_text import main_texts
 from pulseboard.llm.language import language_scores
+from pulseboard.llm.near_dup import near_duplicates
 from pulseboard.llm.ngram_lm import text_scores
 from pulseboard.llm.packing import pack_documents
 from pulseboard.llm.toxicity import toxicity_scores
@@ -76,3 +77,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under word pairs counted in four of five folds."""
     scores = text_scores(table(spark, data_dir, "documents"), fold() != 1)
     return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, with its number of links."""
+    return near_duplicates(table(spark, data_dir, "documents"))

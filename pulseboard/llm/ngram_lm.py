@@ -79,7 +79,7 @@ class Block:
         return add((words[self.tokens] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))
 
 
-def text_scores(docs: DataFrame, trains: Column, fall: float = 0.8, block_bytes: int = 16_000_000) -> DataFrame:
+def text_scores(docs: DataFrame, trains: Column, fall: float = 0.8, block_bytes: int = 12_000_000) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text) under counts from those where ``trains`` holds.
 
     Tokens are runs of non-space characters with A-Z lower-cased, then one end.  Columns: doc_id, n_tokens,

@@ -11,7 +11,7 @@ rows that the models have not seen turns both into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pulseboard.llm.textbytes import ALNUM_WORDS, mix, row_chunks, split_words
 
 ORDER, SHARED = 7, 2
+#: A word's log ratio from which it counts as a sign of toxicity.
+SUSPECT = 3.0
 _DISCOUNT = 0.75
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 
@@ -120,8 +122,9 @@ def fit_ratio(data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.n
 
 
 def text_features(model: RatioModel, column: pa.Array) -> np.ndarray:
-    """Per text: 1, the mean ratio of a word, and the ratios of its most toxic and second most toxic word."""
-    out = np.zeros((len(column), 4))
+    """Per text: 1, the mean ratio of a word, the ratios of its most and second most toxic word, the ratios
+    beyond SUSPECT added up, and the number of words, by which chance alone raises the others (both as logarithms)."""
+    out = np.zeros((len(column), 6))
     out[:, 0] = 1
     for row, data, offsets in row_chunks(column):
         words = split_words(data, offsets, ALNUM_WORDS)
@@ -142,6 +145,8 @@ def text_features(model: RatioModel, column: pa.Array) -> np.ndarray:
         second = np.maximum.reduceat(rest, at)
         out[row + full, 1] = np.add.reduceat(score, at) / count[full]
         out[row + full, 2] = np.clip(top, 0, 12)
+        out[row + full, 4] = np.log1p(np.add.reduceat(np.clip(score - SUSPECT, 0, None), at))
+        out[row + full, 5] = np.log1p(count[full])
         out[row + full, 3] = np.clip(np.where(np.isfinite(second), second, 0), 0, 12)
     return out
 
@@ -156,18 +161,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50, ridge: float =
     return w
 
 
-def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> RatioModel:
-    """Count letters in two thirds of the rows and fit the score curve on the others."""
-    held = np.arange(len(toxic)) % 3 == 2
-    chosen = texts.filter(pa.array(~held))
-    column = chosen.cast(pa.large_string()).fill_null("")
-    (_, data, offsets), *_ = row_chunks(column, 1 << 60)
+def _count_and_fit(texts: pa.Array, toxic: np.ndarray) -> RatioModel:
+    (_, data, offsets), *_ = row_chunks(texts, 1 << 60)
     words = split_words(data, offsets, ALNUM_WORDS)
     _, one, back = np.unique(words.code, return_index=True, return_inverse=True)
-    label = np.repeat(toxic[~held].astype(int), np.diff(words.first))
+    label = np.repeat(toxic, np.diff(words.first))
     counts = np.stack([np.bincount(back, label == c, len(one)) for c in (0, 1)], 1)
-    model = fit_ratio(data, words.start[one], words.end[one], counts)
-    model.weights = fit_logistic(text_features(model, texts.filter(pa.array(held))), toxic[held])
+    return fit_ratio(data, words.start[one], words.end[one], counts)
+
+
+def fit_toxicity(texts: pa.Array, toxic: np.ndarray, folds: int = 3) -> RatioModel:
+    """Models of all rows, with a score curve fitted on rows that models of the other folds judged."""
+    fold = np.arange(len(toxic)) % folds
+    features = np.zeros((len(toxic), 6))
+    for k in range(folds):
+        part = _count_and_fit(texts.filter(pa.array(fold != k)), toxic[fold != k])
+        features[fold == k] = text_features(part, texts.filter(pa.array(fold == k)))
+    model = _count_and_fit(texts, toxic)
+    model.weights = fit_logistic(features, toxic)
     return model
 
 
@@ -179,6 +190,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, max_rows
     return docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").toArrow()
 
 
+def _learned_judge(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int) -> Callable[[pa.Array], np.ndarray]:
+    """A function that scores a column of texts on any executor."""
+    sample = labelled_sample(docs, labels, usable, max_rows)
+    toxic = sample["toxic"].to_numpy().astype(int)
+    model = fit_toxicity(sample["text"].combine_chunks(), toxic) if min(toxic.sum(), (1 - toxic).sum()) > 0 else None
+    fixed = float(toxic.mean()) if len(toxic) else 0.0
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> np.ndarray:
+        if shared.value is None:
+            return np.full(len(texts), fixed)
+        return 1 / (1 + np.exp(-np.clip(text_features(shared.value, texts) @ shared.value.weights, -30, 30)))
+
+    return judge
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int = 4_000) -> DataFrame:
     """``docs`` (doc_id, text) with a toxicity score: doc_id, score (0 to 1).
 
@@ -188,19 +215,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, max_rows
     like a text without any sign of toxicity.  With labels of only one kind, or none, every score is that
     kind's share (0 without labels).  Other columns are ignored.
     """
-    sample = labelled_sample(docs, labels, usable, max_rows)
-    toxic = sample["toxic"].to_numpy().astype(int)
-    model = fit_toxicity(sample["text"].combine_chunks(), toxic) if len(set(toxic[2::3])) == 2 and len(set(toxic)) == 2 else None
-    fixed = float(toxic.mean()) if len(toxic) else 0.0
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    judge = _learned_judge(docs, labels, usable, max_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            if model is None:
-                scores = np.full(len(batch), fixed)
-            else:
-                scores = 1 / (1 + np.exp(-np.clip(text_features(model, batch.column(1)) @ model.weights, -30, 30)))
-            yield pa.record_batch([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(judge(batch.column(1)))], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, max_rows: int = 4_000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score less than ``threshold``; learns from all labels."""
+    judge = _learned_judge(docs, labels, F.lit(True), max_rows)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(judge(batch.column(text)) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
