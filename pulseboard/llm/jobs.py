@@ -17,6 +17,7 @@ from pulseboard.llm.language import language_scores
 from pulseboard.llm.near_dup import near_duplicates
 from pulseboard.llm.ngram_lm import text_scores
 from pulseboard.llm.packing import pack_documents
+from pulseboard.llm.repeats import remove_repeats
 from pulseboard.llm.toxicity import toxicity_scores
 
 
@@ -82,3 +83,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, with its number of links."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats strings of 200 bytes, and a digest of the rest."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     )
     pairs = materialize(trie_candidates(nodes, prefix_depth(similarity, recall)), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(rows.withColumnRenamed("doc_id", "node").join(wanted, "node"), "pair-texts")
+    # A merge join at every size: the number of wanted texts grows with the input.
+    texts = materialize(rows.withColumnRenamed("doc_id", "node").join(wanted.hint("merge"), "node"), "pair-texts")
 
     links = materialize(verified(pairs.where("not near").select("a", "b"), texts, size, similarity).distinct(), "verified")
     labels = components(links)
