@@ -28,7 +28,7 @@ from pulseboard.llm.suffixes import repeated_starts
 from pulseboard.llm.textbytes import mix, row_chunks
 from pulseboard.session import materialize
 
-GRAM = 32
+GRAM = 64
 #: Starts looked at together; their places fit into PLACE_BITS bits.
 _PART, _PLACE_BITS = 1_000_000, 21
 _STEP = np.uint64(0x9E3779B97F4A7C13)
