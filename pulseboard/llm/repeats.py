@@ -31,6 +31,8 @@ from pulseboard.session import materialize
 GRAM = 64
 #: Starts looked at together; their places fit into PLACE_BITS bits.
 _PART, _PLACE_BITS = 1_000_000, 21
+#: A bucket is judged in so many parts by anchor, one after the other, to bound memory.
+_SHARES = 16
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -146,37 +148,44 @@ def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_00
             for bucket, at in split(anchor[chosen]):
                 start, length = first[chosen[at]], count[chosen[at]] + size - 1
                 pieces = b"".join(text[a : a + n] for a, n in zip(start.tolist(), length.tolist()))
-                rows.append((bucket, row["block"], start.astype("<i8").tobytes(), length.astype("<i8").tobytes(), pieces))
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=["bucket", "block", "starts", "lengths", "pieces"])
+                share = (anchor[chosen[at]] - np.uint64(bucket * width)) // np.uint64(width // _SHARES + 1)
+                shares = np.bincount(share.astype(np.int64), minlength=_SHARES).tolist()
+                rows.append((bucket, row["block"], shares, start.astype("<i8").tobytes(), length.astype("<i8").tobytes(), pieces))
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+        names = ["bucket", "block", "shares", "starts", "lengths", "pieces"]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names=names)
 
     def judge(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        number: dict[bytes, int] = {}
-        times: list[int] = []
-        of = []
-        for r in rows:
-            ends, own = np.cumsum(np.frombuffer(r["lengths"], "<i8")).tolist(), []
-            for a, b in zip([0, *ends[:-1]], ends):
-                i = number.setdefault(r["pieces"][a:b], len(times))
-                if i == len(times):
-                    times.append(0)
-                times[i] += 1
-                own.append(i)
-            of.append(own)
-            r["pieces"] = None
-        found = repeated_starts(list(number), size)
-        spans = []
-        for n, flags in zip(times, found):
-            flags = np.ones_like(flags) if n > 1 else flags
-            edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
-            spans.append(edge.reshape(-1, 2) + np.array([0, size - 1]))
-        out = []
-        for r, own in zip(rows, of):
-            start = np.frombuffer(r["starts"], "<i8")
-            cut = np.concatenate([spans[i] + s for i, s in zip(own, start)])
-            out.append(cut.astype("<i8").tobytes())
-        return pa.table({"block": [r["block"] for r in rows], "spans": pa.array(out, pa.binary())})
+        rows = table.drop_columns("pieces").to_pylist()
+        for r, pieces in zip(rows, table["pieces"]):
+            r["view"] = memoryview(pieces.as_buffer())
+            r["starts"], r["ends"] = np.frombuffer(r["starts"], "<i8"), np.cumsum(np.frombuffer(r["lengths"], "<i8")).tolist()
+            r["next"], r["spans"] = 0, []
+        for share in range(_SHARES):
+            number: dict[bytes, int] = {}
+            times: list[int] = []
+            of = []
+            for r in rows:
+                own, first = [], r["next"]
+                r["next"] += r["shares"][share]
+                for k in range(first, r["next"]):
+                    i = number.setdefault(bytes(r["view"][r["ends"][k - 1] if k else 0 : r["ends"][k]]), len(times))
+                    if i == len(times):
+                        times.append(0)
+                    times[i] += 1
+                    own.append(i)
+                of.append((own, first))
+            if not number:
+                continue
+            spans = []
+            for n, flags in zip(times, repeated_starts(list(number), size)):
+                flags = np.ones_like(flags) if n > 1 else flags
+                edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
+                spans.append(edge.reshape(-1, 2) + np.array([0, size - 1]))
+            for r, (own, first) in zip(rows, of):
+                r["spans"] += [spans[i] + r["starts"][first + k] for k, i in enumerate(own)]
+        found = [np.concatenate(r["spans"]).astype("<i8").tobytes() if r["spans"] else b"" for r in rows]
+        return pa.table({"block": [r["block"] for r in rows], "spans": pa.array(found, pa.binary())})
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
@@ -196,7 +205,7 @@ def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_00
     blocks = materialize(texts.mapInArrow(store, "block long, doc_ids array<long>, offsets binary, data binary"), "repeat-blocks")
     asked = blocks.mapInArrow(ask, "bucket long, block long, keys binary, again binary")
     told = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, repeated binary")
-    sent = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(send, "bucket long, block long, starts binary, lengths binary, pieces binary")
+    sent = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(send, "bucket long, block long, shares array<long>, starts binary, lengths binary, pieces binary")
     spans = sent.groupBy("bucket").applyInArrow(judge, "block long, spans binary")
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
