@@ -71,7 +71,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
         total = np.concatenate([[0], np.cumsum(inside)])
         firsts.append(first + begin)
         counts.append(np.diff(np.append(total[first], total[-1])))
-        hashes.append(codes[anchor[first]])
+        # The smallest hashes lie close together; scrambled again they fill all buckets alike.
+        hashes.append(mix(codes[anchor[first]] + np.uint64(1)))
     if not firsts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(firsts), np.concatenate(counts), np.concatenate(hashes)
