@@ -11,8 +11,10 @@ next block.  No rows are shuffled.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +40,31 @@ class WordCache:
     Natural text repeats its words, so most of it is looked up instead of tokenised.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 400_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.tokenizer.encode_special_tokens = True
+        upper, lower = (self.tokenizer.encode(s, add_special_tokens=False).ids for s in (ascii_uppercase, ascii_lowercase))
+        self.caseless = upper == lower
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        for at in range(0, len(words), 2000):
+            part = words[at : at + 2000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of letters only are one unit each, so many of them can be tokenised as one text."""
+        for at in range(0, len(words), 2000):
+            part = words[at : at + 2000]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = [*(4 * (np.flatnonzero(np.diff(found.word_ids)) + 1)).tolist(), len(ids)]
+            if len(ends) == len(part):
+                self.ids.update((word, ids[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+            else:
+                self._learn(part)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
@@ -53,13 +72,16 @@ class WordCache:
         if len(self.ids) > self.limit:
             self.ids.clear()
         new = set().union(*split).difference(self.ids)
-        # Letters and closing marks are separate tokens, so "word," is "word" and ",".
-        cores = {word: word.rstrip(".,") for word in new}
-        cores = {word: core for word, core in cores.items() if core != word and core.isalpha()}
-        parts = {part for word, core in cores.items() for part in (core, word[len(core) :])}
-        self._learn(list((new.difference(cores) | parts).difference(self.ids)))
+        # Letters and closing marks are separate units, so "Word," is "word" and ",".
+        cores, marks = {}, {}
+        for word in new:
+            core = word.rstrip(".,")
+            if core.isalpha():
+                cores[word], marks[word] = core.lower() if self.caseless and core.isascii() else core, word[len(core) :]
+        self._learn_letters(list(set(cores.values()).difference(self.ids)))
+        self._learn(list((new.difference(cores) | set(marks.values()) - {""}).difference(self.ids)))
         for word, core in cores.items():
-            self.ids[word] = self.ids[core] + self.ids[word[len(core) :]]
+            self.ids[word] = self.ids[core] + self.ids[marks[word]] if marks[word] else self.ids[core]
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 

@@ -11,6 +11,7 @@ rows that the models have not seen turns both into a score.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -182,26 +183,36 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, folds: int = 3) -> RatioMod
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int) -> DataFrame:
     """About ``max_rows`` texts with a label at most (text, toxic), chosen by a hash of their id."""
     known = labels.where(F.col("toxic").isin(0, 1) & usable).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     number = known.count()
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / max(number, 1))))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").toArrow()
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select(F.xxhash64("doc_id").alias("place"), "text", "toxic")
 
 
 def _learned_judge(docs: DataFrame, labels: DataFrame, usable: Column, max_rows: int) -> Callable[[pa.Array], np.ndarray]:
-    """A function that scores a column of texts on any executor."""
-    sample = labelled_sample(docs, labels, usable, max_rows)
-    toxic = sample["toxic"].to_numpy().astype(int)
-    model = fit_toxicity(sample["text"].combine_chunks(), toxic) if min(toxic.sum(), (1 - toxic).sum()) > 0 else None
-    fixed = float(toxic.mean()) if len(toxic) else 0.0
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """A function that scores a column of texts on any executor.  One task fits the models on the sample."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(list(batches), pa.schema([("place", pa.int64()), ("text", pa.string()), ("toxic", pa.int32())]))
+        sample = sample.sort_by([("place", "ascending"), ("text", "ascending")])
+        toxic = sample["toxic"].to_numpy().astype(int)
+        known = 0 < toxic.sum() < len(toxic)
+        model = fit_toxicity(sample["text"].combine_chunks(), toxic) if known else float(toxic.mean()) if len(toxic) else 0.0
+        yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
+
+    sample = labelled_sample(docs, labels, usable, max_rows).withColumn("toxic", F.col("toxic").cast("int"))
+    found = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(found["model"]) if found else pickle.dumps(0.0))
+    held: list = []
 
     def judge(texts: pa.Array) -> np.ndarray:
-        if shared.value is None:
-            return np.full(len(texts), fixed)
-        return 1 / (1 + np.exp(-np.clip(text_features(shared.value, texts) @ shared.value.weights, -30, 30)))
+        if not held:
+            held.append(pickle.loads(shared.value))
+        if isinstance(held[0], float):
+            return np.full(len(texts), held[0])
+        return 1 / (1 + np.exp(-np.clip(text_features(held[0], texts) @ held[0].weights, -30, 30)))
 
     return judge
 
@@ -210,7 +221,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column, max_rows
     """``docs`` (doc_id, text) with a toxicity score: doc_id, score (0 to 1).
 
     ``labels`` (doc_id, toxic 0 or 1) are learned from where ``usable``, a condition on doc_id, holds;
-    about ``max_rows`` of those texts are read to the Spark driver, however many there are.  A document with
+    one task reads about ``max_rows`` of those texts, however many there are.  A document with
     several labels counts as toxic if one says so; other labels are ignored.  Null and empty texts score
     like a text without any sign of toxicity.  With labels of only one kind, or none, every score is that
     kind's share (0 without labels).  Other columns are ignored.
