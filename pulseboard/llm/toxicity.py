@@ -195,11 +195,13 @@ def _learned_judge(docs: DataFrame, labels: DataFrame, usable: Column, max_rows:
     """A function that scores a column of texts on any executor.  One task fits the models on the sample."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = pa.Table.from_batches(list(batches), pa.schema([("place", pa.int64()), ("text", pa.string()), ("toxic", pa.int32())]))
-        sample = sample.sort_by([("place", "ascending"), ("text", "ascending")])
+        held = list(batches)
+        if not held:
+            return
+        sample = pa.Table.from_batches(held).sort_by([("place", "ascending"), ("text", "ascending")])
         toxic = sample["toxic"].to_numpy().astype(int)
         known = 0 < toxic.sum() < len(toxic)
-        model = fit_toxicity(sample["text"].combine_chunks(), toxic) if known else float(toxic.mean()) if len(toxic) else 0.0
+        model = fit_toxicity(pa.concat_arrays(sample["text"].chunks), toxic) if known else float(toxic.mean())
         yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
 
     sample = labelled_sample(docs, labels, usable, max_rows).withColumn("toxic", F.col("toxic").cast("int"))
