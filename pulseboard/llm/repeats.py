@@ -86,6 +86,8 @@ def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_00
     cross their borders; overlaps count.  A null text is an empty one; repeated rows repeat each other's text.
     Other columns are ignored.
     """
+    if size < GRAM:
+        raise ValueError(f"size must be at least {GRAM}")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = 2**64 // buckets + 1
 
