@@ -110,6 +110,18 @@ def churn_features(m: DataFrame, plans: list[str], feature_set: str = "full") ->
     return m.select("user_id", label.alias("label"), *[v.alias(f"f{i}") for i, v in enumerate(cols.values())])
 
 
+def model_table(master: DataFrame, labels: DataFrame, min_age_days: int = 30) -> DataFrame:
+    """What a churn model outside this library trains on: plan, all numeric features, decline and label.
+
+    ``labels`` (user_id, churned) may lack accounts, which then count as staying.  Accounts younger than
+    ``min_age_days`` have too little history and are left out.
+    """
+    fewer = (F.col("events_30d") < F.col("events_60d")).cast("int")
+    known = master.where(F.col("account_age_days") >= min_age_days)
+    features = known.select("user_id", "plan_type", *NUMERIC_FEATURES, F.coalesce(fewer, F.lit(0)).alias("engagement_declining"))
+    return features.join(labels.select("user_id", "churned"), "user_id", "left").fillna(0, ["churned"])
+
+
 def stratified_split(df: DataFrame, label: str = "label", test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``split`` (train/test) so each label's test side holds round(fraction * n) rows.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators.churn import churn_labels as churn_label_table
+from pulseboard.operators.ml import model_table
 from pulseboard.operators.revenue import summary_stats
 from pulseboard.operators.retention import cohort_retention
 from pulseboard.plans.tables import Tables
@@ -91,17 +92,20 @@ def warehouse_settings(spark: SparkSession) -> dict | None:
             options[key] = value
     return {
         "url": url,
-        "accounts_table": spark.conf.get("pulseboard.warehouse.accounts_table", "users_cx"),
-        "events_table": spark.conf.get("pulseboard.warehouse.events_table", "events_cx_clean"),
+        "accounts_table": spark.conf.get("pulseboard.warehouse.accounts_table", "accounts"),
+        "events_table": spark.conf.get("pulseboard.warehouse.events_table", "product_events"),
         "options": options,
     }
 
 
-def warehouse_input_load(spark: SparkSession, data_dir: str, fallback_to_files: bool = True) -> DataFrame:
-    """Load both inputs from the configured warehouse (or the files) and report what was loaded."""
+def warehouse_input_load(spark: SparkSession, data_dir: str, fallback_to_files: bool = False) -> DataFrame:
+    """Load both inputs and report what was loaded from where.
+
+    The source is the configured warehouse, or the files if none is configured.  A warehouse that cannot
+    be read is an error unless ``fallback_to_files`` is set.
+    """
     settings = warehouse_settings(spark)
-    accounts, events = IO.load_inputs(spark, data_dir, settings, fallback_to_files)
-    source = "warehouse" if settings else "files"
+    accounts, events, source = IO.load_inputs(spark, data_dir, settings, fallback_to_files)
     rows = []
     for name, df in (("accounts", accounts), ("product_events", events)):
         rows.append(
@@ -158,11 +162,9 @@ def health_scores_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL-file model table for accounts at least 30 days old."""
+    """Features, component scores and churn label of accounts at least 30 days old."""
     t = Tables(spark, data_dir)
-    _register_sql_views(spark, t)
-    churn_label_table(t.accounts, t.events).createOrReplaceTempView("churn_labels")
-    return spark.sql(_sql_file("churn_training_table"))
+    return model_table(t.master, churn_label_table(t.accounts, t.event_log))
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, max_age_hours: float = 24.0) -> DataFrame:
@@ -171,6 +173,8 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, ma
     The executive summary row is stored alongside for fast reads.  Returns one
     row per reported dataset with the row count of its current version.
     """
+    if force:
+        Tables.forget_stored()
     t = Tables(spark, data_dir)
     out_dir = work_dir(spark, "snapshots", key=data_dir)
     builders = {

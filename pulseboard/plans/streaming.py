@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.session import ensure_utc, work_dir
+from pulseboard.session import ensure_utc, is_folder, work_dir
 from pulseboard.sources.inputs import EVENTS_TABLE
 from pulseboard.streaming import events as S
 
 
 def _paths(spark: SparkSession, data_dir: str) -> dict:
     base = work_dir(spark, "event_stream", key=data_dir)
+    table = f"{data_dir.rstrip('/')}/{EVENTS_TABLE}.parquet"
+    folder = is_folder(spark, table)
     return {
-        "source": data_dir.rstrip("/"),
-        "glob": f"{EVENTS_TABLE}.parquet",
+        "source": table if folder else data_dir.rstrip("/"),
+        "glob": "*.parquet" if folder else f"{EVENTS_TABLE}.parquet",
         "table": f"{base}/events",
         "daily": f"{base}/daily_counts",
         "accounts": f"{base}/account_activity",

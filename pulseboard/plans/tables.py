@@ -19,7 +19,7 @@ from pulseboard.operators.features import event_profile, idle_days
 from pulseboard.operators.master import master_table
 from pulseboard.operators.segments import segmented_accounts
 from pulseboard.operators.features import feature_event_rows
-from pulseboard.session import materialize
+from pulseboard.session import materialize, stored_version
 from pulseboard.sources.inputs import (
     known_account_events,
     read_accounts,
@@ -33,8 +33,8 @@ class Tables:
 
     The stored master table is shared by all :class:`Tables` of the same
     session, folder, snapshot day and profile, so a run of several reports
-    builds it once.  Input folders are treated as immutable snapshots while a
-    session lives; call :meth:`forget_stored` after replacing them.
+    builds it once.  Once an input file changes, the next :class:`Tables`
+    builds it anew.
     """
 
     _stored_masters: dict = {}
@@ -77,7 +77,9 @@ class Tables:
         return known_account_events(self.events, self.accounts)
 
     def _master_key(self) -> tuple:
-        return (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.as_of, str(self.profile))
+        folder = self.data_dir.rstrip("/")
+        inputs = [stored_version(self.spark, f"{folder}/{name}.parquet") for name in ("accounts", "product_events")]
+        return (self.spark.sparkContext.applicationId, folder, *inputs, self.as_of, str(self.profile))
 
     @cached_property
     def master(self) -> DataFrame:

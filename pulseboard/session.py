@@ -64,6 +64,22 @@ def remove_stored(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stored_version(spark: SparkSession, path: str) -> tuple:
+    """Size, number of files and latest change below ``path``, which differ once its data change."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total = fs.getContentSummary(hpath)
+    latest = max((s.getModificationTime() for s in fs.listStatus(hpath)), default=0)
+    return total.getLength(), total.getFileCount(), latest
+
+
 def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:
     """A stable folder for one job's outputs below :func:`checkpoint_root`.
 

@@ -63,8 +63,8 @@ def load_inputs(
     data_dir: str | None = None,
     warehouse: Mapping[str, object] | None = None,
     fallback_to_files: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """(accounts, events), de-duplicated, from a warehouse or from a Parquet folder.
+) -> tuple[DataFrame, DataFrame, str]:
+    """(accounts, events, source), de-duplicated, from a warehouse or from a Parquet folder.
 
     ``warehouse`` holds ``url``, ``accounts_table``, ``events_table`` and
     optional ``options``.  When the warehouse cannot be read and
@@ -76,7 +76,7 @@ def load_inputs(
             opts = dict(warehouse.get("options") or {})
             accounts = read_warehouse_table(spark, warehouse["url"], warehouse["accounts_table"], opts, "user_id")
             events = read_warehouse_table(spark, warehouse["url"], warehouse["events_table"], opts, "event_id")
-            return distinct_accounts(accounts), distinct_events(events)
+            return distinct_accounts(accounts), distinct_events(events), "warehouse"
         except Exception:
             if not (fallback_to_files and data_dir):
                 raise
@@ -84,7 +84,7 @@ def load_inputs(
         raise ValueError("no warehouse and no data folder given")
     accounts = lower_case_columns(read_table(spark, data_dir, "accounts"))
     events = lower_case_columns(read_table(spark, data_dir, "product_events"))
-    return distinct_accounts(accounts), distinct_events(events)
+    return distinct_accounts(accounts), distinct_events(events), "files"
 
 
 # --- ad-hoc SQL ---------------------------------------------------------------------
@@ -106,9 +106,9 @@ def display_header(name: str) -> str:
 
 
 def export_csv(df: DataFrame, path: str, display_headers: bool = True) -> str:
-    """Write ``df`` as header CSV files (nulls as empty fields), keeping its row order."""
+    """Write ``df`` as header CSV files (nulls as empty fields), keeping its row order and all spaces in values."""
     out = df.toDF(*[display_header(c) for c in df.columns]) if display_headers else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 
