@@ -1,211 +1,94 @@
 """Exact order statistics and percentiles without gathering a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, so a group holding a third of all rows is held by one task.  Here each
-wanted rank is narrowed by rounds of bucket counting instead:
-
-* the values (group keys and one number) are stored once in the checkpoint
-  folder, so the rounds re-read a narrow table rather than recompute it, and
-  the stored table is removed once the answers are on the Spark driver;
-* a round joins the values to a small table of the intervals still open (one
-  row per group and rank, of a checked size, broadcast), counts rows per
-  equal-width bucket of each interval with a partial aggregate before the
-  shuffle, and keeps the bucket holding the rank (a running sum over at most
-  ``BUCKETS`` rows per rank);
-* bucketing is monotone, so a bucket's values are exactly those between its
-  minimum and maximum, and a bucket whose minimum equals its maximum is the
-  answer;
-* once an interval holds at most ``FINISH_BELOW`` rows they are ranked by a
-  window over those rows only.
-
-The Spark driver sees one row per open rank each round, never the values.
-Percentiles interpolate linearly between neighbouring order statistics, as
-Spark's ``percentile`` and ``median`` do.
+task, so a group holding a third of all rows is held by one task.  Here equal
+values are counted first (with a partial aggregate), the counted values are
+dealt to ranges in the order of group and value, and a value's ranks follow
+from the rows of its group in earlier ranges plus a running count inside its
+own.  A large group spreads over many ranges, and any number of groups works.
+
+The counted values are stored once, so that every reader sees the same ranges,
+and removed once the answers are checkpointed.  Percentiles interpolate linearly
+between neighbouring order statistics, as Spark's ``percentile`` and ``median`` do.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pulseboard.session import remove_stored, store_and_read
+from pulseboard.session import checkpoint_root, remove_stored, store_and_read
 
-BUCKETS = 4096
-FINISH_BELOW = 20_000
-MAX_ROUNDS = 64
-# Groups whose statistics are read back; the open ranks (two per group and
-# percentage at most) are broadcast each round, so this bounds that table.
-MAX_GROUPS = 10_000
 
+def _counted_values(df: DataFrame, value: str, by: Sequence[str], ranges: int | None) -> DataFrame:
+    """``_g`` (the group keys), ``_v``, its row count ``_c`` and the range ``_p`` it was dealt to."""
+    group = F.struct(*by) if by else F.lit(0)
+    values = df.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counted = values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    dealt = counted.repartitionByRange(*([ranges] if ranges else []), "_g", "_v")
+    return dealt.withColumn("_p", F.spark_partition_id())
 
-def _values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, str]:
-    """``_g0.. _v``: the group keys and the non-null value as a double, stored once, and its folder.
 
-    Without group keys a constant key stands in, so every round joins on a key.
-    The caller removes the folder once the answers are on the Spark driver.
-    """
-    cols = [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)] or [F.lit(0).alias("_g0")]
-    base = df.select(*cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    return store_and_read(base, "order-statistics")
-
-
-def _targets(base: DataFrame, nkeys: int, open_items: dict) -> DataFrame:
-    """One row per open rank: ``_item``, the group keys, interval ``_a``..``_b`` and rank ``_r`` in it."""
-    fields = [T.StructField("_item", T.IntegerType(), False)]
-    fields += [T.StructField(f"_t{i}", base.schema[f"_g{i}"].dataType) for i in range(nkeys)]
-    fields += [
-        T.StructField("_a", T.DoubleType(), False),
-        T.StructField("_b", T.DoubleType(), False),
-        T.StructField("_r", T.LongType(), False),
-    ]
-    rows = [(item, *key, float(a), float(b), int(r)) for item, (key, a, b, r, _) in open_items.items()]
-    return base.sparkSession.createDataFrame(rows, T.StructType(fields))
-
-
-def _inside(base: DataFrame, nkeys: int, targets: DataFrame) -> DataFrame:
-    """Values joined to the open ranks of their group whose interval holds them."""
-    conds = [F.col(f"_g{i}").eqNullSafe(F.col(f"_t{i}")) for i in range(nkeys)]
-    conds += [F.col("_v") >= F.col("_a"), F.col("_v") <= F.col("_b")]
-    return base.join(F.broadcast(targets), reduce(lambda x, y: x & y, conds))
-
-
-def _refine(base: DataFrame, nkeys: int, open_items: dict, buckets: int) -> dict:
-    """One round: each open interval shrinks to the bucket holding its rank."""
-    s = float(buckets)
-    v, a, b = F.col("_v"), F.col("_a"), F.col("_b")
-    # scaled before subtracting, so the widest finite ranges do not overflow
-    den = b / s - a / s
-    bucket = F.when(den > 0, F.least(F.floor((v / s - a / s) / den * s), F.lit(buckets - 1))).otherwise(
-        F.when(v > a, F.lit(buckets - 1)).otherwise(F.lit(0))
-    )
-    targets = _targets(base, nkeys, open_items)
-    counts = (
-        _inside(base, nkeys, targets)
-        .groupBy("_item", bucket.cast("int").alias("_bk"))
-        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    )
-    upto = Window.partitionBy("_item").orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(upto))
-    chosen = cum.join(F.broadcast(targets.select("_item", "_r")), "_item").where(
-        (F.col("_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_cum"))
-    )
-    out = {}
-    for row in chosen.select("_item", "_lo", "_hi", (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_rr"), "_c").collect():
-        key = open_items[row["_item"]][0]
-        out[row["_item"]] = (key, row["_lo"], row["_hi"], row["_rr"], row["_c"])
-    return out
-
-
-def _rank_inside(base: DataFrame, nkeys: int, items: dict) -> dict:
-    """The exact value of ranks whose intervals hold few rows, by a window over those rows."""
-    targets = _targets(base, nkeys, items)
-    order = Window.partitionBy("_item").orderBy("_v")
-    ranked = _inside(base, nkeys, targets).select("_item", "_v", "_r", F.row_number().over(order).alias("_n"))
-    hits = ranked.where(F.col("_n") == F.col("_r") + 1).select("_item", "_v").collect()
-    return {row["_item"]: row["_v"] for row in hits}
-
-
-def _solve(base: DataFrame, nkeys: int, wanted: dict, buckets: int) -> dict:
-    """``wanted``: item -> (key, low, high, rank, count); returns item -> value."""
-    found = {}
-    pending = dict(wanted)
-    for _ in range(MAX_ROUNDS):
-        for item, (_, a, b, _, _) in list(pending.items()):
-            if a == b:
-                found[item] = a
-                del pending[item]
-        small = {item: st for item, st in pending.items() if st[4] <= FINISH_BELOW}
-        if small:
-            found.update(_rank_inside(base, nkeys, small))
-            for item in small:
-                del pending[item]
-        if not pending:
-            return found
-        pending = _refine(base, nkeys, pending, buckets)
-    raise RuntimeError("order statistics did not converge")
-
-
-def _group_stats(base: DataFrame, nkeys: int) -> list:
-    keys = [f"_g{i}" for i in range(nkeys)]
-    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    groups = stats.limit(MAX_GROUPS + 1).collect()
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; use approximate percentiles")
-    return [(tuple(g[k] for k in keys), g["_n"], g["_lo"], g["_hi"]) for g in groups]
-
-
-def _percentile_rows(df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int) -> list:
-    """``(key, percentage, value)`` for every non-empty group and percentage."""
-    base, stored = _values(df, value, by)
+def _ranked_values(counted: DataFrame) -> DataFrame:
+    """``_g``, ``_v``, the 0-based ranks ``_from`` up to but not including ``_to`` that it holds, and the group's rows ``_n``."""
+    of_group = Window.partitionBy("_g")
+    earlier = of_group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per group and range that holds some of it
+    sums = counted.groupBy("_g", "_p").agg(F.sum("_c").alias("_s"))
+    offsets = sums.select("_g", "_p", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"), F.sum("_s").over(of_group).alias("_n"))
+    upto = Window.partitionBy("_g", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counted.withColumn("_cum", F.sum("_c").over(upto))
+    to = F.col("_off") + F.col("_cum")
+    return running.join(offsets, ["_g", "_p"]).select("_g", "_v", (to - F.col("_c")).alias("_from"), to.alias("_to"), "_n")
+
+
+def _value_at(rank: Column) -> Column:
+    return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_to")), F.col("_v")))
+
+
+def _answers(df: DataFrame, value: str, by: Sequence[str], ranges: int | None, aggregates: Sequence[Column]) -> DataFrame:
+    """``aggregates`` over the ranked values of each group, checkpointed."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    counted, stored = store_and_read(_counted_values(df, value, by, ranges), "order-statistics")
     try:
-        return _solve_percentiles(base, len(by), percentages, buckets)
+        return _ranked_values(counted).groupBy("_g").agg(*aggregates).checkpoint()
     finally:
-        remove_stored(df.sparkSession, stored)
-
-
-def _solve_percentiles(base: DataFrame, nby: int, percentages: Sequence[float], buckets: int) -> list:
-    nkeys = max(nby, 1)
-    groups = _group_stats(base, nkeys)
-    wanted, item_of, positions = {}, {}, []
-    for key, n, lo, hi in groups:
-        if n == 0:
-            continue
-        for p in percentages:
-            h = (float(p) / 100.0) * (n - 1)
-            positions.append((key, p, h))
-            for k in {math.floor(h), math.ceil(h)}:
-                if (key, k) not in item_of:
-                    item_of[(key, k)] = len(item_of)
-                    wanted[item_of[(key, k)]] = (key, lo, hi, k, n)
-    found = _solve(base, nkeys, wanted, buckets)
-    out = []
-    for key, p, h in positions:
-        lo, hi = math.floor(h), math.ceil(h)
-        x_lo, x_hi = found[item_of[(key, lo)]], found[item_of[(key, hi)]]
-        out.append((key[:nby], p, x_lo + (h - lo) * (x_hi - x_lo)))
-    return out
+        remove_stored(spark, stored)
 
 
 def exact_group_percentiles(
-    df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], buckets: int = BUCKETS
+    df: DataFrame, value: str, by: Sequence[str], percentages: Sequence[float], ranges: int | None = None
 ) -> DataFrame:
     """Per-group exact percentiles as rows ``by..., percentile, value`` (groups with values only).
 
-    A group holding a large share of the rows is counted in parallel by every
-    task that holds some of it.  The number of groups is bounded by
-    ``MAX_GROUPS``.
+    ``ranges`` sets how many ranges the values are dealt to; by default Spark chooses.
     """
-    rows = _percentile_rows(df, value, by, percentages, buckets)
-    schema = df.select(*by).schema.add("percentile", "double").add("value", "double")
-    data = [(*key, float(p), v) for key, p, v in rows]
-    return df.sparkSession.createDataFrame(data, schema)
+    points = []
+    for p in percentages:
+        at = F.lit(float(p) / 100.0) * (F.col("_n") - 1)
+        low, high = _value_at(F.floor(at)), _value_at(F.ceil(at))
+        share = F.max(at - F.floor(at))
+        points.append(F.struct(F.lit(float(p)).alias("percentile"), (low + share * (high - low)).alias("value")))
+    found = _answers(df, value, by, ranges, [F.array(*points).alias("_points")])
+    return found.select(*[F.col("_g")[c].alias(c) for c in by], F.inline("_points"))
 
 
-def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = BUCKETS) -> dict[int, float]:
-    """The ``k``-th smallest (0-based) non-null value of ``column`` for each ``k`` in ``ranks``."""
-    base, stored = _values(df, column, [])
-    try:
-        groups = _group_stats(base, 1)
-        if not groups:
-            return {}
-        key, n, lo, hi = groups[0]
-        wanted = {k: (key, lo, hi, k, n) for k in sorted(set(ranks)) if 0 <= k < n}
-        return _solve(base, 1, wanted, buckets)
-    finally:
-        remove_stored(df.sparkSession, stored)
+def exact_order_statistics(df: DataFrame, column: str, ranks: Sequence[int], ranges: int | None = None) -> dict[int, float]:
+    """The ``k``-th smallest (0-based) non-null value of ``column`` for each ``k`` in ``ranks`` that exists."""
+    wanted = sorted(set(ranks))
+    if not wanted:
+        return {}
+    row = _answers(df, column, [], ranges, [_value_at(F.lit(k)).alias(f"k{i}") for i, k in enumerate(wanted)]).first()
+    return {} if row is None else {k: row[f"k{i}"] for i, k in enumerate(wanted) if row[f"k{i}"] is not None}
 
 
 def exact_percentiles_global(df: DataFrame, column: str, percentages: Sequence[float]) -> dict[float, float | None]:
     """Percentiles over all rows with linear interpolation (as ``percentile``); None when empty."""
-    rows = _percentile_rows(df, column, [], percentages, BUCKETS)
-    result = {p: None for p in percentages}
-    result.update({p: v for _, p, v in rows})
-    return result
+    found = {r["percentile"]: r["value"] for r in exact_group_percentiles(df, column, [], percentages).collect()}
+    return {p: found.get(float(p)) for p in percentages}
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:

@@ -101,5 +101,6 @@ def local_session(app_name: str = "pulseboard", cores: str = "*", shuffle_partit
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

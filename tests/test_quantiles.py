@@ -14,12 +14,11 @@ def _spark_percentiles(df, col, ps):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_matches_percentile_with_duplicates_and_skew(spark, seed, monkeypatch):
+def test_matches_percentile_with_duplicates_and_skew(spark, seed):
     rng = random.Random(seed)
     # made-up values: a third are the same value, the rest spread over six orders of magnitude
     values = [0.0] * 700 + [rng.lognormvariate(8, 3) for _ in range(1400)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    monkeypatch.setattr(Q, "FINISH_BELOW", 10)
     ps = [0, 10, 25, 33, 50, 75, 90, 100]
     got = Q.exact_percentiles_global(df, "x", ps)
     want = _spark_percentiles(df, "x", ps)
@@ -27,9 +26,10 @@ def test_matches_percentile_with_duplicates_and_skew(spark, seed, monkeypatch):
         assert got[p] == pytest.approx(want[p], rel=1e-12, abs=1e-12)
 
 
-def test_small_bucket_count_converges(spark):
+@pytest.mark.parametrize("ranges", [1, 2, 40])
+def test_order_statistics_do_not_depend_on_the_number_of_ranges(spark, ranges):
     df = spark.createDataFrame([(float(i * i),) for i in range(500)], "x double")
-    stats = Q.exact_order_statistics(df, "x", [0, 17, 250, 499], buckets=2)
+    stats = Q.exact_order_statistics(df, "x", [0, 17, 250, 499, 500], ranges=ranges)
     assert stats == {0: 0.0, 17: 289.0, 250: 62500.0, 499: 249001.0}
 
 
@@ -78,16 +78,15 @@ def test_group_percentiles_match_percentile(spark):
             assert got[(r.g, p)] == pytest.approx(v, rel=1e-12, abs=1e-12)
 
 
-def test_group_percentiles_without_refinement_rounds(spark, monkeypatch):
+def test_group_percentiles_over_few_and_many_ranges(spark):
     rng = random.Random(11)
     # made-up groups: one holds most rows, one has a single value, one has nulls only
     rows = [("big", rng.lognormvariate(5, 2)) for _ in range(3000)] + [("one", 4.0), ("none", None)]
     rows += [("big", 0.0)] * 500
     df = spark.createDataFrame(rows, "g string, x double")
     ps = [0, 25, 50, 75, 100]
-    for finish in (10, 1_000_000):
-        monkeypatch.setattr(Q, "FINISH_BELOW", finish)
-        got = {(r.g, r.percentile): r.value for r in Q.exact_group_percentiles(df, "x", ["g"], ps).collect()}
+    for ranges in (1, 30):
+        got = {(r.g, r.percentile): r.value for r in Q.exact_group_percentiles(df, "x", ["g"], ps, ranges=ranges).collect()}
         want = df.where(F.col("x").isNotNull()).groupBy("g").agg(F.percentile("x", F.array(*[F.lit(p / 100) for p in ps])).alias("q")).collect()
         assert {g for g, _ in got} == {"big", "one"}
         for r in want:
@@ -95,6 +94,14 @@ def test_group_percentiles_without_refinement_rounds(spark, monkeypatch):
                 assert got[(r.g, float(p))] == pytest.approx(v, rel=1e-12, abs=1e-12)
 
 
+def test_percentiles_of_twenty_thousand_groups(spark):
+    df = spark.range(60_000).select((F.col("id") % 20_000).alias("g"), F.col("id").cast("double").alias("x"))
+    medians = Q.exact_group_percentiles(df, "x", ["g"], [50])
+    assert medians.count() == 20_000
+    # the values of group g are g, g + 20,000 and g + 40,000
+    assert medians.where(F.col("value") != F.col("g") + 20_000).count() == 0
+
+
 def test_segment_medians_match_median(spark, sf001):
     from pulseboard.operators.segments import MEDIAN_METRICS, segment_medians
     from pulseboard.plans.tables import Tables
