@@ -4,7 +4,9 @@ Per-account orderings (first events, latest events, first events of a day) use
 ``row_number() <= k`` over a window; Spark plans these with a partial
 ``WindowGroupLimit`` before the shuffle, so each map task forwards at most ``k``
 rows per group and an account that owns a large share of the log does not land
-whole in one task.  Events are ordered by ``event_ts`` then ``event_id``.
+whole in one task.  For that the events must not be joined to the accounts
+first: jobs reduce the events per account and join what is left.  Events are
+ordered by ``event_ts`` then ``event_id``.
 """
 
 from __future__ import annotations
@@ -21,21 +23,26 @@ from pulseboard.functions.columns import title_words, utc_date
 # --- filters --------------------------------------------------------------------
 
 
-def events_between(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Events with ``start <= ts < end + 1 day`` (the end date is included)."""
-    lo = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
-    hi = dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-    return events.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
+def events_between(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Events with ``start <= ts < end + 1 day`` (the end date is included); None leaves a side open."""
+
+    def midnight(day: dt.date) -> Column:
+        return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+    if start is not None:
+        events = events.where(F.col("event_ts") >= midnight(start))
+    if end is not None:
+        events = events.where(F.col("event_ts") < midnight(end + dt.timedelta(days=1)))
+    return events
 
 
 def latest_event_ts(events: DataFrame) -> Column:
     return events.agg(F.max("event_ts")).scalar()
 
 
-def events_trailing(events: DataFrame, days: int) -> DataFrame:
-    """Events with ``ts >= max(ts) - days``; the anchor is the latest event of the input."""
-    anchor = latest_event_ts(events)
-    return events.where(F.col("event_ts") >= anchor - F.make_interval(days=F.lit(days)))
+def within_days(latest: Column, days: int) -> Column:
+    """Whether an event is at most ``days`` days older than ``latest``."""
+    return F.col("event_ts") >= latest - F.make_interval(days=F.lit(days))
 
 
 def filter_segment(m: DataFrame, status=None, plan_type=None, health_tier=None, csm_id=None) -> DataFrame:
@@ -151,22 +158,23 @@ def account_profile(accounts: DataFrame, health: DataFrame, events: DataFrame) -
     )
 
 
-def event_summary(events: DataFrame) -> DataFrame:
-    """Totals over the events: counts, accounts, day span, types, and the last 7 days of data."""
-    anchor_date = utc_date(latest_event_ts(events) - F.make_interval(days=F.lit(7)))
-    per_user = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("event_ts").alias("lo"),
-        F.max("event_ts").alias("hi"),
-        F.count_if(utc_date("event_ts") >= anchor_date).alias("recent"),
+def account_days(events: DataFrame) -> DataFrame:
+    """Events per account, UTC day and type, with the first and last time."""
+    return events.groupBy("user_id", utc_date("event_ts").alias("event_date"), "event_type").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")
     )
-    types = events.select("event_type").distinct().agg(F.count(F.lit(1))).scalar()
-    out = per_user.agg(
+
+
+def event_summary(days: DataFrame, latest: Column) -> DataFrame:
+    """Totals over :func:`account_days`: counts, accounts, day span, types, and the 7 days up to ``latest``."""
+    recent = F.col("event_date") >= utc_date(latest - F.make_interval(days=F.lit(7)))
+    out = days.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_events"),
-        F.count(F.lit(1)).alias("unique_users"),
+        F.count_distinct("user_id").alias("unique_users"),
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
-        F.coalesce(F.sum("recent"), F.lit(0)).cast("long").alias("last_7_days"),
+        F.count_distinct("event_type").alias("unique_event_types"),
+        F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).cast("long").alias("last_7_days"),
     )
     span = F.floor((F.unix_micros("hi") - F.unix_micros("lo")) / F.lit(86_400_000_000)).cast("int")
     return out.select(
@@ -176,7 +184,7 @@ def event_summary(events: DataFrame) -> DataFrame:
             "avg_events"
         ),
         span.alias("date_range_days"),
-        types.alias("unique_event_types"),
+        "unique_event_types",
         "last_7_days",
     )
 
@@ -207,14 +215,13 @@ def daily_event_digest(events: DataFrame, n: int = 12) -> DataFrame:
 def lifecycle_markers(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Sign-up and first-cancellation rows per account, each with that day's event count."""
     signups = accounts.select("user_id", F.lit("signup").alias("marker"), F.col("signup_date").alias("marker_date"))
-    cancels = first_cancellation(events).select(
+    cancels = first_cancellation(events).join(accounts.select("user_id"), "user_id", "left_semi").select(
         "user_id", F.lit("cancellation").alias("marker"), F.col("cancellation_date").alias("marker_date")
     )
     markers = signups.unionByName(cancels)
     daily = events.groupBy("user_id", utc_date("event_ts").alias("marker_date")).agg(
         F.count(F.lit(1)).alias("events_that_day")
     )
-    daily = daily.join(markers.select("user_id", "marker_date").distinct(), ["user_id", "marker_date"], "left_semi")
     return markers.join(daily, ["user_id", "marker_date"], "left").select(
         "user_id", "marker", "marker_date", F.coalesce("events_that_day", F.lit(0)).cast("long").alias("events_that_day")
     )
@@ -261,12 +268,8 @@ def activity_by_hour(events: DataFrame) -> DataFrame:
     return events.groupBy(F.hour("event_ts").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("events"))
 
 
-def recent_daily_activity(events: DataFrame, days: int = 7) -> DataFrame:
-    return (
-        events_trailing(events, days)
-        .groupBy(utc_date("event_ts").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
+def recent_daily_activity(events: DataFrame) -> DataFrame:
+    return events.groupBy(utc_date("event_ts").alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def account_timeline(events: DataFrame, n: int = 100) -> DataFrame:
@@ -284,11 +287,6 @@ def account_timeline(events: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def user_timeline(events: DataFrame, user_id: int, n: int = 100) -> DataFrame:
-    """One account's latest events (segment filters do not apply)."""
-    return account_timeline(events.where(F.col("user_id") == F.lit(user_id)), n)
-
-
 def lifecycle_net_growth(accounts: DataFrame, events: DataFrame) -> DataFrame:
     signups = accounts.groupBy(F.col("signup_date").alias("activity_date")).agg(F.count(F.lit(1)).alias("signup_count"))
     cancels = (
@@ -306,19 +304,15 @@ def lifecycle_net_growth(accounts: DataFrame, events: DataFrame) -> DataFrame:
     return out.withColumn("net_growth", F.col("signup_count") - F.col("cancellation_count"))
 
 
-def events_year_over_year(events: DataFrame) -> DataFrame:
-    """Events and accounts in the latest 365 days of data against the 365 days before."""
-    t = latest_event_ts(events)
-    ts = F.col("event_ts")
-    y1 = t - F.make_interval(days=F.lit(365))
-    y2 = t - F.make_interval(days=F.lit(730))
-    period = F.when(ts >= y1, F.lit("current")).when((ts >= y2) & (ts < y1), F.lit("previous"))
-    per_user = (
-        events.select(period.alias("period"), "user_id")
-        .where(F.col("period").isNotNull())
-        .groupBy("period", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def yearly_counts(events: DataFrame, latest: Column) -> DataFrame:
+    """Events per account in the 365 days up to ``latest`` (current) and the 365 before (previous)."""
+    period = F.when(within_days(latest, 365), F.lit("current")).otherwise(F.lit("previous"))
+    recent = events.where(within_days(latest, 730))
+    return recent.groupBy(period.alias("period"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def events_year_over_year(per_user: DataFrame) -> DataFrame:
+    """Events and accounts of both years of :func:`yearly_counts`."""
     wide = per_user.agg(
         *[
             F.struct(
@@ -352,8 +346,3 @@ def event_calendar(events: DataFrame) -> DataFrame:
             "day_of_week": F.date_format("event_ts", "EEEE"),
         }
     )
-
-
-def events_for_users(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Events of the accounts in ``users`` (a semi join; account ids are never collected)."""
-    return events.join(users.select("user_id"), "user_id", "left_semi")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseboard import config as C
 from pulseboard.operators import adoption as A
 from pulseboard.plans.tables import Tables
 
@@ -41,7 +43,7 @@ def engagement_recency(spark: SparkSession, data_dir: str, status: str = "all")
 
 
 def top_features(spark: SparkSession, data_dir: str, status: str = "all", n: int = 10) -> DataFrame:
-    return A.top_features(Tables(spark, data_dir).selected_events(status), n)
+    return A.top_features(Tables(spark, data_dir).selected_events(F.col("event_type") == C.FEATURE_ADOPTED, status), n)
 
 
 def session_length_histogram(spark: SparkSession, data_dir: str, status: str = "all", bins: int = 30) -> DataFrame:
@@ -53,7 +55,7 @@ def training_distribution(spark: SparkSession, data_dir: str, status: str = "all
 
 
 def report_type_mix(spark: SparkSession, data_dir: str, status: str = "all") -> DataFrame:
-    return A.report_type_mix(Tables(spark, data_dir).selected_events(status))
+    return A.report_type_mix(Tables(spark, data_dir).selected_events(F.col("event_type") == C.REPORT_GENERATED, status))
 
 
 def activity_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseboard import config as C
 from pulseboard.operators import features as U
 from pulseboard.plans.tables import Tables
 
@@ -19,15 +21,16 @@ def activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.login_metrics(Tables(spark, data_dir).events)
+    return U.login_metrics(Tables(spark, data_dir).events_where(F.col("event_type") == C.LOGIN))
 
 
 def core_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.core_action_counts(Tables(spark, data_dir).events)
+    return U.core_action_counts(Tables(spark, data_dir).events_where(F.col("event_type").isin(*C.CORE_ACTIONS)))
 
 
 def feature_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.feature_training_metrics(Tables(spark, data_dir).events)
+    named = F.col("event_type").isin(C.FEATURE_ADOPTED, C.TRAINING_ATTENDED)
+    return U.feature_training_metrics(Tables(spark, data_dir).events_where(named))
 
 
 def adoption_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,87 @@
-"""Jobs: journeys and event timelines over events of known accounts."""
+"""Jobs: journeys and event timelines over events of known accounts.
+
+Every journey job takes a :class:`Selection` of the events it covers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseboard import config as C
 from pulseboard.operators import browse as B
 from pulseboard.operators import journeys as J
 from pulseboard.operators.health import HEALTH_COLUMNS
 from pulseboard.plans.tables import Tables
+from pulseboard.sources.inputs import distinct_events, known_account_events
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Events from ``start`` to ``end`` (both days included) of one account or of the accounts of a segment.
+
+    What is left out does not restrict; by default all events of known accounts are covered.
+    """
+
+    start: dt.date | None = None
+    end: dt.date | None = None
+    user_id: int | None = None
+    status: str | None = None
+    plan_type: str | None = None
+    health_tier: str | None = None
+    csm_id: str | None = None
+
+    def accounts_of(self, accounts: DataFrame) -> DataFrame:
+        return accounts if self.user_id is None else accounts.where(F.col("user_id") == self.user_id)
+
+    def segment_of(self, master: DataFrame) -> DataFrame:
+        return J.filter_segment(self.accounts_of(master), self.status, self.plan_type, self.health_tier, self.csm_id)
+
+
+EVERYTHING = Selection()
+
+
+class _Chosen:
+    """The tables that a selection covers."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, selection: Selection):
+        self.tables = Tables(spark, data_dir)
+        self.selection = selection
+
+    def segment(self) -> DataFrame:
+        """Master rows of the chosen accounts."""
+        return self.selection.segment_of(self.tables.master)
+
+    def accounts(self) -> DataFrame:
+        chosen = self.selection
+        accounts = chosen.accounts_of(self.tables.accounts)
+        if (chosen.status, chosen.plan_type, chosen.health_tier, chosen.csm_id) == (None,) * 4:
+            return accounts
+        return accounts.join(self.segment().select("user_id"), "user_id", "left_semi")
+
+    def log(self) -> DataFrame:
+        """The log as stored, in the chosen days and of the chosen account if there is one."""
+        return self.selection.accounts_of(J.events_between(self.tables.event_log, self.selection.start, self.selection.end))
+
+    def events(self, condition: Column | None = None) -> DataFrame:
+        """One row per event of :meth:`log`; all conditions reach the scan."""
+        return distinct_events(self.log() if condition is None else self.log().where(condition))
+
+    def keep(self, per_account: DataFrame) -> DataFrame:
+        """The rows of chosen accounts, of events or of what events were reduced to."""
+        return known_account_events(per_account, self.accounts())
+
+    def known(self, condition: Column | None = None) -> DataFrame:
+        return self.keep(self.events(condition))
+
+    def latest(self) -> Column:
+        """The time of the latest chosen event."""
+        per_account = self.log().groupBy("user_id").agg(F.max("event_ts").alias("event_ts"))
+        return J.latest_event_ts(self.keep(per_account))
 
 
 def most_active_accounts(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -15,75 +89,81 @@ def most_active_accounts(spark: SparkSession, data_dir: str, n: int = 100) -> Da
     return J.most_active_accounts(t.events, t.accounts, t.master.select(*HEALTH_COLUMNS), n)
 
 
-def segment_roster(spark: SparkSession, data_dir: str, status=None, plan_type=None, health_tier=None, csm_id=None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    chosen = J.filter_segment(t.master, status, plan_type, health_tier, csm_id)
-    return J.segment_roster(chosen, t.known_events)
+def segment_roster(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.segment_roster(chosen.segment(), chosen.events())
 
 
-def segment_summary(spark: SparkSession, data_dir: str, status=None, plan_type=None, health_tier=None, csm_id=None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    chosen = J.filter_segment(t.master, status, plan_type, health_tier, csm_id)
-    return J.segment_summary(chosen, t.accounts, t.known_events)
+def segment_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.segment_summary(chosen.segment(), chosen.tables.accounts, chosen.events(F.col("event_type") == C.CANCELLED))
 
 
-def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return J.account_profile(t.accounts, t.master.select(*HEALTH_COLUMNS), t.known_events)
+def account_profile(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    health = chosen.tables.master.select(*HEALTH_COLUMNS)
+    return J.account_profile(chosen.accounts(), health, chosen.events(F.col("event_type") == C.CANCELLED))
 
 
-def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.event_summary(Tables(spark, data_dir).known_events)
+def event_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.event_summary(chosen.keep(J.account_days(chosen.events())), chosen.latest())
 
 
-def daily_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.daily_event_volume(Tables(spark, data_dir).known_events)
+def daily_event_volume(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    return J.daily_event_volume(_Chosen(spark, data_dir, selection).known())
 
 
-def daily_event_digest(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
-    return J.daily_event_digest(Tables(spark, data_dir).known_events, n)
+def daily_event_digest(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 12) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return chosen.keep(J.daily_event_digest(chosen.events(), n))
 
 
-def lifecycle_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return J.lifecycle_markers(t.accounts, t.known_events)
+def lifecycle_markers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.lifecycle_markers(chosen.accounts(), chosen.events())
 
 
-def top_event_types(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return J.top_event_types(Tables(spark, data_dir).known_events, n)
+def top_event_types(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 15) -> DataFrame:
+    return J.top_event_types(_Chosen(spark, data_dir, selection).known(), n)
 
 
-def first_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.first_event_sequences(Tables(spark, data_dir).known_events)
+def first_event_sequences(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return chosen.keep(J.first_event_sequences(chosen.events()))
 
 
-def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.journey_transitions(first_event_sequences(spark, data_dir))
+def journey_transitions(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    return J.journey_transitions(first_event_sequences(spark, data_dir, selection))
 
 
-def activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.activity_by_weekday(Tables(spark, data_dir).known_events)
+def activity_by_weekday(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    return J.activity_by_weekday(_Chosen(spark, data_dir, selection).known())
 
 
-def activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.activity_by_hour(Tables(spark, data_dir).known_events)
+def activity_by_hour(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    return J.activity_by_hour(_Chosen(spark, data_dir, selection).known())
 
 
-def recent_daily_activity(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    return J.recent_daily_activity(Tables(spark, data_dir).known_events, days)
+def recent_daily_activity(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, days: int = 7) -> DataFrame:
+    """Events per day over the ``days`` days up to the latest chosen event."""
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.recent_daily_activity(chosen.known(J.within_days(chosen.latest(), days)))
 
 
-def account_timeline(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return J.account_timeline(Tables(spark, data_dir).known_events, n)
+def account_timeline(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 100) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return chosen.keep(J.account_timeline(chosen.events(), n))
 
 
-def lifecycle_net_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return J.lifecycle_net_growth(t.accounts, t.known_events)
+def lifecycle_net_growth(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.lifecycle_net_growth(chosen.accounts(), chosen.known(F.col("event_type") == C.CANCELLED))
 
 
-def events_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.events_year_over_year(Tables(spark, data_dir).known_events)
+def events_year_over_year(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    chosen = _Chosen(spark, data_dir, selection)
+    return J.events_year_over_year(chosen.keep(J.yearly_counts(chosen.events(), chosen.latest())))
 
 
 def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +171,19 @@ def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFram
     return J.approx_daily_active_accounts(Tables(spark, data_dir).event_log)
 
 
-def event_browser(spark: SparkSession, data_dir: str, page: int = 1, size: int = 50) -> DataFrame:
-    """One page of the event browser over events of known accounts, newest first."""
-    return B.browse_events(Tables(spark, data_dir).known_events, page=page, size=size)
+def event_browser(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    where: Column | None = None,
+    order: Sequence[Column] | None = None,
+    page: int = 1,
+    size: int = 50,
+) -> DataFrame:
+    """One page of the event browser over events of known accounts, newest first unless ``order`` says otherwise."""
+    return B.browse_events(_Chosen(spark, data_dir, selection).known(), where, order, page, size)
 
 
-def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_calendar(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events of known accounts with their UTC date, hour and weekday name."""
-    return J.event_calendar(Tables(spark, data_dir).known_events)
+    return J.event_calendar(_Chosen(spark, data_dir, selection).known())

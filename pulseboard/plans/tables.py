@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pulseboard import config as C
 from pulseboard.operators.churn import churn_rule_scores
@@ -21,6 +21,7 @@ from pulseboard.operators.segments import segmented_accounts
 from pulseboard.operators.features import feature_event_rows
 from pulseboard.session import materialize, stored_version
 from pulseboard.sources.inputs import (
+    distinct_events,
     known_account_events,
     read_accounts,
     read_events,
@@ -61,6 +62,14 @@ class Tables:
         """One row per event, all accounts."""
         return read_events(self.spark, self.data_dir)
 
+    def events_where(self, condition: Column) -> DataFrame:
+        """One row per event that meets ``condition``, all accounts.
+
+        Copies of an event meet it together, so it applies before the
+        de-duplication and reaches the scan.
+        """
+        return distinct_events(self.event_log.where(condition))
+
     @cached_property
     def event_log(self) -> DataFrame:
         """The event log as stored, redeliveries included.
@@ -133,8 +142,7 @@ class Tables:
 
         return filter_status(self.master, status)
 
-    def selected_events(self, status: str = "all") -> DataFrame:
-        """Events of the selected accounts (semi join)."""
-        if status == "all":
-            return self.known_events
-        return self.events.join(self.selected(status).select("user_id"), "user_id", "left_semi")
+    def selected_events(self, condition: Column, status: str = "all") -> DataFrame:
+        """Events that meet ``condition`` of the selected accounts (semi join)."""
+        chosen = self.accounts if status == "all" else self.selected(status)
+        return known_account_events(self.events_where(condition), chosen)
