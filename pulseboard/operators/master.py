@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard import config as C
-from pulseboard.operators.features import account_features
-from pulseboard.operators.health import add_health_scores
+from pulseboard.functions.columns import fill_zero
+from pulseboard.operators.features import ACCOUNT_NUMERICS, account_features
+from pulseboard.operators.health import (
+    add_health_scores,
+    business_columns,
+    business_component,
+    sentiment_columns,
+    sentiment_component,
+)
 
 
 def max_arr(accounts: DataFrame) -> F.Column:
@@ -33,3 +40,12 @@ def master_table(
     """
     feats = account_features(accounts, events, as_of, prof)
     return add_health_scores(feats, max_arr(accounts), prof)
+
+
+def account_scores(accounts: DataFrame) -> DataFrame:
+    """Accounts with the business-value and sentiment scores, which need no events; null numerics count as 0."""
+    prof = C.profile("documented")
+    business = business_columns(max_arr(accounts))
+    del business["payment_score"]
+    m = fill_zero(accounts, ACCOUNT_NUMERICS).withColumns({**business, **sentiment_columns(prof)})
+    return m.withColumns({"business_value_score": business_component(prof), "sentiment_score": sentiment_component()})

@@ -220,14 +220,15 @@ def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, path: str, features: list[str], model_type: str) -> None:
-    """Persist the fitted pipeline (it carries the feature list) plus a one-line descriptor."""
+def save_model(model: PipelineModel, path: str, features: list[str], model_type: str, inputs: str) -> None:
+    """Persist the fitted pipeline plus a one-line descriptor with its features and the version of its ``inputs``."""
     from pyspark.sql import SparkSession
 
     model.write().overwrite().save(f"{path}/model")
     meta = {
         "model_type": model_type,
         "features": features,
+        "inputs": inputs,
         "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
     }
     spark = SparkSession.getActiveSession()

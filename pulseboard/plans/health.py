@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import health as H
+from pulseboard.operators.master import account_scores
 from pulseboard.plans.tables import Tables
 
 
@@ -13,11 +14,11 @@ def usage_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.component_table(Tables(spark, data_dir).master, "business_value")
+    return H.component_table(account_scores(Tables(spark, data_dir).accounts), "business_value")
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.component_table(Tables(spark, data_dir).master, "sentiment")
+    return H.component_table(account_scores(Tables(spark, data_dir).accounts), "sentiment")
 
 
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:

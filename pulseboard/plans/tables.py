@@ -21,11 +21,14 @@ from pulseboard.operators.segments import segmented_accounts
 from pulseboard.operators.features import feature_event_rows
 from pulseboard.session import materialize, stored_version
 from pulseboard.sources.inputs import (
+    ACCOUNTS_TABLE,
+    EVENTS_TABLE,
     distinct_events,
     known_account_events,
     read_accounts,
     read_events,
     read_raw_events,
+    table_path,
 )
 
 
@@ -85,10 +88,13 @@ class Tables:
         """One row per event of an account present in the account table."""
         return known_account_events(self.events, self.accounts)
 
+    def input_version(self) -> tuple:
+        """Differs once the files of either input change."""
+        return tuple(stored_version(self.spark, table_path(self.data_dir, name)) for name in (ACCOUNTS_TABLE, EVENTS_TABLE))
+
     def _master_key(self) -> tuple:
         folder = self.data_dir.rstrip("/")
-        inputs = [stored_version(self.spark, f"{folder}/{name}.parquet") for name in ("accounts", "product_events")]
-        return (self.spark.sparkContext.applicationId, folder, *inputs, self.as_of, str(self.profile))
+        return (self.spark.sparkContext.applicationId, folder, self.input_version(), self.as_of, str(self.profile))
 
     @cached_property
     def master(self) -> DataFrame:

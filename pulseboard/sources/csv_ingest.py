@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.session import ensure_utc
+
 ACCOUNT_FIELDS = (
     "user_id",
     "signup_date",
@@ -49,36 +51,39 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 KEY_PATTERN = r"^[0-9]+$"
 
 
-def read_csv_drop(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Read header CSV files by column name, all fields as text, with file name and line number.
+def read_csv_drop(spark: SparkSession, path: str, fields: Sequence[str], max_columns: int = 64) -> DataFrame:
+    """Read header CSV files, all fields as text, with file name and line number.
 
-    Each file split is numbered from its own rows; a table with one row per
-    split (its file, start offset, row count and first row id) gives the
-    offsets, so line numbers are exact and no window spans a whole file.
+    Each file's own header says where its columns are; a column that it lacks
+    is null, and columns beyond ``max_columns`` are not looked at.  Each file
+    split is numbered from its own rows; a table with one row per split (its
+    file, start offset, row count and first row) gives the offsets and the
+    headers, so line numbers are exact and no window spans a whole file.
     Records are assumed not to contain line breaks inside quoted fields.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-        .select(
-            *fields,
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_rid"),
-        )
+    ensure_utc(spark)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
+    raw = spark.read.option("mode", "PERMISSIVE").schema(schema).csv(path).select(
+        F.array(*schema.names).alias("_cells"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"), F.min_by("_cells", "_rid").alias("_top")
     )
-    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    of_file = Window.partitionBy("file_name").orderBy("_block")
     offsets = splits.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+        "file_name",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(of_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.transform(F.first("_top").over(of_file), lambda name: F.lower(F.trim(name))).alias("_header"),
     )
-    # one row per file split: bounded by the number of input splits
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"])
-    line_no = (F.col("_off") + (F.col("_rid") - F.col("_first")) + F.lit(2)).cast("int")
-    return numbered.select(*fields, "file_name", line_no.alias("line_no"))
+    line_no = (F.col("_off") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("int")
+    rows = raw.join(offsets, ["file_name", "_block"]).withColumn("line_no", line_no).where(F.col("line_no") > 1)
+    cells = [F.get("_cells", F.array_position("_header", F.lit(f)).cast("int") - 1).alias(f) for f in fields]
+    return rows.select(*cells, "file_name", "line_no")
 
 
 def _blank_to_null(c: str) -> Column:

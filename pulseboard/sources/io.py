@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.sources.csv_ingest import ACCOUNT_FIELDS, EVENT_FIELDS, read_csv_drop, type_accounts, type_events
 from pulseboard.sources.inputs import distinct_accounts, distinct_events, read_table
 
 
@@ -63,12 +64,17 @@ def load_inputs(
     data_dir: str | None = None,
     warehouse: Mapping[str, object] | None = None,
     fallback_to_files: bool = False,
+    file_format: str = "parquet",
 ) -> tuple[DataFrame, DataFrame, str]:
-    """(accounts, events, source), de-duplicated, from a warehouse or from a Parquet folder.
+    """(accounts, events, source), de-duplicated, from a warehouse or from a folder of files.
+
+    The folder holds ``accounts`` and ``product_events`` as Parquet, or as CSV with
+    headers (``file_format="csv"``), each a file or a folder of files; unusable
+    CSV lines are left out (:mod:`pulseboard.sources.csv_ingest` lists them).
 
     ``warehouse`` holds ``url``, ``accounts_table``, ``events_table`` and
     optional ``options``.  When the warehouse cannot be read and
-    ``fallback_to_files`` is set, the Parquet folder ``data_dir`` is used
+    ``fallback_to_files`` is set, the folder ``data_dir`` is used
     instead; the fallback is never silent otherwise.
     """
     if warehouse:
@@ -82,6 +88,11 @@ def load_inputs(
                 raise
     if not data_dir:
         raise ValueError("no warehouse and no data folder given")
+    if file_format == "csv":
+        folder = data_dir.rstrip("/")
+        accounts, _ = type_accounts(read_csv_drop(spark, f"{folder}/accounts.csv", ACCOUNT_FIELDS))
+        events, _ = type_events(read_csv_drop(spark, f"{folder}/product_events.csv", EVENT_FIELDS))
+        return accounts, events, "files"
     accounts = lower_case_columns(read_table(spark, data_dir, "accounts"))
     events = lower_case_columns(read_table(spark, data_dir, "product_events"))
     return distinct_accounts(accounts), distinct_events(events), "files"
