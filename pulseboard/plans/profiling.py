@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pulseboard.operators import browse as B
 from pulseboard.operators import profiling as P
@@ -68,9 +70,16 @@ def account_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.account_tenure(Tables(spark, data_dir).accounts)
 
 
-def account_browser(spark: SparkSession, data_dir: str, page: int = 1, size: int = 50) -> DataFrame:
-    """One page of the account browser over the scored master table, by user id."""
-    return B.browse_users(Tables(spark, data_dir).scored, page=page, size=size)
+def account_browser(
+    spark: SparkSession,
+    data_dir: str,
+    where: Column | None = None,
+    order: Sequence[Column] | None = None,
+    page: int = 1,
+    size: int = 50,
+) -> DataFrame:
+    """One page of the account browser over the scored master table, by user id unless ``order`` says otherwise."""
+    return B.browse_users(Tables(spark, data_dir).scored, where, order, page, size)
 
 
 def metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ import os
 import shutil
 import tempfile
 
-from pulseboard.plans import health, ml
+from pyspark.sql import functions as F
+
+from pulseboard.operators.ml import roc_auc, roc_curve
+from pulseboard.plans import health, ml, profiling
 from pulseboard.plans.tables import Tables
 from pulseboard.sources import csv_ingest as CI
 from pulseboard.sources.io import load_inputs
@@ -69,3 +72,19 @@ def test_models_are_fitted_anew_once_inputs_change(spark, sf001, caplog):
     half.to_parquet(f"{folder}/accounts.parquet")
     spark.catalog.refreshByPath(folder)
     assert reports() == 1
+
+
+def test_compact_model_has_fewer_features_and_ranks_churn(spark, sf001):
+    full = ml.fit_churn_model(spark, sf001, "logistic")
+    compact = ml.fit_churn_model(spark, sf001, "logistic", feature_set="compact")
+    assert set(compact.features) < set(full.features)
+    for fitted in (full, compact):
+        assert spark.range(1).select(roc_auc(roc_curve(fitted.held_out()))).first()[0] >= 0.75
+
+
+def test_account_browser_filters_and_sorts(spark, sf001):
+    page = profiling.account_browser(spark, sf001, F.col("plan_type") == "pro", [F.col("annual_revenue").desc()], size=20).collect()
+    revenue = [r.annual_revenue for r in page]
+    assert len(page) == 20 and {r.plan_type for r in page} == {"pro"} and revenue == sorted(revenue, reverse=True)
+    top = Tables(spark, sf001).master.where("plan_type = 'pro'").agg(F.max("annual_revenue")).first()[0]
+    assert revenue[0] == top
