@@ -5,10 +5,10 @@ shingles.  Sorted paths are a prefix trie: texts that share a long prefix lie
 next to each other.  The prefix that must match is shortened until a pair at the
 threshold is found with the target recall.
 
-A set of texts with a common prefix is never expanded into pairs.  Its members
-are compared with its smallest id, and neighbours in the sorted order are
-compared if that leaves them in different classes.  All links are verified on the
-complete shingle sets.
+Texts that common prefixes connect, directly or through others, form a group.
+All texts of a group are compared with each other on their complete shingle sets.
+Large groups are dealt into blocks, and each two blocks are compared by a task of
+their own, which returns the number of links per text instead of the pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ from pulseboard.session import materialize
 
 TREES, DEPTH = 24, 8
 _NO_ID = -(2**63)
+#: Texts and bytes of text in a block of a large group.
+BLOCK_TEXTS, BLOCK_BYTES = 1_000, 8_000_000
+#: Shingles compared at once.
+_COLUMNS = 4_096
 _FACTORS = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -70,7 +74,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def trie_candidates(nodes: DataFrame, depth: int) -> DataFrame:
-    """Pairs (a, b) worth comparing, ``near`` for neighbours in a trie, else a set's smallest id and a member."""
+    """Pairs (a, b) that connect each set of texts with a common prefix: its smallest id and every other member."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,52 +84,82 @@ def trie_candidates(nodes: DataFrame, depth: int) -> DataFrame:
             keys = np.array([t.to_bytes(1, "big") + p[: 2 * depth] for t, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())], object)
             start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             leader = np.repeat(np.minimum.reduceat(node, start), np.diff(np.append(start, len(node))))
-            follows = np.ones(len(node), bool)
-            follows[start] = False
-            at = np.flatnonzero(follows)
             other = leader != node
             # A set may go on in other batches: the smallest ids of the outer sets meet by their prefix.
             outer = sorted({0, int(start[-1])})
-            a = np.concatenate([leader[other], np.minimum(node[at], node[at - 1]), leader[outer]])
-            b = np.concatenate([node[other], np.maximum(node[at], node[at - 1]), leader[outer]])
-            near = np.repeat([False, True, False], [other.sum(), len(at), len(outer)])
+            a, b = np.concatenate([leader[other], leader[outer]]), np.concatenate([node[other], leader[outer]])
             prefix = [None] * (len(a) - len(outer)) + [keys[i] for i in outer]
-            yield pa.record_batch([pa.array(a), pa.array(b), pa.array(near), pa.array(prefix, pa.binary())], names=["a", "b", "near", "prefix"])
+            yield pa.record_batch([pa.array(a), pa.array(b), pa.array(prefix, pa.binary())], names=["a", "b", "prefix"])
 
     rows = nodes.select(F.posexplode("paths").alias("tree", "path"), "node")
     ordered = rows.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
-    found = materialize(ordered.mapInArrow(scan, "a long, b long, near boolean, prefix binary").distinct(), "trie-pairs")
+    found = materialize(ordered.mapInArrow(scan, "a long, b long, prefix binary").distinct(), "trie-pairs")
     outer = found.where(F.col("prefix").isNotNull())
     smallest = outer.groupBy("prefix").agg(F.min("a").alias("least"))
-    joined = outer.join(smallest, "prefix").where("least != a").select(F.col("least").alias("a"), "b", F.lit(False).alias("near"))
-    return found.where(F.col("prefix").isNull()).select("a", "b", "near").union(joined).distinct()
-
-
-def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Those ``pairs`` (a, b) whose ``texts`` (node, text) share at least ``similarity`` of their shingles."""
-
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        found = []
-        for _, data, offsets in row_chunks(column):
-            codes, first = shingles(split_words(data, offsets), size)
-            found += [np.unique(part) for part in np.split(codes, first[1:-1])]
-        return found
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                distinct = part.column(3).dictionary_encode()
-                left, right = sets(distinct.dictionary), sets(part.column(2))
-                keep = []
-                for x, y in zip(distinct.indices.to_pylist(), right):
-                    both = np.intersect1d(left[x], y, assume_unique=True).size
-                    keep.append(both >= similarity * (left[x].size + y.size - both) - 1e-9)
-                yield pa.record_batch([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    joined = outer.join(smallest, "prefix").where("least != a").select(F.col("least").alias("a"), "b")
+    return found.where(F.col("prefix").isNull()).select("a", "b").union(joined).distinct()
+
+
+def shared_shingles(codes: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` shares with each of ``right``; text ``row[i]`` has shingle ``codes[i]`` once."""
+    order = np.argsort(codes, kind="stable")
+    codes, row = codes[order], row[order]
+    start = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    times = np.diff(np.append(start, len(codes)))
+    # Shingles of exactly the same texts, such as those of one passage, count together.
+    owners = np.add.reduceat(mix(row.astype(np.uint64) + np.uint64(1)), start)
+    start, times, owners = start[times > 1], times[times > 1], owners[times > 1]
+    _, one, weight = np.unique(owners, return_index=True, return_counts=True)
+    both = np.zeros((len(left), len(right)), np.float32)
+    place = np.zeros(int(max(left.max(), right.max())) + 1, np.int64)
+    for at in range(0, len(one), _COLUMNS):
+        first, n = start[one[at : at + _COLUMNS]], times[one[at : at + _COLUMNS]]
+        column = np.repeat(np.arange(len(n)), n)
+        entry = np.arange(len(column)) + np.repeat(first - np.cumsum(n) + n, n)
+        has = np.zeros((len(place), len(n)), np.float32)
+        has[row[entry], column] = 1
+        both += (has[left] * weight[at : at + _COLUMNS].astype(np.float32)) @ has[right].T
+    return both
+
+
+def linked_texts(groups: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the texts of each group: node, a smaller or equal node that links lead to, number of links.
+
+    ``groups`` (node, label, text) holds the group of each text.  Texts are linked if they share at least
+    ``similarity`` of their shingles.  A node has a row for each two blocks in which it has links.
+    """
 
-    second = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    both = second.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.select("a", "b", "text_b", "text_a").mapInArrow(compare, "a long, b long")
+    def compare(table: pa.Table) -> pa.Table:
+        codes, count = [], []
+        for _, data, offsets in row_chunks(table["text"].combine_chunks()):
+            found, first = shingles(split_words(data, offsets), size)
+            codes += [np.unique(part) for part in np.split(found, first[1:-1])]
+        count = np.array([len(c) for c in codes])
+        block = table["block"].to_numpy()
+        left, right = np.flatnonzero(block == table["one"][0].as_py()), np.flatnonzero(block == table["two"][0].as_py())
+        nodes, of = np.unique(table["node"].to_numpy(), return_inverse=True)
+        label, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        if len(left) and len(right):
+            both = shared_shingles(np.concatenate(codes), np.repeat(np.arange(len(codes)), count), left, right).astype(float)
+            x, y = np.nonzero((both > 0) & (both >= similarity * (count[left][:, None] + count[right] - both) - 1e-9))
+            x, y = of[left[x]], of[right[y]]
+            pairs = np.unique(np.minimum(x, y)[x != y] * len(nodes) + np.maximum(x, y)[x != y])
+            a, b = pairs // len(nodes), pairs % len(nodes)
+            links = np.bincount(a, minlength=len(nodes)) + np.bincount(b, minlength=len(nodes))
+            while (label[a] != label[b]).any():
+                least = np.minimum(label[a], label[b])
+                np.minimum.at(label, a, least)
+                np.minimum.at(label, b, least)
+                label = label[label]
+        full = links > 0
+        return pa.table({"node": nodes[full], "least": nodes[label[full]], "links": links[full]})
+
+    total = groups.groupBy("label").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    large = total.select("label", F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = groups.join(F.broadcast(large), "label", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("label", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "text")
+    return dealt.groupBy("label", "one", "two").applyInArrow(compare, "node long, least long, links long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
@@ -143,24 +177,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
     nodes = materialize(
         signed.where(F.col("h1").isNotNull()).groupBy("h1", "h2").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("paths").alias("paths")), "texts"
     )
-    pairs = materialize(trie_candidates(nodes, prefix_depth(similarity, recall)), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # A merge join at every size: the number of wanted texts grows with the input.
-    texts = materialize(rows.withColumnRenamed("doc_id", "node").join(wanted.hint("merge"), "node"), "pair-texts")
-
-    links = materialize(verified(pairs.where("not near").select("a", "b"), texts, size, similarity).distinct(), "verified")
-    labels = components(links)
-    of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
-    apart = (
-        pairs.where("near").join(of("a"), "a", "left").join(of("b"), "b", "left")
-        .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
-    )
-    more = materialize(verified(apart, texts, size, similarity).distinct(), "verified")
-    if not more.isEmpty():
-        links = links.union(more).distinct()
-        labels = components(links)
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    groups = components(trie_candidates(nodes, prefix_depth(similarity, recall)))
+    # A merge join at every size: the number of grouped texts grows with the input.
+    texts = rows.withColumnRenamed("doc_id", "node").join(groups.hint("merge"), "node").withColumn("bytes", F.octet_length("text"))
+    links = materialize(linked_texts(materialize(texts, "grouped-texts"), size, similarity), "links")
+    labels = components(links.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = nodes.select("h1", "h2", "node", "copies").join(labels, "node", "left").join(degree, "node", "left")
     classes = classes.select("h1", "h2", F.coalesce("label", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     real = lambda c: F.when(F.col(c) != _NO_ID, F.col(c)).alias(c)

@@ -51,6 +51,18 @@ def test_near_duplicates(docs):
     assert drop_near_duplicates(docs).where("doc_id in (1, 2, 3)").count() == 1
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    # Made up: all texts share a passage but are less than 0.8 similar, except for pairs that also share a part of their own.
+    passage = " ".join(f"common{i}" for i in range(300))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(i * 7919 % 1009, f"{passage} {own(f'pair{i // 2}', 15)} {own(f'text{i}', 24)}", i // 2) for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, pair long")).collect()
+    least = {}
+    for doc_id, _, pair in rows:
+        least[pair] = min(doc_id, least.get(pair, doc_id))
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {doc_id: (least[pair], 1) for doc_id, _, pair in rows}
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(10, " ".join(f"Word{i}" for i in range(20, 40))), (11, "two"), (12, None), (None, "x y")], "item_id long, text string")
     found = {r.doc_id: r for r in contamination(docs, items).collect()}
