@@ -63,6 +63,16 @@ def test_near_copies_among_texts_with_a_common_passage(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {doc_id: (least[pair], 1) for doc_id, _, pair in rows}
 
 
+def test_every_link_of_a_group_counts(spark, monkeypatch):
+    # Made up: edited copies of one text, each with one other word.
+    words = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[: 9 * i], f"edit{i}", *words[9 * i + 1 :]])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (1_000, 6):
+        monkeypatch.setattr("pulseboard.llm.near_dup.BLOCK_TEXTS", block)
+        assert {tuple(r) for r in near_duplicates(docs).collect()} == {(i, 0, 19) for i in range(20)}
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(10, " ".join(f"Word{i}" for i in range(20, 40))), (11, "two"), (12, None), (None, "x y")], "item_id long, text string")
     found = {r.doc_id: r for r in contamination(docs, items).collect()}
