@@ -7,7 +7,8 @@ anchors at the same place.
 
 1. Texts are stored in blocks.  Each block asks, per distinct anchor, whether it
    occurs more than once anywhere.
-2. Blocks send the text around such anchors to the anchor's bucket.
+2. Blocks send the text around such anchors to the anchor's bucket, equal pieces of a
+   block once: what a block holds twice repeats as a whole, so its other places need no answer.
 3. A bucket merges equal pieces, builds a suffix array over the distinct ones by
    two-stage sorting, and tells from adjacent common prefixes which strings repeat.
 4. Blocks cut what those strings cover.
@@ -78,6 +79,16 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return np.concatenate(firsts), np.concatenate(counts), np.concatenate(hashes)
 
 
+def distinct_pieces(text: bytes, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the first of equal pieces of ``text``, and the merged spans of all pieces that have an equal one."""
+    seen: dict[bytes, int] = {}
+    same = np.array([seen.setdefault(text[a : a + n], k) for k, (a, n) in enumerate(zip(start.tolist(), length.tolist()))], np.int64)
+    equal = np.bincount(same, minlength=len(same))[same] > 1
+    depth = np.bincount(start[equal], minlength=len(text) + 1) - np.bincount((start + length)[equal], minlength=len(text) + 1)
+    covered = np.concatenate([[0], np.cumsum(depth) > 0, [0]]).astype(np.int8)
+    return np.flatnonzero(same == np.arange(len(same))), np.flatnonzero(np.diff(covered)).reshape(-1, 2)
+
+
 def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_000) -> DataFrame:
     """``docs`` (doc_id, text) without the bytes of any ``size``-byte string that starts at two places or more.
 
@@ -148,6 +159,11 @@ def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_00
             chosen = np.flatnonzero(repeated[back]) if len(keys) else np.zeros(0, np.int64)
             chosen = chosen[np.argsort(anchor[chosen], kind="stable")]
             text = data.tobytes()
+            kept, spans = distinct_pieces(text, first[chosen], count[chosen] + size - 1)
+            chosen = chosen[kept]
+            if len(spans):
+                # A group of its own, which passes the spans on.
+                rows.append((-1 - row["block"], row["block"], [], spans.astype("<i8").tobytes(), b"", b""))
             for bucket, at in split(anchor[chosen]):
                 start, length = first[chosen[at]], count[chosen[at]] + size - 1
                 pieces = b"".join(text[a : a + n] for a, n in zip(start.tolist(), length.tolist()))
@@ -159,6 +175,8 @@ def remove_repeats(docs: DataFrame, size: int = 200, block_bytes: int = 8_000_00
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names=names)
 
     def judge(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return pa.table({"block": table["block"], "spans": table["starts"]})
         rows = table.drop_columns("pieces").to_pylist()
         for r, pieces in zip(rows, table["pieces"]):
             r["view"] = memoryview(pieces.as_buffer())

@@ -13,7 +13,7 @@ from pulseboard.llm.exact_dedup import drop_exact_copies, exact_groups, grace_gr
 from pulseboard.llm.near_dup import drop_near_duplicates, near_duplicates
 from pulseboard.llm.ngram_lm import text_scores
 from pulseboard.llm.packing import best_fit, pack_documents
-from pulseboard.llm.repeats import remove_repeats
+from pulseboard.llm.repeats import distinct_pieces, remove_repeats
 from pulseboard.llm.suffixes import repeated_starts, suffix_array
 from pulseboard.llm.jobs import word_tokenizer
 from pulseboard.llm.toxicity import drop_toxic, toxicity_scores
@@ -95,6 +95,12 @@ def test_remove_repeats(docs):
         remove_repeats(docs, 20)
 
 
+def test_equal_pieces_of_a_block_are_sent_once():
+    text = b"abcd-abcd-xyz-abcd"
+    kept, spans = distinct_pieces(text, np.array([0, 5, 10, 14]), np.array([4, 4, 3, 4]))
+    assert kept.tolist() == [0, 2] and spans.tolist() == [[0, 4], [5, 9], [14, 18]]
+
+
 def test_suffix_array():
     random = np.random.default_rng(1)
     for letters in (1, 2, 250):
