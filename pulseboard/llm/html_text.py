@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,10 +51,19 @@ class Page:
     """A page as a list of text runs, with the elements around them."""
 
     def __init__(self, html: str):
+        self._parse(html, frozenset())
+        around = self._around_dropped_article()
+        if around:
+            self._parse(html, around)
+
+    def _parse(self, html: str, plain: frozenset[int]) -> None:
+        """Read the page; side marks of the elements ``plain`` do not count."""
         #: (text, kind, kept, ends a block before it)
         self.runs: list[tuple[str, int, bool]] = []
         #: Each element: first run, run after its last, name.
         self.elements: list[list] = []
+        #: Runs of text that are left out, without links.
+        self.dropped: list[int] = []
         open_: list[tuple[int, str, bool]] = []
         at = 0
         for found in _MARKUP.finditer(html):
@@ -68,7 +78,7 @@ class Page:
             if not found["end"]:
                 if found["attributes"].endswith("/"):
                     continue
-                side = self._is_side(name, found["attributes"], open_)
+                side = len(self.elements) not in plain and self._is_side(name, found["attributes"], open_)
                 open_.append((len(self.elements), name, side))
                 self.elements.append([len(self.runs), None, name])
             elif any(name == other for _, other, _ in open_):
@@ -95,8 +105,27 @@ class Page:
     def _text(self, text: str, open_: list[tuple[int, str, bool]]) -> None:
         if text:
             side = open_[-1][2] if open_ else False
-            linked = side or any(name == "a" for _, name, _ in open_)
-            self.runs.append((unescape(text), LINKED if linked else WORD, not side))
+            linked = any(name == "a" for _, name, _ in open_)
+            if side and not linked:
+                self.dropped.append(len(self.runs))
+            self.runs.append((unescape(text), LINKED if side or linked else WORD, not side))
+
+    def _around_dropped_article(self) -> frozenset[int]:
+        """Elements whose side mark cannot be meant for what they hold: the article, or nearly all running text."""
+        lost = [0] * (len(self.runs) + 1)
+        for i in self.dropped:
+            lost[i + 1] = len(self.runs[i][0].split())
+        lost = list(accumulate(lost))
+        if not lost[-1]:
+            return frozenset()
+        kept = sum(len(text.split()) for text, kind, _ in self.runs if kind == WORD)
+        words = lambda e: lost[e[1]] - lost[e[0]]
+        article = max((e for e in self.elements if e[2] in ARTICLE_ELEMENTS), key=words, default=None)
+        if article and words(article) > kept:
+            return frozenset(i for i, e in enumerate(self.elements) if e is not article and e[0] <= article[0] and e[1] >= article[1])
+        if lost[-1] > 9 * kept:
+            return frozenset(i for i, e in enumerate(self.elements) if 2 * words(e) > lost[-1])
+        return frozenset()
 
     def scores(self, weights: tuple[float, float, float]) -> list[float]:
         return [weights[TAG] if kind == TAG else weights[kind] * len(text.split()) for text, kind, _ in self.runs]

@@ -28,5 +28,11 @@ def test_page_text(spark):
     <p>One &amp; two<b>three</b> four five six seven.</p><div class="cookie-notice">We use cookies, ok?</div>
     <p>The last words of the text come here now.</div><div class="comments"><p>Great post, I liked reading this very much</p></div>"""
     assert Page(html).main_text(DEFAULT_WEIGHTS) == "A title One & twothree four five six seven. The last words of the text come here now."
+    # Made up: side words and forms around the whole page, with side elements inside.
+    article = "<p>One two three four five six seven eight.</p><div class=share>Tell your friends</div>"
+    inner = f"<nav>Home page</nav><article>{article}</article><div class=sidebar>More to read</div>"
+    for around in ('<div class="layout has-sidebar">{}</div>', "<form><div>{}</div></form>", '<form><div class="has-sidebar">{}</div></form>'):
+        for inside in (inner, f"<nav>Home page</nav><div>{article}</div>"):
+            assert Page(f"<body>{around.format(inside)}</body>").main_text(DEFAULT_WEIGHTS) == "One two three four five six seven eight."
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", ""), (4, "u", "< 5 > <")], "page_id long, url string, html string")
     assert {r.page_id: bool(r.text) for r in main_texts(pages, labelled=pages).collect()} == {1: True, 2: False, 3: False, 4: True}
