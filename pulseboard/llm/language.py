@@ -149,18 +149,18 @@ def identify(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.nda
     return best, share
 
 
-def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, max_rows: int = 2_000) -> DataFrame:
+def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, rows_per_language: int = 500) -> DataFrame:
     """``docs`` (doc_id, text, lang) with a predicted language: doc_id, lang_pred, score (0 to 1).
 
-    Learns from about ``max_rows`` of the rows with a language where ``usable``, a condition on doc_id, holds,
-    chosen by a hash of their id and read to the Spark driver.  Texts without letters, null and empty ones
+    Learns from rows with a language where ``usable``, a condition on doc_id, holds: all rows of a language with up
+    to ``rows_per_language``, about as many of any other, chosen by a hash of their id and read to the Spark driver.  Texts without letters, null and empty ones
     too, and all texts if there is nothing to learn from, get ``und`` and score 0.  Ties go to the first
     language by name.  ``vocabulary_path`` is a sentencepiece model file.  Other columns are ignored.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & usable)
-    number = known.select("lang").count()
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / max(number, 1)))
-    sample = known.where(picked).select("text", "lang").orderBy("lang", "text").toArrow()
+    number = known.groupBy("lang").agg(F.count("*").alias("of_lang"))
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < F.lit(2.0**40) * rows_per_language / F.col("of_lang")
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(number), "lang").where(picked).select("text", "lang").orderBy("lang", "text").toArrow()
     model = None
     if len(sample):
         model = fit_languages(sample["text"].combine_chunks(), sample["lang"].to_pylist(), vocabulary(vocabulary_path))

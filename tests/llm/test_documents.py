@@ -1,6 +1,7 @@
 """Document operators against brute force over small made-up rows, and over no rows."""
 
 import hashlib
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -16,6 +17,7 @@ from pulseboard.llm.packing import best_fit, pack_documents
 from pulseboard.llm.repeats import distinct_pieces, remove_repeats
 from pulseboard.llm.suffixes import repeated_starts, suffix_array
 from pulseboard.llm.jobs import word_tokenizer
+from pulseboard.llm.language import language_scores
 from pulseboard.llm.toxicity import drop_toxic, toxicity_scores
 
 
@@ -142,6 +144,14 @@ def test_toxicity_and_language_learn_from_few_rows(spark):
     assert drop_toxic(docs, labels).count() == 200
 
 
+def test_rare_languages_are_learned(spark):
+    # Made up: one labelled text in 12,000 is German.
+    rows = [(i, f"the cat sat on the mat {i}", "en") for i in range(12_000)] + [(20_000, "der hund lief schnell weg", "de"), (20_001, "der hund lief", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_scores(docs, F.lit(True), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert {r.doc_id: r.lang_pred for r in found.where("doc_id in (5, 20001)").collect()} == {5: "en", 20_001: "de"}
+
+
 def test_no_rows(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
