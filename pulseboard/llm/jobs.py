@@ -10,10 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.llm.alignment import align_tokens, count_links
 from pulseboard.llm.contamination import contamination
 from pulseboard.llm.exact_dedup import exact_groups
 from pulseboard.llm.html_text import main_texts
 from pulseboard.llm.language import language_scores
+from pulseboard.llm.minhash import near_duplicate_components
 from pulseboard.llm.near_dup import near_duplicates
 from pulseboard.llm.ngram_lm import text_scores
 from pulseboard.llm.packing import pack_documents
@@ -90,3 +92,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first one of all that share most of their word pairs, directly or through others."""
+    return near_duplicate_components(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, with a digest of the groups they form."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(table(spark, data_dir, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups")
+    return count_links(aligned)
