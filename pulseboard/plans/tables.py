@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pulseboard import config as C
 from pulseboard.operators.churn import churn_rule_scores
 from pulseboard.operators.features import event_profile, idle_days
+from pulseboard.operators.history import daily_activity
 from pulseboard.operators.master import master_table
 from pulseboard.operators.segments import segmented_accounts
 from pulseboard.operators.features import feature_event_rows
@@ -42,6 +43,7 @@ class Tables:
     """
 
     _stored_masters: dict = {}
+    _stored_days: dict = {}
 
     def __init__(
         self,
@@ -108,10 +110,19 @@ class Tables:
             Tables._stored_masters[key] = stored
         return stored
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Activity per account and day, stored once like the master table."""
+        key = self._master_key()[:3]
+        if key not in Tables._stored_days:
+            Tables._stored_days[key] = materialize(daily_activity(self.feature_events), "account-days")
+        return Tables._stored_days[key]
+
     @classmethod
     def forget_stored(cls) -> None:
-        """Drop the shared references to stored master tables."""
+        """Drop the shared references to stored master and daily tables."""
         cls._stored_masters.clear()
+        cls._stored_days.clear()
 
     @cached_property
     def feature_events(self) -> DataFrame:

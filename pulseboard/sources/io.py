@@ -136,7 +136,7 @@ def _latest_manifest(spark: SparkSession, dataset_dir: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file through Hadoop, so it lands on the cluster's shared storage.
 
     The text goes to a hidden name first (Spark readers skip names starting
@@ -179,7 +179,7 @@ def write_snapshot(df: DataFrame, dataset_dir: str, run_id: str, partition_by: t
         "run_id": run_id,
     }
     stamp = manifest["finished_at"].replace(":", "")
-    _write_small_file(spark, f"{dataset_dir}/{MANIFESTS}/{stamp}-{run_id}.json", json.dumps(manifest) + "\n")
+    write_small_file(spark, f"{dataset_dir}/{MANIFESTS}/{stamp}-{run_id}.json", json.dumps(manifest) + "\n")
     return manifest
 
 
@@ -190,13 +190,15 @@ def read_snapshot(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return spark.read.parquet(m["path"])
 
 
-def publish(df: DataFrame, dataset_dir: str) -> DataFrame:
+def publish(df: DataFrame, dataset_dir: str, partition_by: tuple = ()) -> DataFrame:
     """Store ``df`` as a new complete version of ``dataset_dir`` and read it back from there.
 
     Later readers get the stored rows with :func:`read_snapshot` without
     recomputing them.
     """
-    manifest = write_snapshot(df, dataset_dir, uuid.uuid4().hex[:12], count_rows=False)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # few files in each folder, large folders split
+    manifest = write_snapshot(df, dataset_dir, uuid.uuid4().hex[:12], partition_by, count_rows=False)
     return df.sparkSession.read.parquet(manifest["path"])
 
 
