@@ -18,8 +18,10 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -67,9 +69,9 @@ class Tokenizers:
             self.a[i] = token
         self.b = [self._piece(i) for i in range(self.model.vocab_size())]
         self.a_size, self.b_size = (np.array([len(t) for t in side]) for side in (self.a, self.b))
-        numbers = range(max(len(self.a), len(self.b)))
-        #: Ids as text before another token of their side, before the other side, and before the next group.
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in numbers]
+        self.ids = max(len(self.a), len(self.b))
+        #: Ids as text before another token of their side, before the other side, before the next group, and at the end.
+        self.written = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)])
 
     def _piece(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
@@ -84,7 +86,7 @@ class Tokenizers:
             long = len(text) > 5000 and _LONG_SPACE.search(text)
             ids = self.slow.encode(text, add_special_tokens=False).ids if long else self.fast.encode_ordinary(text)
             whole = text.encode()
-            same = len(whole) > 1 and b"".join(map(self.a.__getitem__, ids)) == whole == b"".join(map(self.b.__getitem__, b[i]))
+            same = len(whole) > 1 and self.fast.decode_bytes(ids) == whole == b"".join(map(self.b.__getitem__, b[i]))
             a.append(ids if same else [])
             b[i] = b[i] if same else []
         return a, b
@@ -93,8 +95,11 @@ class Tokenizers:
 def gallop(short: np.ndarray, long: np.ndarray, low: np.ndarray) -> np.ndarray:
     """For each of ``short`` the first place in ``long`` (both ascending) that is not smaller, from place ``low`` on.
 
-    All elements search at once.  Every element must have such a place.
+    Every eighth element searches first, and the others go on from the place it found; all of them search at once.
+    Every element must have such a place.
     """
+    if len(short) > 8:
+        low = np.maximum(low, np.repeat(gallop(short[::8], long, low[::8]), 8)[: len(short)])
     low, step = low.copy(), np.ones(len(short), np.int64)
     last = len(long) - 1
     far = np.flatnonzero(long[low] < short)
@@ -135,35 +140,36 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _aligned(texts: list[str], both: Tokenizers) -> list[pa.Array]:
     a_lists, b_lists = both.encode(texts)
     a_first, b_first = (np.concatenate([[0], np.cumsum([len(ids) for ids in side])]).astype(np.int64) for side in (a_lists, b_lists))
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64, int(first[-1])) for side, first in ((a_lists, a_first), (b_lists, b_first)))
+    a, b = (np.fromiter(chain.from_iterable(side), np.int64, int(first[-1])) for side, first in ((a_lists, a_first), (b_lists, b_first)))
     at_a, at_b = common_places(np.cumsum(both.a_size[a]), np.cumsum(both.b_size[b]), a_first, b_first)
     n_a, n_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
     first_a, first_b = at_a + 1 - n_a, at_b + 1 - n_b
     group_first = np.searchsorted(at_a, a_first)
 
-    # The groups in words: tokens of A, tokens of B, next group.
-    size = len(both.written) // 3
+    # The groups in words: tokens of A, tokens of B, next group.  Arrow keeps the words of a text side by side.
     line = np.empty(len(a) + len(b), np.int64)
     line[np.arange(len(a)) + np.repeat(first_b, n_a)] = a
     line[np.arange(len(b)) + np.repeat(at_a + 1, n_b)] = b
-    line[at_a + first_b] += size
-    line[at_a + at_b + 1] += 2 * size
-    written = list(map(both.written.__getitem__, line.tolist()))
-    cuts = (a_first + b_first).tolist()
-    groups = ["".join(written[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
+    line[at_a + first_b] += both.ids
+    line[at_a + at_b + 1] += 2 * both.ids
+    cuts = a_first + b_first
+    line[cuts[1:][np.diff(cuts) > 0] - 1] += both.ids
+    _, borders, letters = both.written.take(pa.array(line)).buffers()
+    borders = np.frombuffer(borders, np.int32, len(line) + 1)[cuts] if len(line) else np.zeros(len(cuts), np.int32)
+    groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(borders), letters or pa.py_buffer(b""))
 
     # Every token of A is linked with all tokens of B in its group.
     partners = np.repeat(n_b, n_a)
     row = np.repeat(np.repeat(np.arange(len(texts)), np.diff(group_first)), n_a * n_b)
     codes = np.repeat(a, partners) * _A + b[_ranges(np.repeat(first_b, n_a), partners)]
-    known, code = np.unique(codes, return_inverse=True)
+    code, known = pd.factorize(codes)
     found, times = np.unique(row * max(len(known), 1) + code, return_counts=True)
     row, code = np.divmod(found, max(len(known), 1))
     borders = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32))
     n_links = np.bincount(row, times, len(texts)).astype(np.int64)
     return [
         *(pa.array(x) for x in (np.diff(a_first), np.diff(b_first), np.diff(group_first), n_links)),
-        pa.array(groups, pa.string()),
+        groups,
         pa.ListArray.from_arrays(borders, pa.array(known[code])),
         pa.ListArray.from_arrays(borders, pa.array(times.astype(np.int32))),
     ]
