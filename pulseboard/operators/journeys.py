@@ -12,12 +12,14 @@ ordered by ``event_ts`` then ``event_id``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard import config as C
-from pulseboard.functions.columns import title_words, utc_date
+from pulseboard.functions.columns import MICROS_PER_DAY, title_words, utc_date
+from pulseboard.session import materialize
 
 
 # --- filters --------------------------------------------------------------------
@@ -40,6 +42,11 @@ def latest_event_ts(events: DataFrame) -> Column:
     return events.agg(F.max("event_ts")).scalar()
 
 
+def fixed_latest(rows: DataFrame, ts: str = "event_ts") -> Column:
+    """The latest time of ``rows`` as a constant, so that filters built on it reach the scan; null without rows."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(ts))).first()[0]).cast("long"))
+
+
 def within_days(latest: Column, days: int) -> Column:
     """Whether an event is at most ``days`` days older than ``latest``."""
     return F.col("event_ts") >= latest - F.make_interval(days=F.lit(days))
@@ -189,8 +196,9 @@ def event_summary(days: DataFrame, latest: Column) -> DataFrame:
     )
 
 
-def daily_event_volume(events: DataFrame) -> DataFrame:
-    return events.groupBy(utc_date("event_ts").alias("event_date")).agg(F.count(F.lit(1)).alias("event_count"))
+def daily_event_volume(counts: DataFrame) -> DataFrame:
+    """Events per day from counts ``n`` by event_date."""
+    return counts.groupBy("event_date").agg(F.sum("n").alias("event_count"))
 
 
 def daily_event_digest(events: DataFrame, n: int = 12) -> DataFrame:
@@ -227,9 +235,10 @@ def lifecycle_markers(accounts: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def top_event_types(events: DataFrame, n: int = 15) -> DataFrame:
-    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-    return counts.orderBy(F.col("events").desc(), F.col("event_type").asc()).limit(n)
+def top_event_types(counts: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` most frequent event types from counts ``n`` by event_type, ties by name."""
+    totals = counts.groupBy("event_type").agg(F.sum("n").alias("events"))
+    return totals.orderBy(F.col("events").desc(), F.col("event_type").asc()).limit(n)
 
 
 def first_event_sequences(events: DataFrame, k: int = 3) -> DataFrame:
@@ -255,21 +264,19 @@ def journey_transitions(sequences: DataFrame) -> DataFrame:
     return edges.groupBy("step", "source", "target").agg(F.count(F.lit(1)).alias("accounts"))
 
 
-def activity_by_weekday(events: DataFrame) -> DataFrame:
-    order = ((F.dayofweek("event_ts") + 5) % 7 + 1).cast("int")
+def activity_by_weekday(counts: DataFrame) -> DataFrame:
+    """Events per weekday from counts ``n`` by event_date, Monday first."""
+    order = ((F.dayofweek("event_date") + 5) % 7 + 1).cast("int")
     return (
-        events.groupBy(F.date_format("event_ts", "EEEE").alias("day_of_week"), order.alias("weekday_order"))
-        .agg(F.count(F.lit(1)).alias("events"))
+        counts.groupBy(F.date_format("event_date", "EEEE").alias("day_of_week"), order.alias("weekday_order"))
+        .agg(F.sum("n").alias("events"))
         .orderBy("weekday_order")
     )
 
 
-def activity_by_hour(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.hour("event_ts").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("events"))
-
-
-def recent_daily_activity(events: DataFrame) -> DataFrame:
-    return events.groupBy(utc_date("event_ts").alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
+def activity_by_hour(counts: DataFrame) -> DataFrame:
+    """Events per hour of the day from counts ``n`` by hour."""
+    return counts.groupBy("hour").agg(F.sum("n").alias("events"))
 
 
 def account_timeline(events: DataFrame, n: int = 100) -> DataFrame:
@@ -287,6 +294,23 @@ def account_timeline(events: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def case_files(profiles: DataFrame, events: DataFrame, n: int = 100) -> DataFrame:
+    """``profiles`` (see :func:`account_profile`) with event counts per type and the ``n`` latest events, newest first."""
+    per_type = events.groupBy("user_id", "event_type").count()
+    counts = per_type.groupBy("user_id").agg(
+        F.sum("count").alias("total_events"), F.map_from_entries(F.collect_list(F.struct("event_type", "count"))).alias("event_type_breakdown")
+    )
+    fields = ["event_id", "event_time", "event_type", "event_value_num", "event_value_txt"]
+    latest = account_timeline(events, n).groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("position", *fields))).alias("recent_events"))
+    shown = F.transform("recent_events", lambda e: F.struct(*[e[f].alias(f) for f in fields]))
+    return profiles.join(counts, "user_id", "left").join(latest, "user_id", "left").select(
+        *profiles.columns,
+        F.coalesce("total_events", F.lit(0)).cast("long").alias("total_events"),
+        F.coalesce("event_type_breakdown", F.create_map().cast("map<string,bigint>")).alias("event_type_breakdown"),
+        F.coalesce(shown, F.array()).alias("recent_events"),
+    )
+
+
 def lifecycle_net_growth(accounts: DataFrame, events: DataFrame) -> DataFrame:
     signups = accounts.groupBy(F.col("signup_date").alias("activity_date")).agg(F.count(F.lit(1)).alias("signup_count"))
     cancels = (
@@ -337,6 +361,34 @@ def approx_daily_active_accounts(events: DataFrame, rsd: float = 0.005) -> DataF
     )
 
 
+def _items(panel: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
+    return rows.select(F.lit(panel).alias("panel"), item.cast("string").alias("item"), F.col(value).cast("double").alias("value"))
+
+
+def journey_page(accounts: DataFrame, events: DataFrame, latest: Column) -> DataFrame:
+    """All panels of the journey page as rows of panel, item and value.
+
+    ``accounts`` are the chosen accounts, ``events`` their events within the chosen dates and ``latest`` the time of
+    the newest of them.  All counts come from one aggregate per account, day and type.
+    """
+    days = materialize(account_days(events), "journey-days")
+    summary = event_summary(days, latest)
+    totals = summary.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.coalesce(F.col(c), F.lit(0)).cast("double").alias("n")) for c in summary.columns])))
+    recent = account_days(events.where(within_days(latest, 7)))
+    steps = journey_transitions(first_event_sequences(events))
+    panels = [
+        _items("summary", totals, F.col("name"), "n"),
+        _items("event_type", top_event_types(days), F.col("event_type"), "events"),
+        _items("day", daily_event_volume(days), F.col("event_date"), "event_count"),
+        _items("recent_day", daily_event_volume(recent), F.col("event_date"), "event_count"),
+        _items("weekday", activity_by_weekday(days), F.col("day_of_week"), "events"),
+        _items("transition", steps, F.format_string("%d %s → %s", "step", "source", "target"), "accounts"),
+        _items("signup", accounts.groupBy("signup_date").count(), F.col("signup_date"), "count"),
+        _items("cancellation", daily_event_volume(days.where(F.col("event_type") == C.CANCELLED)), F.col("event_date"), "event_count"),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
 def event_calendar(events: DataFrame) -> DataFrame:
     """Events with their UTC ``event_date``, ``hour`` and full English ``day_of_week``."""
     return events.withColumns(

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators.churn import churn_labels as churn_label_table
+from pulseboard.operators.churn import churn_rule_scores
+from pulseboard.operators.master import master_table
 from pulseboard.operators.ml import model_table
 from pulseboard.operators.revenue import summary_stats
 from pulseboard.operators.retention import cohort_retention
 from pulseboard.plans.tables import Tables
-from pulseboard.session import work_dir
+from pulseboard.session import materialize, work_dir
 from pulseboard.sources import csv_ingest as CI
 from pulseboard.sources import io as IO
+from pulseboard.sources.event_cleaning import CleanLog
 from pulseboard.sources.inputs import read_table
 
 log = logging.getLogger(__name__)
@@ -51,6 +54,30 @@ def event_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_events(spark, drop, work_dir(spark, "event_ingest", key=data_dir))
 
 
+def csv_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, health and churn risk of every account of the CSV drops, from the two drops alone.
+
+    Both drops are ingested first, which stores their bad lines with a reason; the scored table is stored as well.
+    """
+    accounts, events = account_csv_ingest(spark, data_dir), event_csv_ingest(spark, data_dir)
+    scored = churn_rule_scores(materialize(master_table(accounts, events), "csv-master"))
+    uploaded = accounts.select("user_id", F.col("annual_revenue").alias("_revenue"))
+    table = scored.join(uploaded, "user_id").withColumn("annual_revenue", F.col("_revenue")).select(
+        "user_id",
+        "plan_type",
+        "annual_revenue",
+        "total_events",
+        "days_since_last_activity",
+        "health_score",
+        "health_tier",
+        "days_to_renewal",
+        "at_renewal_risk",
+        "churn_probability",
+        "churn_risk_tier",
+    )
+    return IO.publish(table, work_dir(spark, "csv_accounts", key=data_dir))
+
+
 def ingest_account_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """The same ingest from header CSV files (file name and line number recovered)."""
     return _ingest_accounts(spark, CI.read_csv_drop(spark, csv_path, CI.ACCOUNT_FIELDS), out_dir)
@@ -60,6 +87,15 @@ def ingest_event_files(spark: SparkSession, csv_path: str, out_dir: str) -> Data
     return _ingest_events(spark, CI.read_csv_drop(spark, csv_path, CI.EVENT_FIELDS), out_dir)
 
 
+def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the months of the log that have changed, and return all events with their reject_reason."""
+    t = Tables(spark, data_dir)
+    store = CleanLog(spark, work_dir(spark, "clean_events", key=data_dir))
+    changed = store.update(t.event_log, t.accounts)
+    log.info("cleaned %d changed months below %s", len(changed), store.folder)
+    return store.read()
+
+
 def event_export_table(events: DataFrame) -> DataFrame:
     """Events for download: stored values, timestamp as text, newest first (ties by id)."""
     return events.orderBy(F.col("event_ts").desc(), F.col("event_id").asc()).select(
@@ -168,10 +204,9 @@ def churn_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, max_age_hours: float = 24.0) -> DataFrame:
-    """Rebuild and store master, cohorts, predictions, events and users unless still fresh.
+    """Rebuild and store master, cohorts, predictions, events, users and the summary row unless still fresh.
 
-    The executive summary row is stored alongside for fast reads.  Returns one
-    row per reported dataset with the row count of its current version.
+    Returns one row per dataset with the row count of its current version.
     """
     if force:
         Tables.forget_stored()
@@ -183,10 +218,6 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, ma
         "predictions": (lambda: t.scored.select("user_id", "churn_probability", "churn_risk_tier"), ()),
         "events": (lambda: t.events.withColumn("event_month", F.date_format("event_ts", "yyyy-MM")), ("event_month",)),
         "users": (lambda: t.accounts, ()),
+        "summary": (lambda: summary_stats(t.scored, t.accounts), ()),
     }
-    result = IO.refresh_snapshots(spark, builders, out_dir, max_age_hours, force)
-    IO.refresh_snapshots(
-        spark, {"summary": (lambda: summary_stats(t.scored, t.accounts), ())}, out_dir, max_age_hours, force
-    )
-    return result
-
+    return IO.refresh_snapshots(spark, builders, out_dir, max_age_hours, force)

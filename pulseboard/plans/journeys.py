@@ -8,15 +8,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard import config as C
+from pulseboard.functions.columns import utc_date
 from pulseboard.operators import browse as B
 from pulseboard.operators import journeys as J
 from pulseboard.operators.health import HEALTH_COLUMNS
 from pulseboard.plans.tables import Tables
+from pulseboard.session import materialize
 from pulseboard.sources.inputs import distinct_events, known_account_events
 
 
@@ -24,11 +27,13 @@ from pulseboard.sources.inputs import distinct_events, known_account_events
 class Selection:
     """Events from ``start`` to ``end`` (both days included) of one account or of the accounts of a segment.
 
-    What is left out does not restrict; by default all events of known accounts are covered.
+    ``last_days`` keeps the events of that many days up to the latest event of any known account.  What is left out
+    does not restrict; by default all events of known accounts are covered.
     """
 
     start: dt.date | None = None
     end: dt.date | None = None
+    last_days: int | None = None
     user_id: int | None = None
     status: str | None = None
     plan_type: str | None = None
@@ -45,6 +50,10 @@ class Selection:
 EVERYTHING = Selection()
 
 
+def event_date() -> Column:
+    return utc_date("event_ts").alias("event_date")
+
+
 class _Chosen:
     """The tables that a selection covers."""
 
@@ -65,7 +74,11 @@ class _Chosen:
 
     def log(self) -> DataFrame:
         """The log as stored, in the chosen days and of the chosen account if there is one."""
-        return self.selection.accounts_of(J.events_between(self.tables.event_log, self.selection.start, self.selection.end))
+        log = J.events_between(self.tables.event_log, self.selection.start, self.selection.end)
+        if self.selection.last_days is not None:
+            known_days = known_account_events(self.tables.daily, self.tables.accounts)
+            log = log.where(J.within_days(J.fixed_latest(known_days, "last_ts"), self.selection.last_days))
+        return self.selection.accounts_of(log)
 
     def events(self, condition: Column | None = None) -> DataFrame:
         """One row per event of :meth:`log`; all conditions reach the scan."""
@@ -78,6 +91,10 @@ class _Chosen:
     def known(self, condition: Column | None = None) -> DataFrame:
         return self.keep(self.events(condition))
 
+    def counts(self, *keys: Column | str, condition: Column | None = None) -> DataFrame:
+        """The number ``n`` of chosen events per account and ``keys``; only these counts are joined to the accounts."""
+        return self.keep(self.events(condition).groupBy("user_id", *keys).agg(F.count(F.lit(1)).alias("n")))
+
     def latest(self) -> Column:
         """The time of the latest chosen event."""
         per_account = self.log().groupBy("user_id").agg(F.max("event_ts").alias("event_ts"))
@@ -111,7 +128,7 @@ def event_summary(spark: SparkSession, data_dir: str, selection: Selection = EVE
 
 
 def daily_event_volume(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return J.daily_event_volume(_Chosen(spark, data_dir, selection).known())
+    return J.daily_event_volume(_Chosen(spark, data_dir, selection).counts(event_date()))
 
 
 def daily_event_digest(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 12) -> DataFrame:
@@ -125,7 +142,7 @@ def lifecycle_markers(spark: SparkSession, data_dir: str, selection: Selection =
 
 
 def top_event_types(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 15) -> DataFrame:
-    return J.top_event_types(_Chosen(spark, data_dir, selection).known(), n)
+    return J.top_event_types(_Chosen(spark, data_dir, selection).counts("event_type"), n)
 
 
 def first_event_sequences(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -138,17 +155,19 @@ def journey_transitions(spark: SparkSession, data_dir: str, selection: Selection
 
 
 def activity_by_weekday(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return J.activity_by_weekday(_Chosen(spark, data_dir, selection).known())
+    return J.activity_by_weekday(_Chosen(spark, data_dir, selection).counts(event_date()))
 
 
 def activity_by_hour(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return J.activity_by_hour(_Chosen(spark, data_dir, selection).known())
+    hour = F.hour("event_ts").cast("int").alias("hour")
+    return J.activity_by_hour(_Chosen(spark, data_dir, selection).counts(hour))
 
 
 def recent_daily_activity(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, days: int = 7) -> DataFrame:
     """Events per day over the ``days`` days up to the latest chosen event."""
     chosen = _Chosen(spark, data_dir, selection)
-    return J.recent_daily_activity(chosen.known(J.within_days(chosen.latest(), days)))
+    recent = chosen.counts(event_date(), condition=J.within_days(chosen.latest(), days))
+    return J.daily_event_volume(recent).withColumnRenamed("event_count", "events")
 
 
 def account_timeline(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, n: int = 100) -> DataFrame:
@@ -171,6 +190,45 @@ def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFram
     return J.approx_daily_active_accounts(Tables(spark, data_dir).event_log)
 
 
+#: The inactive pro accounts of poor health in the first half of 2025.
+LOST_PRO_ACCOUNTS = Selection(dt.date(2025, 1, 1), dt.date(2025, 6, 30), status="inactive", plan_type="pro", health_tier="Red")
+#: Preset ranges of the journey page, in days up to the latest event.
+PRESET_RANGES = (30, 90, 180, 365)
+
+
+def _page_events(chosen: _Chosen) -> DataFrame:
+    """The chosen events without payloads, stored so that all panels share one scan of the log."""
+    return materialize(chosen.known().select("event_id", "user_id", "event_ts", "event_type"), "journey-events")
+
+
+def journey_page(spark: SparkSession, data_dir: str, selection: Selection = LOST_PRO_ACCOUNTS) -> DataFrame:
+    """The whole journey page for one choice of accounts and days: panel, item and value."""
+    chosen = _Chosen(spark, data_dir, selection)
+    events = _page_events(chosen)
+    return J.journey_page(chosen.accounts(), events, J.fixed_latest(events))
+
+
+def journey_ranges(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, ranges: Sequence[int] = PRESET_RANGES) -> DataFrame:
+    """The journey page for the last 30, 90, 180 and 365 days and for all time, by date_range."""
+    chosen = _Chosen(spark, data_dir, selection)
+    events = _page_events(chosen)
+    latest = J.fixed_latest(events)
+    pages = [("all", events), *((str(days), events.where(J.within_days(latest, days))) for days in ranges)]
+    return reduce(DataFrame.union, [J.journey_page(chosen.accounts(), rows, latest).select(F.lit(name).alias("date_range"), "*") for name, rows in pages])
+
+
+def account_case_file(spark: SparkSession, data_dir: str, user_id: int = 10001, n: int = 100) -> DataFrame:
+    """Profile, health, event counts and the ``n`` latest events of one account, for a support call.
+
+    Events come from a copy of the log sorted by account, whose file statistics let a call read only the account's
+    own part.  The copy is stored once for each state of the inputs.
+    """
+    chosen = _Chosen(spark, data_dir, Selection(user_id=user_id))
+    events = chosen.tables.events_by_account.where(F.col("user_id") == user_id)
+    profile = J.account_profile(chosen.accounts(), chosen.tables.master.select(*HEALTH_COLUMNS), events)
+    return J.case_files(profile, events, n)
+
+
 def event_browser(
     spark: SparkSession,
     data_dir: str,

@@ -20,7 +20,7 @@ from pulseboard.operators.history import daily_activity
 from pulseboard.operators.master import master_table
 from pulseboard.operators.segments import segmented_accounts
 from pulseboard.operators.features import feature_event_rows
-from pulseboard.session import materialize, stored_version
+from pulseboard.session import materialize, stored_version, work_dir
 from pulseboard.sources.inputs import (
     ACCOUNTS_TABLE,
     EVENTS_TABLE,
@@ -31,6 +31,7 @@ from pulseboard.sources.inputs import (
     read_raw_events,
     table_path,
 )
+from pulseboard.sources.io import publish, read_snapshot
 
 
 class Tables:
@@ -118,6 +119,19 @@ class Tables:
             Tables._stored_days[key] = materialize(daily_activity(self.feature_events), "account-days")
         return Tables._stored_days[key]
 
+    @cached_property
+    def events_by_account(self) -> DataFrame:
+        """One row per event, stored in the order of accounts, so that a filter on ``user_id`` skips most files.
+
+        Ranges are cut by account and time, so the events of a very busy account spread over several files.
+        """
+        folder = work_dir(self.spark, "events-by-account", key=f"{self.data_dir} {self.input_version()}")
+        try:
+            return read_snapshot(self.spark, folder)
+        except FileNotFoundError:
+            ordered = self.events.repartitionByRange("user_id", "event_ts").sortWithinPartitions("user_id", "event_ts")
+            return publish(ordered, folder)
+
     @classmethod
     def forget_stored(cls) -> None:
         """Drop the shared references to stored master and daily tables."""

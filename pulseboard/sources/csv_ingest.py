@@ -20,9 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pulseboard.session import ensure_utc
+from pulseboard.session import ensure_utc, materialize
 
 ACCOUNT_FIELDS = (
     "user_id",
@@ -51,39 +50,48 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 KEY_PATTERN = r"^[0-9]+$"
 
 
-def read_csv_drop(spark: SparkSession, path: str, fields: Sequence[str], max_columns: int = 64) -> DataFrame:
+def read_csv_drop(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read header CSV files, all fields as text, with file name and line number.
 
-    Each file's own header says where its columns are; a column that it lacks
-    is null, and columns beyond ``max_columns`` are not looked at.  Each file
-    split is numbered from its own rows; a table with one row per split (its
-    file, start offset, row count and first row) gives the offsets and the
-    headers, so line numbers are exact and no window spans a whole file.
-    Records are assumed not to contain line breaks inside quoted fields.
+    Each file's own header says where its columns are, however many it has; a column that it lacks is null.  Lines
+    are numbered inside each file split; a stored table with one row per split (its file, start offset, line count
+    and first line) gives the offsets and the headers, so line numbers are exact and no window spans a whole file.
+    Files are told apart by their full path.  Records are assumed not to contain line breaks inside quoted fields.
     """
     ensure_utc(spark)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = spark.read.option("mode", "PERMISSIVE").schema(schema).csv(path).select(
-        F.array(*schema.names).alias("_cells"),
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
     )
-    splits = raw.groupBy("file_name", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"), F.min_by("_cells", "_rid").alias("_top")
+    per_split = lines.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"), F.min_by("value", "_rid").alias("_top")
     )
-    of_file = Window.partitionBy("file_name").orderBy("_block")
+    splits = materialize(per_split, "csv-splits")
+    of_file = Window.partitionBy("_path").orderBy("_block")
     offsets = splits.select(
-        "file_name",
+        "_path",
         "_block",
         "_first",
         F.coalesce(F.sum("_n").over(of_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.transform(F.first("_top").over(of_file), lambda name: F.lower(F.trim(name))).alias("_header"),
+        F.first("_top").over(of_file).alias("_header"),
     )
+    # A header has at most one column more than it has commas.
+    width = 1 + (offsets.agg(F.max(F.length(F.regexp_replace("_header", "[^,]", "")))).first()[0] or 0)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+
+    def cells(line: str) -> Column:
+        parsed = F.from_csv(line, schema)
+        return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+
+    offsets = offsets.withColumn("_header", F.transform(cells("_header"), lambda name: F.lower(F.trim(name))))
     line_no = (F.col("_off") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("int")
-    rows = raw.join(offsets, ["file_name", "_block"]).withColumn("line_no", line_no).where(F.col("line_no") > 1)
-    cells = [F.get("_cells", F.array_position("_header", F.lit(f)).cast("int") - 1).alias(f) for f in fields]
-    return rows.select(*cells, "file_name", "line_no")
+    rows = lines.join(offsets, ["_path", "_block"]).withColumn("line_no", line_no)
+    rows = rows.where((F.col("line_no") > 1) & (F.trim("value") != "")).withColumn("_cells", cells("value"))
+    found = [F.get("_cells", F.array_position("_header", F.lit(f)).cast("int") - 1).alias(f) for f in fields]
+    return rows.select(*found, "file_name", "line_no")
 
 
 def _blank_to_null(c: str) -> Column:

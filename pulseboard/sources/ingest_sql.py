@@ -5,6 +5,8 @@ Written independently of the Spark ingest, over views ``account_upload`` and
 tests to check the typed tables.
 """
 
+from pulseboard.operators.features_sql import with_rule_churn
+
 ACCOUNT_CSV_INGEST_SQL = r"""
 WITH raw AS (
     SELECT file_name, line_no,
@@ -66,7 +68,36 @@ SELECT event_id, user_id, event_ts, event_type, event_value_num, event_value_txt
 """
 
 # Reference SQL by query name.
+CLEAN_EVENT_LOG_SQL = """
+WITH named AS (
+    SELECT DISTINCT * REPLACE (lower(trim(event_type, ' ')) AS event_type) FROM product_events
+)
+SELECT event_id, user_id, event_ts, event_type, event_value_num,
+       CASE WHEN event_type IN ('feature_adopted', 'training_attended') THEN lower(trim(event_value_txt, ' '))
+            ELSE event_value_txt END AS event_value_txt,
+       ingested_at,
+       CASE WHEN event_type NOT IN ('login', 'property_added', 'tenant_added', 'lease_signed', 'rent_payment_received',
+                                    'maintenance_request_created', 'report_generated', 'feature_adopted', 'training_attended',
+                                    'support_ticket_created', 'nps_response_submitted', 'subscription_cancelled') THEN 'unknown_type'
+            WHEN user_id NOT IN (SELECT user_id FROM accounts) THEN 'unknown_account' END AS reject_reason
+FROM named
+"""
+
+CSV_SOURCE_REFRESH_SQL = (
+    with_rule_churn(
+        """
+SELECT sc.user_id, sc.plan_type, a.annual_revenue, total_events, CAST(idle AS INTEGER) AS days_since_last_activity, health_score,
+       health_tier, CAST(days_to_renewal AS INTEGER) AS days_to_renewal, at_renewal_risk, churn_probability, churn_risk_tier
+FROM sc JOIN acc a USING (user_id)
+"""
+    )
+    .replace("FROM accounts", f"FROM ({ACCOUNT_CSV_INGEST_SQL})")
+    .replace("FROM product_events", f"FROM ({EVENT_CSV_INGEST_SQL})")
+)
+
 REFERENCE_SQL = {
+    "csv_source_refresh": CSV_SOURCE_REFRESH_SQL,
+    "clean_event_log": CLEAN_EVENT_LOG_SQL,
     "account_csv_ingest": ACCOUNT_CSV_INGEST_SQL,
     "event_csv_ingest": EVENT_CSV_INGEST_SQL,
 }

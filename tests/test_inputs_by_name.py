@@ -33,6 +33,17 @@ def test_csv_columns_are_read_by_name_in_every_file(spark):
     ]
 
 
+def test_wide_csv_files_and_equal_names(spark):
+    folder = tempfile.mkdtemp(prefix="csv-wide-")
+    # made-up files: 90 other columns come first, quoted commas, a blank line, one name in two folders
+    others = ",".join(f"x{i}" for i in range(90))
+    for day, user in ((1, "7"), (2, "8")):
+        os.mkdir(f"{folder}/day={day}")
+        _write(f"{folder}/day={day}", "f.csv", f'{others},user_id,plan_type\n{"," * 90}{user},"pro, old"\n\n{"," * 90}{user}0,\n')
+    drop = CI.read_csv_drop(spark, f"{folder}/*", ("user_id", "plan_type"))
+    assert sorted(map(tuple, drop.collect())) == [("7", "pro, old", "f.csv", 2), ("70", None, "f.csv", 4), ("8", "pro, old", "f.csv", 2), ("80", None, "f.csv", 4)]
+
+
 def test_inputs_load_from_csv_files(spark):
     folder = tempfile.mkdtemp(prefix="csv-inputs-")
     # made-up account and event

@@ -109,7 +109,7 @@ def test_snapshot_refresh_reuses_fresh_outputs(spark, sf001):
     first = {r.dataset: r.row_count for r in io_jobs.snapshot_refresh(spark, sf001).collect()}
     second = {r.dataset: r.row_count for r in io_jobs.snapshot_refresh(spark, sf001).collect()}
     assert first == second
-    assert set(first) == {"master", "cohorts", "predictions", "events", "users"}
+    assert set(first) == {"master", "cohorts", "predictions", "events", "users", "summary"}
     from pulseboard.session import work_dir
 
     folder = f"{work_dir(spark, 'snapshots', key=sf001)}/master/manifests"

@@ -132,6 +132,8 @@ JOBS = {
     "event_browser": journeys.event_browser,
     "metric_pairs": profiling.metric_pairs,
     "event_calendar": journeys.event_calendar,
+    "clean_event_log": io_jobs.clean_event_log,
+    "csv_source_refresh": io_jobs.csv_source_refresh,
     "account_csv_ingest": io_jobs.account_csv_ingest,
     "event_csv_ingest": io_jobs.event_csv_ingest,
     "event_profile": features.event_profile,
@@ -155,7 +157,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest",
+    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest", "clean_event_log", "csv_source_refresh",
      "segment_statistics", "describe_numeric", "metric_percentiles", "revenue_per_property", "training_impact",
      "event_profile", "daily_event_digest", "csm_roster", "unassigned_high_value", "adoption_kpis"],
 )
