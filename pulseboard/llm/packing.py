@@ -12,17 +12,19 @@ next block.  No rows are shuffled.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pulseboard.llm.textbytes import row_chunks
+
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
@@ -30,24 +32,27 @@ _ARROW = pa.schema(
 #: A piece of a document: doc_id, start, ids (little-endian uint32), tokens of its document.
 Piece = tuple[int | None, int, bytes, int]
 
-#: Characters that str.split() takes for white space but tokenizers do not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
-
-
 class WordCache:
     """Token ids of texts under a tokenizer that splits at white space, remembering each word's ids.
 
-    Natural text repeats its words, so most of it is looked up instead of tokenised.
+    Natural text repeats its words, so each distinct word of many texts is looked up or tokenised once.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.tokenizer.encode_special_tokens = True
-        upper, lower = (self.tokenizer.encode(s, add_special_tokens=False).ids for s in (ascii_uppercase, ascii_lowercase))
+        upper, lower = (self._plain(s) for s in (ascii_uppercase, ascii_lowercase))
         self.caseless = upper == lower
+        #: Whether the merges can be applied to ASCII letters as they are, without the steps before them.
+        self.direct = self._merged(ascii_lowercase) == lower
         self.ids: dict[str, bytes] = {}
 
+    def _plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(word)])
+
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 2000):
             part = words[at : at + 2000]
@@ -56,6 +61,9 @@ class WordCache:
 
     def _learn_letters(self, words: list[str]) -> None:
         """Words of letters only are one unit each, so many of them can be tokenised as one text."""
+        if self.caseless and self.direct:
+            self.ids.update((word, self._merged(word)) for word in words if word.isascii())
+            words = [word for word in words if not word.isascii()]
         for at in range(0, len(words), 2000):
             part = words[at : at + 2000]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
@@ -66,23 +74,39 @@ class WordCache:
             else:
                 self._learn(part)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian uint32 ids of each text."""
-        split = [[text] if _ODD_SPACE.search(text) else text.split() for text in texts]
+    def _learn_new(self, words: list[str]) -> None:
         if len(self.ids) > self.limit:
             self.ids.clear()
-        new = set().union(*split).difference(self.ids)
+        new = [word for word in words if word not in self.ids]
         # Letters and closing marks are separate units, so "Word," is "word" and ",".
-        cores, marks = {}, {}
+        cores, marks, others = {}, {}, []
         for word in new:
             core = word.rstrip(".,")
             if core.isalpha():
                 cores[word], marks[word] = core.lower() if self.caseless and core.isascii() else core, word[len(core) :]
+            else:
+                others.append(word)
         self._learn_letters(list(set(cores.values()).difference(self.ids)))
-        self._learn(list((new.difference(cores) | set(marks.values()) - {""}).difference(self.ids)))
+        self._learn(list(set(others).union(marks.values()).difference(self.ids)))
         for word, core in cores.items():
             self.ids[word] = self.ids[core] + self.ids[marks[word]] if marks[word] else self.ids[core]
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian uint32 ids of each text."""
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn_new(distinct)
+        found = [self.ids[word] for word in distinct]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        # Where the ids of a word lie among those of the distinct words, less where they go.
+        moves = (np.cumsum(sizes) - sizes)[word] - (ends - sizes[word])
+        placed = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(moves, sizes[word])].tobytes()
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
+        borders = [0, *(4 * np.concatenate([[0], ends])[last]).tolist()]
+        return [placed[a:b] for a, b in zip(borders, borders[1:])]
 
 
 class OpenWindows:
@@ -175,9 +199,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: in
 
     def pieces(batches: Iterable[pa.RecordBatch], cache: WordCache) -> Iterator[Piece]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                for doc_id, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1).to_pylist())):
+            for at, _, offsets in row_chunks(batch.column(1), 16_000_000):
+                part = batch.slice(at, len(offsets) - 1)
+                for doc_id, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1))):
                     ids += end
                     for start in range(0, len(ids), 4 * size):
                         yield doc_id, start // 4, ids[start : start + 4 * size], len(ids) // 4
