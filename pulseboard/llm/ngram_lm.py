@@ -1,19 +1,23 @@
-"""Language-model scores from a weighted back-off automaton over word pairs.
+"""Language-model scores from a weighted back-off automaton over runs of up to three words.
 
-The states are the words of the training texts.  A state has an arc for each
-word that followed it, weighted with the smoothed probability of the pair, and
-a failure arc to the start state, whose arcs hold the single words.  A text is
+The states are the contexts seen in training: the start state (no word), single
+words and word pairs.  A state has an arc for each word that followed it, weighted
+with the smoothed probability of that word, and a failure arc to the context
+without its first word, whose weight comes from the state's own count.  A text is
 read once from left to right: each token takes the arc of the current state, or
-the failure arc and then the start state's arc, and their logarithms add up.
+failure arcs until a state has one, and the logarithms of all weights add up.
 
 The automaton of a large corpus fits on no machine, so texts are grouped into
 blocks and each block gets the part that its texts can reach:
 
 1. Blocks of texts are stored as numbered words.
-2. Each block sends its distinct words and pairs, with their training counts, to
-   buckets by hash.  A bucket adds up the counts of all blocks and answers each
+2. Each block sends its distinct words, pairs and triples, with their training counts,
+   to buckets by hash.  A bucket adds up the counts of all blocks and answers each
    of them.  Even the commonest pair is one entry per block.
-3. Each block builds its part of the automaton from the answers and scores its texts.
+3. Each block builds its part of the automaton from the answers and reads its texts.
+
+Within a bucket, pairs and triples are told apart by 40 bits of their hash: one in
+100,000 shares its count with another if a bucket holds ten million of them.
 """
 
 from __future__ import annotations
@@ -30,10 +34,12 @@ from pulseboard.llm.textbytes import SPACED_WORDS, mix, row_chunks, split_words
 from pulseboard.session import materialize
 
 END = np.uint64(1)
-WORDS, PAIRS = 0, 1
+WORDS, PAIRS, TRIPLES = KINDS = 0, 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 #: Bytes of a hash sent within its bucket.
-_KEPT = {WORDS: 8, PAIRS: 5}
+_KEPT = {WORDS: 8, PAIRS: 5, TRIPLES: 5}
+#: Tokens that the automaton reads of one text before the next run of them starts.
+_RUN = 256
 
 
 def planes(values: np.ndarray, size: int) -> bytes:
@@ -49,43 +55,102 @@ def unplaned(data: bytes, size: int) -> np.ndarray:
 
 
 class Block:
-    """Texts as positions in their sorted distinct words; every text ends with END."""
+    """Texts as positions in their sorted distinct words; every text ends with END, which also stands before it.
+
+    A pair is ``first word * number of words + second word``, a triple ``place of its first pair * number
+    of words + third word``; both are sorted.
+    """
 
     def __init__(self, words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, train: np.ndarray):
         self.words, self.tokens, self.sizes = words, tokens, sizes
+        self.first = np.cumsum(sizes) - sizes
+        self.end = int(np.searchsorted(words, END))
         trained = np.repeat(train, sizes)
-        self.before = np.empty_like(tokens)
-        self.before[1:] = tokens[:-1]
-        if len(tokens):
-            self.before[0] = np.searchsorted(words, END)
-        pairs = mix(words[self.before] * _STEP + words[tokens])
-        self.pairs, self.pair_of = np.unique(pairs, return_inverse=True)
+        before = np.insert(tokens[:-1], 0, self.end)
+        self.pairs, pair_of = np.unique(before * len(words) + tokens, return_inverse=True)
+        later = np.delete(np.arange(len(tokens)), self.first)
+        self.triples, triple_of = np.unique(pair_of[later - 1] * len(words) + tokens[later], return_inverse=True)
         self.counts = {
-            WORDS: np.bincount(tokens, trained, len(words)).astype(np.uint64),
-            PAIRS: np.bincount(self.pair_of, trained, len(self.pairs)).astype(np.uint64),
+            WORDS: np.bincount(tokens, trained, len(words)),
+            PAIRS: np.bincount(pair_of, trained, len(self.pairs)),
+            TRIPLES: np.bincount(triple_of, trained[later], len(self.triples)),
         }
 
-    def keys(self, kind: int) -> np.ndarray:
-        return self.words if kind == WORDS else self.pairs
+    def hashes(self, kind: int) -> np.ndarray:
+        if kind == WORDS:
+            return self.words
+        before, word = np.divmod(self.pairs if kind == PAIRS else self.triples, len(self.words))
+        return mix(self.hashes(kind - 1)[before] * _STEP + self.words[word])
 
-    def scores(self, words: np.ndarray, pairs: np.ndarray, n: int, v: int, fall: float) -> tuple[np.ndarray, ...]:
-        """Known tokens, base and model log10 probability of each text, given corpus counts of words and pairs."""
-        single = (words + 0.5) / (n + 0.5 * (v + 1))
-        state, base = words[self.before], single[self.tokens]
-        arc = (1 - fall) * pairs[self.pair_of] / np.maximum(state, 1) + fall * base
-        chance = np.where(state > 0, arc, base)
-        first = np.cumsum(self.sizes) - self.sizes
-        add = lambda x: np.add.reduceat(x, first)
-        return add((words[self.tokens] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))
 
+class Automaton:
+    """The states and arcs that the texts of a block can reach.
+
+    State 0 is the start, then come the block's words and its pairs.  An arc's key is ``state * number of
+    words + word``.  ``counts`` are those of the whole corpus, ``n`` its tokens and ``v`` its distinct ones.
+    """
 
-def text_scores(docs: DataFrame, trains: Column, fall: float = 0.8, block_bytes: int = 12_000_000) -> DataFrame:
+    def __init__(self, block: Block, counts: dict[int, np.ndarray], n: int, v: int, pull: tuple[float, float]):
+        self.size = size = len(block.words)
+        words, pairs, triples = (counts[kind] for kind in KINDS)
+        before, last = np.divmod(block.pairs, size)
+        pair, word = np.divmod(block.triples, size)
+        ends_in = np.searchsorted(block.pairs, last[pair] * size + word)
+        self.single = (words + 0.5) / (n + 0.5 * (v + 1))
+        double = (pairs + pull[0] * self.single[last]) / (words[before] + pull[0])
+        triple = (triples + pull[1] * double[ends_in]) / (pairs[pair] + pull[1])
+        two, three = np.flatnonzero(pairs), np.flatnonzero(triples)
+        self.keys = np.concatenate([np.arange(size), block.pairs[two] + size, block.triples[three] + size * (1 + size)])
+        self.weights = np.log10(np.concatenate([self.single, double[two], triple[three]]))
+        self.targets = np.concatenate([1 + np.arange(size), 1 + size + two, 1 + size + ends_in[three]])
+        self.failure = np.concatenate([np.zeros(1 + size, np.int64), 1 + last])
+        self.failure_weights = np.log10(np.concatenate([[1], pull[0] / (words + pull[0]), pull[1] / (pairs + pull[1])]))
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and the new states when each state reads its word."""
+        states, total, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(waiting):
+            key = states[waiting] * self.size + words[waiting]
+            arc = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[arc] == key
+            done, arc, waiting = waiting[found], arc[found], waiting[~found]
+            total[done] += self.weights[arc]
+            states[done] = self.targets[arc]
+            total[waiting] += self.failure_weights[states[waiting]]
+            states[waiting] = self.failure[states[waiting]]
+        return total, states
+
+    def read(self, block: Block) -> np.ndarray:
+        """log10 probability of each text.
+
+        All texts are read side by side.  A long one is read in several runs: as no state holds more than
+        two words, the two tokens before a run lead to its first state.
+        """
+        runs = -(-block.sizes // _RUN)
+        text = np.repeat(np.arange(len(runs)), runs)
+        begin = _RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+        length = np.minimum(block.sizes[text] - begin, _RUN)
+        order = np.argsort(-length, kind="stable")
+        text, begin, length = text[order], begin[order], length[order]
+        at, states = block.first[text] + begin, np.full(len(text), 1 + block.end)
+        inner = np.flatnonzero(begin)
+        _, known = self.step(np.zeros(len(inner), np.int64), block.tokens[at[inner] - 2])
+        _, states[inner] = self.step(known, block.tokens[at[inner] - 1])
+        total = np.zeros(len(text))
+        for place in range(int(length.max(initial=0))):
+            reading = int(np.searchsorted(-length, -place))
+            weights, states = self.step(states[:reading], block.tokens[at[:reading] + place])
+            total[:reading] += weights
+        return np.bincount(text, total, len(runs))
+
+
+def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20.0, 4.0), block_bytes: int = 12_000_000) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text) under counts from those where ``trains`` holds.
 
     Tokens are runs of non-space characters with A-Z lower-cased, then one end.  Columns: doc_id, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (single words with 0.5 added to each count and
-    one more word for all unknown ones) and score (pairs, with ``fall`` of each state's weight on its failure
-    arc).  A null text is an empty one and has only its end.  Repeated rows are counted and scored as often
+    one more word for all unknown ones) and score (the automaton's).  A state seen ``c`` times gives ``p / (c + p)``
+    of its weight to its failure arc, where ``p`` is ``pull[0]`` for single words and ``pull[1]`` for pairs.  A null text is an empty one and has only its end.  Repeated rows are counted and scored as often
     as they occur; a null ``trains`` counts as false.  Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -120,21 +185,24 @@ def text_scores(docs: DataFrame, trains: Column, fall: float = 0.8, block_bytes:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for place in range(len(batch)):
+                row = batch.slice(place, 1).to_pylist()[0]
                 block = read(row)
-                for kind in (WORDS, PAIRS):
-                    keys, rows = block.keys(kind), []
-                    cuts = np.searchsorted(keys, np.array([b * width for b in range(1, buckets)], np.uint64))
-                    for bucket, at in enumerate(np.split(np.arange(len(keys)), cuts)):
+                for kind in KINDS:
+                    keys, rows = block.hashes(kind), []
+                    order = np.argsort(keys)
+                    cuts = np.searchsorted(keys, np.array([b * width for b in range(1, buckets)], np.uint64), sorter=order)
+                    for bucket, at in enumerate(np.split(order, cuts)):
                         if len(at):
                             inner = keys[at] - np.uint64(bucket * width)
                             inner >>= np.uint64(max(0, width.bit_length() - 8 * _KEPT[kind]))
                             rows.append((bucket, row["block"], kind, planes(inner, _KEPT[kind]), planes(block.counts[kind][at], 4)))
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
+                    if rows:
+                        yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
         rows, out = table.to_pylist(), []
-        for kind in (WORDS, PAIRS):
+        for kind in KINDS:
             own = [r for r in rows if r["kind"] == kind]
             if own:
                 keys = [unplaned(r["keys"], _KEPT[kind]) for r in own]
@@ -156,8 +224,14 @@ def text_scores(docs: DataFrame, trains: Column, fall: float = 0.8, block_bytes:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         block, found = read(row), sorted(right.to_pylist(), key=lambda r: (r["kind"], r["bucket"]))
-        words, pairs = (np.concatenate([unplaned(r["totals"], 5) for r in found if r["kind"] == kind]).astype(float) for kind in (WORDS, PAIRS))
-        known, base, model = block.scores(words, pairs, n, v, fall)
+        counts = {}
+        for kind in KINDS:
+            totals = [unplaned(r["totals"], 5) for r in found if r["kind"] == kind]
+            counts[kind] = np.zeros(len(block.counts[kind]))
+            counts[kind][np.argsort(block.hashes(kind))] = np.concatenate(totals) if totals else 0
+        automaton = Automaton(block, counts, n, v, pull)
+        known, base = (np.add.reduceat(x[block.tokens], block.first) for x in ((counts[WORDS] > 0).astype(np.int64), np.log10(automaton.single)))
+        model = automaton.read(block)
         columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(block.sizes), pa.array(known), pa.array(np.full(len(known), n)), pa.array(base), pa.array(model)]
         return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

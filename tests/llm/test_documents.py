@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulseboard.llm.contamination import contamination, drop_contaminated
 from pulseboard.llm.exact_dedup import drop_exact_copies, exact_groups, grace_groups
@@ -123,6 +124,41 @@ def test_text_scores(docs):
     assert found[3].score > found[3].base_score
 
 
+def test_text_scores_follow_the_back_off_rule(spark):
+    # Made up: few words, so that pairs and triples repeat; one text is longer than a run of the automaton.
+    random = np.random.default_rng(5)
+    texts = [" ".join(random.choice(list("abcdefgh"), size)) for size in (1, 2, 3, 40, 700, 5)] + [None, "a zz b", "zz zz a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pull, seen = (20.0, 4.0), Counter()
+    for text in texts[:6]:
+        tokens = ["", *text.split(), ""]
+        seen.update(tuple(tokens[i : i + size]) for size in (1, 2, 3) for i in range(len(tokens) - size + 1) if size > 1 or i)
+    single = [count for run, count in seen.items() if len(run) == 1]
+    n, v = sum(single), len(single)
+
+    def chance(run):
+        if len(run) == 1:
+            return (seen[run] + 0.5) / (n + 0.5 * (v + 1))
+        p = pull[len(run) - 2]
+        return (seen[run] + p * chance(run[1:])) / (seen[run[:-1]] + p)
+
+    for r in text_scores(docs, F.col("doc_id") < 6, pull, block_bytes=300).collect():
+        tokens = ["", *(texts[r.doc_id] or "").split(), ""]
+        assert r.score == pytest.approx(sum(np.log10(chance(tuple(tokens[max(0, i - 2) : i + 1]))) for i in range(1, len(tokens))))
+
+
+def test_packed_ids_are_those_of_the_tokenizer(spark, docs):
+    # Made up: control strings, odd white space and letters whose case or form changes.
+    odd = ["<|endoftext|> hi<|startoftext|>.", "<|ENDOFTEXT|>", "x\x1cy \x1f, z", "a\u00a0b\t\tc\r\n\nd", "\u0130stanbul. \u03a3\u0391\u03a3, e\u0301", "don't... 12,3"]
+    rows = [(100 + i, text) for i, text in enumerate(odd)]
+    texts = docs.select("doc_id", "text").where("doc_id <> 7").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    plain = Tokenizer.from_file(word_tokenizer())
+    found = defaultdict(list)
+    for r in sorted(pack_documents(texts, word_tokenizer(), size=64).collect(), key=lambda r: r.start):
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert found == {r.doc_id: [*plain.encode(r.text or "", add_special_tokens=False).ids, 2] for r in texts.where("doc_id is not null").collect()}
+
+
 def test_packing(docs):
     rows = pack_documents(docs, word_tokenizer(), size=64).collect()
     assert Counter(r.doc_id for r in rows if r.start == 0)[7] == 2
