@@ -36,7 +36,7 @@ from pulseboard.session import materialize
 END = np.uint64(1)
 WORDS, PAIRS, TRIPLES = KINDS = 0, 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C13)
-#: Bytes of a hash sent within its bucket.
+#: Bytes of a hash sent within its bucket, as the difference to the one before.
 _KEPT = {WORDS: 8, PAIRS: 5, TRIPLES: 5}
 #: Tokens that the automaton reads of one text before the next run of them starts.
 _RUN = 256
@@ -144,7 +144,7 @@ class Automaton:
         return np.bincount(text, total, len(runs))
 
 
-def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20.0, 4.0), block_bytes: int = 12_000_000) -> DataFrame:
+def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20.0, 4.0), block_bytes: int = 6_000_000) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text) under counts from those where ``trains`` holds.
 
     Tokens are runs of non-space characters with A-Z lower-cased, then one end.  Columns: doc_id, n_tokens,
@@ -168,7 +168,7 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "doc_ids", "train", "sizes", "words", "tokens"])
 
         for batch in batches:
-            for row, data, offsets in row_chunks(batch.column(1)):
+            for row, data, offsets in row_chunks(batch.column(1), 2_000_000):
                 found = split_words(data, offsets, SPACED_WORDS)
                 ids = batch.column(0).slice(row, len(offsets) - 1).to_pylist()
                 train = np.array(batch.column(2).slice(row, len(offsets) - 1).to_pylist(), bool)
@@ -196,7 +196,7 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
                         if len(at):
                             inner = keys[at] - np.uint64(bucket * width)
                             inner >>= np.uint64(max(0, width.bit_length() - 8 * _KEPT[kind]))
-                            rows.append((bucket, row["block"], kind, planes(inner, _KEPT[kind]), planes(block.counts[kind][at], 4)))
+                            rows.append((bucket, row["block"], kind, planes(np.diff(inner, prepend=np.uint64(0)), _KEPT[kind]), planes(block.counts[kind][at], 4)))
                     if rows:
                         yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
 
@@ -205,7 +205,7 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
         for kind in KINDS:
             own = [r for r in rows if r["kind"] == kind]
             if own:
-                keys = [unplaned(r["keys"], _KEPT[kind]) for r in own]
+                keys = [np.cumsum(unplaned(r["keys"], _KEPT[kind])) for r in own]
                 distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
                 total = np.bincount(back, np.concatenate([unplaned(r["counts"], 4) for r in own]), len(distinct)).astype(np.uint64)
                 ends = np.cumsum([len(k) for k in keys])
