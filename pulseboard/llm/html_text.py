@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import accumulate
@@ -41,6 +42,14 @@ SIDE_WORDS = frozenset(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag, or whose end tag pages often leave out.
 UNNESTED = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th thead tbody option".split())
+#: Elements whose end tag may be missing, with the tags beside or around them that end them; a paragraph ends at any block.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr", "tbody", "thead"}, "th": {"td", "th", "tr", "tbody", "thead"},
+    "tr": {"tr", "tbody", "thead"}, "p": None,
+}
+
+#: Text of fewer words outside all marked elements is a site's name or the like, not an article.
+SITE_NAME_WORDS = 10
 
 #: Kinds of tokens.
 WORD, LINKED, TAG = range(3)
@@ -65,6 +74,11 @@ class Page:
         #: Runs of text that are left out, without links.
         self.dropped: list[int] = []
         open_: list[tuple[int, str, bool]] = []
+        #: How many elements of each name are open, and how many have a side mark but no side name.
+        self._names: Counter[str] = Counter()
+        self._marked = 0
+        #: Open elements of ENDED_BY with a side mark: name, number of elements open around them.
+        self._loose: list[tuple[str, int]] = []
         at = 0
         for found in _MARKUP.finditer(html):
             self._text(html[at : found.start()], open_)
@@ -73,45 +87,56 @@ class Page:
             if not name:
                 continue
             self.runs.append(("" if name in INLINE else " ", TAG, True))
+            if self._loose and name not in INLINE:
+                ends = lambda other: other == name or ENDED_BY[other] is None or name in ENDED_BY[other]
+                self._loose = [(other, depth) for other, depth in self._loose if depth < len(open_) or not ends(other)]
             if name in UNNESTED:
+                if name in ENDED_BY and not found["end"] and any(word in SIDE_WORDS for word in _hints(found["attributes"])):
+                    self._loose.append((name, len(open_)))
                 continue
             if not found["end"]:
                 if found["attributes"].endswith("/"):
                     continue
                 side = len(self.elements) not in plain and self._is_side(name, found["attributes"], open_)
                 open_.append((len(self.elements), name, side))
+                self._names[name] += 1
+                self._marked += side and name not in SIDE_ELEMENTS
                 self.elements.append([len(self.runs), None, name])
-            elif any(name == other for _, other, _ in open_):
+            elif self._names[name]:
                 while open_:
-                    element, other, _ = open_.pop()
+                    element, other, side = open_.pop()
                     self.elements[element][1] = len(self.runs)
+                    self._names[other] -= 1
+                    self._marked -= side and other not in SIDE_ELEMENTS
                     if other == name:
                         break
+                self._loose = [(other, depth) for other, depth in self._loose if depth <= len(open_)]
         self._text(html[at:], open_)
         for element in self.elements:
             element[1] = len(self.runs) if element[1] is None else element[1]
 
-    @staticmethod
-    def _is_side(name: str, attributes: str, open_: list[tuple[int, str, bool]]) -> bool:
-        if name in ARTICLE_ELEMENTS and not any(word in SIDE_WORDS for word in _hints(attributes)):
-            return any(side and other not in SIDE_ELEMENTS for _, other, side in open_)
-        inside = open_[-1][2] if open_ else False
-        if inside or name in SIDE_ELEMENTS:
+    def _inside_side(self, open_: list[tuple[int, str, bool]]) -> bool:
+        return bool(open_ and open_[-1][2]) or bool(self._loose and self._loose[-1][1] == len(open_))
+
+    def _is_side(self, name: str, attributes: str, open_: list[tuple[int, str, bool]]) -> bool:
+        hinted = any(word in SIDE_WORDS for word in _hints(attributes))
+        if name in ARTICLE_ELEMENTS and not hinted:
+            return self._marked > 0
+        if self._inside_side(open_) or name in SIDE_ELEMENTS:
             return True
         if name == "header":
-            return not any(other in ARTICLE_ELEMENTS for _, other, _ in open_)
-        return name not in ("html", "body") and any(word in SIDE_WORDS for word in _hints(attributes))
+            return not any(self._names[other] for other in ARTICLE_ELEMENTS)
+        return name not in ("html", "body") and hinted
 
     def _text(self, text: str, open_: list[tuple[int, str, bool]]) -> None:
         if text:
-            side = open_[-1][2] if open_ else False
-            linked = any(name == "a" for _, name, _ in open_)
+            side, linked = self._inside_side(open_), self._names["a"] > 0
             if side and not linked:
                 self.dropped.append(len(self.runs))
             self.runs.append((unescape(text), LINKED if side or linked else WORD, not side))
 
     def _around_dropped_article(self) -> frozenset[int]:
-        """Elements whose side mark cannot be meant for what they hold: the article, or nearly all running text."""
+        """Elements whose side mark cannot be meant for what they hold: the article, or all text but a site's name."""
         lost = [0] * (len(self.runs) + 1)
         for i in self.dropped:
             lost[i + 1] = len(self.runs[i][0].split())
@@ -123,7 +148,7 @@ class Page:
         article = max((e for e in self.elements if e[2] in ARTICLE_ELEMENTS), key=words, default=None)
         if article and words(article) > kept:
             return frozenset(i for i, e in enumerate(self.elements) if e is not article and e[0] <= article[0] and e[1] >= article[1])
-        if lost[-1] > 9 * kept:
+        if not article and kept < SITE_NAME_WORDS and lost[-1] > 9 * kept:
             return frozenset(i for i, e in enumerate(self.elements) if 2 * words(e) > lost[-1])
         return frozenset()
 
@@ -176,12 +201,12 @@ def main_texts(pages: DataFrame, labelled: DataFrame | None = None, max_labelled
 
     Character references are decoded, white space becomes one space and blocks are joined by one.  A null or
     empty page, and one without running text, has an empty text.  ``labelled`` (html) are pages that mark
-    their article by an element, of which ``max_labelled`` are read to fit the weights; without them fixed
+    their article by an element, of which ``max_labelled``, chosen by a hash, are read to fit the weights; without them fixed
     weights are used.  Repeated rows are kept; other columns are ignored.
     """
     weights = DEFAULT_WEIGHTS
     if labelled is not None:
-        marked = labelled.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html").limit(max_labelled)
+        marked = labelled.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html").orderBy(F.xxhash64("html"), "html").limit(max_labelled)
         weights = fit_weights(marked.toArrow()["html"].to_pylist())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,3 +36,21 @@ def test_page_text(spark):
             assert Page(f"<body>{around.format(inside)}</body>").main_text(DEFAULT_WEIGHTS) == "One two three four five six seven eight."
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", ""), (4, "u", "< 5 > <")], "page_id long, url string, html string")
     assert {r.page_id: bool(r.text) for r in main_texts(pages, labelled=pages).collect()} == {1: True, 2: False, 3: False, 4: True}
+
+
+def test_comments_and_marked_items_are_no_article():
+    # Made up: a short article with many comments; adverts and notices in elements whose end tags may be missing.
+    article = "<h1>A title</h1><p>One two three four five six seven eight nine ten eleven twelve.</p>"
+    comments = "<div class=comments>" + "<p>I liked reading this very much indeed</p>" * 40 + "</div>"
+    expected = "A title One two three four five six seven eight nine ten eleven twelve."
+    for page in (f"<article>{article}</article>{comments}", f"<article>{article}{comments}</article>", f"<div id=text>{article}</div>{comments}"):
+        assert Page(f"<body>{page}</body>").main_text(DEFAULT_WEIGHTS) == expected
+    marked = '<p class="advert">Buy this now<p>Thirteen <b>fourteen</b>.</p><ul><li class="share"><p>Tell</p> friends<li>Fifteen</ul><p class="cookie-notice">We use cookies</p>'
+    table = "<table><tr><td class=ad>Cheap <i>shoes</i><td>Sixteen</tr></table>"
+    assert Page(f"<body><article>{article}{marked}{table}</article>").main_text(DEFAULT_WEIGHTS) == expected + " Thirteen fourteen. Fifteen Sixteen"
+
+
+def test_unclosed_elements_take_linear_time():
+    # Made up: a hundred thousand elements that never end.
+    page = Page("<article>" + "<div>word </span>" * 100_000)
+    assert page.main_text((3.0, -1.0, -1.0)).count("word") == 100_000
