@@ -148,6 +148,9 @@ def drop_exact_copies(docs: DataFrame, memory: int = 64_000_000) -> DataFrame:
     """
     no_id = F.lit(-(2**63)).cast("long")
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), 256)
-    best = text_groups(docs, memory).select(F.col("text_sha256").alias("_sha"), F.coalesce("keep_id", no_id).alias("_id"))
-    rows = docs.withColumns({"_sha": digest, "_id": F.coalesce(F.col("doc_id").cast("long"), no_id)})
-    return rows.join(best, ["_sha", "_id"], "left_semi").dropDuplicates(["_sha", "_id"]).select(*docs.columns)
+    # Longer than any column of the documents, so no column can have these names.
+    longest = max(map(len, docs.columns))
+    sha, top = "sha".ljust(longest + 1, "_"), "top".ljust(longest + 1, "_")
+    best = text_groups(docs, memory).select(F.col("text_sha256").alias(sha), F.coalesce("keep_id", no_id).alias(top))
+    rows = docs.withColumns({sha: digest, top: F.coalesce(F.col("doc_id").cast("long"), no_id)})
+    return rows.join(best, [sha, top], "left_semi").dropDuplicates([sha, top]).select(*docs.columns)
