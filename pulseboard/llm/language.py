@@ -173,4 +173,5 @@ def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, rows_
             names = np.array([*(model.languages if model else []), "und"], object)
             yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(share)], names=["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), lettered).mapInArrow(predict, "doc_id long, lang_pred string, score double")

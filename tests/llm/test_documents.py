@@ -38,6 +38,8 @@ def test_exact_groups(docs):
     assert Counter(tuple(r) for r in exact_groups(docs).collect()) == expected
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns and kept.count() == len(groups)
+    named = docs.select("doc_id", "text", F.concat(F.lit("own "), "doc_id").alias("_id"), F.lit("own").alias("_sha"))
+    assert {(r._id, r._sha) for r in drop_exact_copies(named).where("doc_id = 2").collect()} == {("own 2", "own")}
 
 
 def test_grace_groups_spill_without_loss():
@@ -183,9 +185,12 @@ def test_toxicity_and_language_learn_from_few_rows(spark):
 def test_rare_languages_are_learned(spark):
     # Made up: one labelled text in 12,000 is German.
     rows = [(i, f"the cat sat on the mat {i}", "en") for i in range(12_000)] + [(20_000, "der hund lief schnell weg", "de"), (20_001, "der hund lief", None)]
+    rows += [(20_002 + i, text, None) for i, text in enumerate(["\U0001f600 \U0001f600", "\u2014 \u201c\u201d", "\u0661\u0662\u0663", "12!"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language_scores(docs, F.lit(True), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    assert {r.doc_id: r.lang_pred for r in found.where("doc_id in (5, 20001)").collect()} == {5: "en", 20_001: "de"}
+    assert {r.doc_id: r.lang_pred for r in found.where("doc_id = 5 or doc_id > 20000").collect()} == {
+        5: "en", 20_001: "de", **dict.fromkeys(range(20_002, 20_006), "und")
+    }
 
 
 def test_no_rows(spark, docs):
