@@ -201,23 +201,23 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
                         yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        rows, out = table.to_pylist(), []
-        for kind in KINDS:
-            own = [r for r in rows if r["kind"] == kind]
-            if own:
-                keys = [np.cumsum(unplaned(r["keys"], _KEPT[kind])) for r in own]
-                distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-                total = np.bincount(back, np.concatenate([unplaned(r["counts"], 4) for r in own]), len(distinct)).astype(np.uint64)
-                ends = np.cumsum([len(k) for k in keys])
-                for i, (r, part) in enumerate(zip(own, np.split(total[back], ends[:-1]))):
-                    out.append((r["block"], r["bucket"], kind, planes(part, 5), int((total > 0).sum()) * (i == 0), int(total.sum()) * (i == 0)))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()))], names=["block", "bucket", "kind", "totals", "types", "tokens"])
+        kind = table["kind"][0].as_py()
+        keys = [np.cumsum(unplaned(k, _KEPT[kind])) for k in table["keys"].to_pylist()]
+        distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(back, np.concatenate([unplaned(c, 4) for c in table["counts"].to_pylist()]), len(distinct)).astype(np.uint64)
+        ends = np.cumsum([len(k) for k in keys])
+        del keys
+        totals = [planes(total[part], 5) for part in np.split(back, ends[:-1])]
+        # The first row tells how many distinct keys and tokens the bucket has.
+        once = lambda x: pa.array([int(x)] + [0] * (len(totals) - 1), pa.int64())
+        columns = [table["block"], table["bucket"].cast(pa.int32()), table["kind"].cast(pa.int32()), pa.array(totals, pa.binary()), once((total > 0).sum()), once(total.sum())]
+        return pa.table(columns, names=["block", "bucket", "kind", "totals", "types", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trains, F.lit(False)).alias("train"))
     blocks = materialize(texts.mapInArrow(number, "block long, doc_ids array<long>, train binary, sizes binary, words binary, tokens binary"), "lm-blocks")
     asked = blocks.mapInArrow(ask, "bucket long, block long, kind long, keys binary, counts binary")
     answers = materialize(
-        asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, kind int, totals binary, types long, tokens long"), "lm-counts"
+        asked.groupBy("bucket", "kind").applyInArrow(answer, "block long, bucket int, kind int, totals binary, types long, tokens long"), "lm-counts"
     )
     v, n = answers.where(F.col("kind") == WORDS).agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
