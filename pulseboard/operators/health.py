@@ -54,7 +54,7 @@ def business_columns(max_arr: Column) -> dict:
     m = F.coalesce(F.nullif(max_arr, F.lit(0.0)), F.lit(1.0))
     return {
         "arr_score": F.lit(100.0) * F.col("annual_revenue").cast("double") / m,
-        "portfolio_score": cap("portfolio_size", 20),
+        "portfolio_score": F.when(F.col("portfolio_size").isNotNull(), cap("portfolio_size", 20)),
         "plan_score": plan_score(F.col("plan_type")),
         "payment_score": cap("rent_payment_received_count", 10),
     }

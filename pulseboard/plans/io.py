@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators.churn import churn_labels as churn_label_table
 from pulseboard.operators.churn import churn_rule_scores
-from pulseboard.operators.master import master_table
+from pulseboard.operators.features import account_features
+from pulseboard.operators.health import add_health_scores
+from pulseboard.operators.master import master_table, max_arr
 from pulseboard.operators.ml import model_table
 from pulseboard.operators.revenue import summary_stats
 from pulseboard.operators.retention import cohort_retention
@@ -176,25 +178,24 @@ def _sql_file(name: str) -> str:
     return resources.files("pulseboard.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _register_sql_views(spark: SparkSession, t: Tables) -> None:
-    t.accounts.createOrReplaceTempView("accounts")
-    t.events.createOrReplaceTempView("product_events")
-    spark.sql(_sql_file("user_metrics_view"), args={"as_of": t.as_of}).createOrReplaceTempView("user_metrics_view")
-    spark.sql(_sql_file("health_scores_view")).createOrReplaceTempView("health_scores_view")
+def _sql_view(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """The query of the SQL file ``name`` over ``table``, which the file calls ``features``; also kept as a view."""
+    view = IO.run_sql(spark, _sql_file(name), features=table)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def user_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL-file feature table (warehouse names), one row per account."""
+    """The account features under the names of the warehouse, unknown account values left null."""
     t = Tables(spark, data_dir)
-    _register_sql_views(spark, t)
-    return spark.table("user_metrics_view")
+    return _sql_view(spark, "user_metrics_view", account_features(t.accounts, t.events, t.as_of, "warehouse", zero_fill_accounts=False))
 
 
 def health_scores_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL-file health scores, best first."""
+    """Health under the ``warehouse`` profile, best first; an account with an unknown input has no score."""
     t = Tables(spark, data_dir)
-    _register_sql_views(spark, t)
-    return spark.table("health_scores_view")
+    features = account_features(t.accounts, t.events, t.as_of, "warehouse", zero_fill_accounts=False)
+    return _sql_view(spark, "health_scores_view", add_health_scores(features, max_arr(t.accounts), "warehouse"))
 
 
 def churn_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

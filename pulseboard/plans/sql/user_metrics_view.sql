@@ -1,78 +1,22 @@
--- Per-account feature table in the warehouse naming, without scores.
--- Inputs: views `accounts` (one row per account) and `product_events` (one row per event).
--- The snapshot day is the parameter :as_of (a DATE literal); N-day windows hold
--- events at or after as_of - N days.  Accounts without events get 0 counts and
--- 999 idle days.  All event features come from one grouped aggregate.
-WITH activity AS (
-    SELECT
-        user_id,
-        size(collect_set(to_date(event_ts)))                                              AS active_days_total,
-        size(collect_set(CASE WHEN event_ts >= :as_of - INTERVAL 30 DAYS THEN to_date(event_ts) END)) AS active_days_30d,
-        size(collect_set(CASE WHEN event_ts >= :as_of - INTERVAL 60 DAYS THEN to_date(event_ts) END)) AS active_days_60d,
-        size(collect_set(CASE WHEN event_ts >= :as_of - INTERVAL 90 DAYS THEN to_date(event_ts) END)) AS active_days_90d,
-        count(*)                                                                          AS total_events,
-        count_if(event_ts >= :as_of - INTERVAL 30 DAYS)                                   AS events_30d,
-        count_if(event_ts >= :as_of - INTERVAL 60 DAYS)                                   AS events_60d,
-        count_if(event_ts >= :as_of - INTERVAL 90 DAYS)                                   AS events_90d,
-        max(event_ts)                                                                     AS last_activity_date,
-        min(event_ts)                                                                     AS first_activity_date,
-        count_if(event_type = 'login')                                                    AS total_logins,
-        count_if(event_type = 'login' AND event_ts >= :as_of - INTERVAL 30 DAYS)          AS logins_30d,
-        avg(CASE WHEN event_type = 'login' THEN event_value_num END)                      AS avg_session_length_mins,
-        avg(CASE WHEN event_type = 'login' AND event_ts >= :as_of - INTERVAL 30 DAYS
-                 THEN event_value_num END)                                                AS avg_session_length_30d,
-        count_if(event_type = 'property_added')                                           AS properties_added,
-        count_if(event_type = 'tenant_added')                                             AS tenants_added,
-        count_if(event_type = 'lease_signed')                                             AS leases_signed,
-        count_if(event_type = 'rent_payment_received')                                    AS payments_received,
-        sum(CASE WHEN event_type = 'rent_payment_received' THEN event_value_num ELSE 0 END) AS total_rent_collected,
-        count_if(event_type = 'maintenance_request_created')                              AS maintenance_requests,
-        count_if(event_type = 'report_generated')                                         AS reports_generated,
-        array_sort(collect_set(CASE WHEN event_type = 'feature_adopted' THEN event_value_txt END)) AS feature_names,
-        count_if(event_type = 'training_attended')                                        AS trainings_attended,
-        size(collect_set(CASE WHEN event_type = 'training_attended' THEN event_value_txt END)) AS unique_training_types
-    FROM product_events
-    GROUP BY user_id
-)
+-- The account features under the names that warehouse reports use.
 SELECT
-    u.user_id,
-    u.signup_date,
-    u.plan_type,
-    u.portfolio_size,
-    u.annual_revenue,
-    u.is_active,
-    u.nps_score,
-    u.support_tickets_last_90d,
-    u.success_manager_assigned,
-    u.csm_id,
-    u.renewal_due_date,
-    datediff(:as_of, u.signup_date)                          AS account_age_days,
-    datediff(u.renewal_due_date, :as_of)                     AS days_to_renewal,
-    coalesce(a.active_days_total, 0)                         AS active_days_total,
-    coalesce(a.active_days_30d, 0)                           AS active_days_30d,
-    coalesce(a.active_days_60d, 0)                           AS active_days_60d,
-    coalesce(a.active_days_90d, 0)                           AS active_days_90d,
-    coalesce(a.total_events, 0)                              AS total_events,
-    coalesce(a.events_30d, 0)                                AS events_30d,
-    coalesce(a.events_60d, 0)                                AS events_60d,
-    coalesce(a.events_90d, 0)                                AS events_90d,
-    a.last_activity_date,
-    a.first_activity_date,
-    coalesce(datediff(:as_of, to_date(a.last_activity_date)), 999) AS days_since_last_activity,
-    coalesce(a.total_logins, 0)                              AS total_logins,
-    coalesce(a.logins_30d, 0)                                AS logins_30d,
-    coalesce(a.avg_session_length_mins, 0)                   AS avg_session_length_mins,
-    coalesce(a.avg_session_length_30d, 0)                    AS avg_session_length_30d,
-    coalesce(a.properties_added, 0)                          AS properties_added,
-    coalesce(a.tenants_added, 0)                             AS tenants_added,
-    coalesce(a.leases_signed, 0)                             AS leases_signed,
-    coalesce(a.payments_received, 0)                         AS payments_received,
-    coalesce(a.total_rent_collected, 0)                      AS total_rent_collected,
-    coalesce(a.maintenance_requests, 0)                      AS maintenance_requests,
-    coalesce(a.reports_generated, 0)                         AS reports_generated,
-    coalesce(size(a.feature_names), 0)                       AS unique_features_adopted,
-    CASE WHEN size(a.feature_names) > 0 THEN array_join(a.feature_names, ', ') END AS adopted_features,
-    coalesce(a.trainings_attended, 0)                        AS trainings_attended,
-    coalesce(a.unique_training_types, 0)                     AS unique_training_types
-FROM accounts u
-LEFT JOIN activity a ON u.user_id = a.user_id
+    * EXCEPT (
+        first_activity, last_activity, avg_session_length, avg_session_30d, features_adopted, adopted_features,
+        unique_features, features_list, total_features_adopted, adoption_breadth_score, adopted_items,
+        unique_event_types, engagement_declining, activity_trend, avg_events_per_day, property_added_count,
+        tenant_added_count, lease_signed_count, rent_payment_received_count, maintenance_request_created_count,
+        report_generated_count
+    ),
+    first_activity AS first_activity_date,
+    last_activity AS last_activity_date,
+    avg_session_length AS avg_session_length_mins,
+    avg_session_30d AS avg_session_length_30d,
+    property_added_count AS properties_added,
+    tenant_added_count AS tenants_added,
+    lease_signed_count AS leases_signed,
+    rent_payment_received_count AS payments_received,
+    maintenance_request_created_count AS maintenance_requests,
+    report_generated_count AS reports_generated,
+    unique_features AS unique_features_adopted,
+    nullif(array_join(array_sort(adopted_features), ', '), '') AS adopted_features
+FROM features
