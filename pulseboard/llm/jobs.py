@@ -77,7 +77,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log probability of every document under word pairs counted in four of five folds."""
+    """The log probability of every document under word runs counted in four of five folds."""
     scores = text_scores(table(spark, data_dir, "documents"), fold() != 1)
     return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
