@@ -3,7 +3,7 @@
 Each language gives every piece of a fixed public vocabulary a probability.  A
 word's probability is the sum over all ways to cut it into pieces, computed
 from left to right: what leads to a place is the sum over the pieces that end
-there of what leads to their start, times the piece.  A text has the language
+there of what leads to their start, times the piece.  Pieces may have any length.  A text has the language
 under which its words are likeliest.
 
 The distinct words of a chunk of texts are worked through together, one letter
@@ -12,6 +12,7 @@ position at a time.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,27 +27,58 @@ from pulseboard.llm.textbytes import byte_table, mix, row_chunks, split_words
 #: Words of letters: digits and all other ASCII characters separate them.
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 _STEP = np.uint64(0x9E3779B97F4A7C13)
-MAX_PIECE, MAX_WORD = 8, 48
+#: Longer words, such as lines of scripts without spaces, are cut where no piece of the vocabulary lies across.
+LONG_WORD = 48
+#: Letters worked through at once.
+_LETTERS_AT_ONCE = 200_000
 
 
-def vocabulary(path: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's pieces of letters, up to MAX_PIECE bytes, lower-cased, and of all single bytes."""
+@dataclass
+class Vocabulary:
+    """Sorted hashes of pieces of letters and the bytes of the longest one."""
+
+    keys: np.ndarray
+    longest: int
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each piece, ``len(self.keys)`` where there is none."""
+        where = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[where] == keys, where, len(self.keys))
+
+    def cuts(self, letters: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Places in joined words, each ending at ``end`` of its bytes, across which no piece lies."""
+        across = np.zeros(len(letters) + 1, np.int64)
+        for size, keys in enumerate(_windows(letters[None, :], self.longest), 1):
+            keys = keys[0]
+            start = np.flatnonzero((self.find(keys) < len(self.keys)) & (np.arange(len(keys)) + size <= end[: len(keys)]))
+            np.add.at(across, start + 1, 1)
+            np.add.at(across, start + size, -1)
+        return np.flatnonzero(np.cumsum(across[:-1]) == 0)
+
+
+def vocabulary(path: str) -> Vocabulary:
+    """The pieces of letters in a sentencepiece model file, lower-cased, and all single bytes."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {model.id_to_piece(i).replace("▁", "").lower().encode() for i in range(model.get_piece_size()) if not model.is_control(i)}
-    pieces = {p for p in pieces if 0 < len(p) <= MAX_PIECE} | {bytes([b]) for b in range(256)}
-    return np.unique([_hash(p) for p in pieces])
+    texts = {model.id_to_piece(i).replace("▁", "").lower().encode() for i in range(model.get_piece_size()) if not model.is_control(i)}
+    return piece_set({t for t in texts if all(b > 127 or chr(b).isalpha() for b in t)})
 
 
-def _hash(piece: bytes) -> np.uint64:
-    return _windows(np.frombuffer(piece, np.uint8)[None, :], len(piece))[0, 0]
+def piece_set(pieces: set[bytes]) -> Vocabulary:
+    """The ``pieces`` that are not empty, and all single bytes, so that every word can be cut into pieces."""
+    sizes: dict[int, list[bytes]] = {}
+    for piece in (pieces - {b""}) | {bytes([b]) for b in range(256)}:
+        sizes.setdefault(len(piece), []).append(piece)
+    keys = [list(_windows(np.frombuffer(b"".join(same), np.uint8).reshape(-1, size), size))[-1][:, 0] for size, same in sizes.items()]
+    return Vocabulary(np.unique(np.concatenate(keys)), max(sizes))
 
 
-def _windows(letters: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` bytes in the rows of ``letters``."""
-    total = np.zeros((letters.shape[0], letters.shape[1] - size + 1), np.uint64)
-    for k in range(size):
-        total = total * _STEP + letters[:, k : k + total.shape[1]].astype(np.uint64) + np.uint64(1)
-    return mix(total + np.uint64(size))
+def _windows(letters: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For 1, 2, ... ``longest`` bytes, the hash of each run of so many bytes in the rows of ``letters``."""
+    codes = letters.astype(np.uint64) + np.uint64(1)
+    total = np.zeros_like(codes)
+    for size in range(1, min(longest, letters.shape[1]) + 1):
+        total = total[:, : letters.shape[1] - size + 1] * _STEP + codes[:, size - 1 :]
+        yield mix(total + np.uint64(size))
 
 
 @dataclass
@@ -54,63 +86,84 @@ class LanguageModel:
     """``chance[v, k]``: probability of piece ``v`` of ``pieces`` (the last row: of no piece) in language ``k``."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Vocabulary
     chance: np.ndarray
 
-    def _lattice(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece at every place of every word (-1: none)."""
-        found = []
-        for size in range(1, min(MAX_PIECE, letters.shape[1]) + 1):
-            keys = _windows(letters, size)
-            where = np.minimum(np.searchsorted(self.pieces, keys), len(self.pieces) - 1)
-            found.append(np.where(self.pieces[where] == keys, where, len(self.pieces)))
-        return found
-
-    def forward(self, letters: np.ndarray, lattice: list[np.ndarray]) -> np.ndarray:
-        """Sum over segmentations of the first 0, 1, ... bytes of equally long words, by language."""
+    def _lattice(self, letters: np.ndarray) -> list[list[np.ndarray | None]]:
+        """For each piece length and start, the piece in every word (None: no word has one there)."""
+        none = len(self.pieces.keys)
+        found = (self.pieces.find(keys).T for keys in _windows(letters, self.pieces.longest))
+        return [[row if there else None for row, there in zip(at, (at < none).any(1))] for at in found]
+
+    def growth(self, letters: np.ndarray, lattice: list[list[np.ndarray | None]]) -> np.ndarray:
+        """By which factor each further letter changes the sum over all segmentations of equally long words.
+
+        The sums themselves are the products of these factors; kept apart, they do not vanish in long words.
+        """
         n, length = letters.shape
-        ways = np.zeros((length + 1, n, len(self.languages)))
-        ways[0] = 1
+        growth = np.empty((length, n, len(self.languages)))
         for end in range(1, length + 1):
-            for size in range(1, min(MAX_PIECE, end) + 1):
-                ways[end] += ways[end - size] * self.chance[lattice[size - 1][:, end - size]]
-        return ways
+            total, before = self.chance[lattice[0][end - 1]], 1.0
+            for size in range(2, min(len(lattice), end) + 1):
+                before = before / growth[end - size]
+                piece = lattice[size - 1][end - size]
+                if piece is not None:
+                    total = total + before * self.chance[piece]
+            growth[end - 1] = total
+        return growth
+
+    def word_logs(self, letters: np.ndarray) -> np.ndarray:
+        """Log probability of equally long words (rows of ``letters``) in each language."""
+        return np.log(self.growth(letters, self._lattice(letters))).sum(0)
 
     def expected_counts(self, letters: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """How often each piece is used in ``weight[i, k]`` copies of word ``i`` in language ``k``, over all segmentations."""
         lattice = self._lattice(letters)
         n, length = letters.shape
-        ahead = self.forward(letters, lattice)
-        behind = np.zeros_like(ahead)
-        behind[length] = weight / np.maximum(ahead[length], 1e-300)
-        counts = np.zeros_like(self.chance)
-        for start in range(length - 1, -1, -1):
-            for size in range(1, min(MAX_PIECE, length - start) + 1):
-                piece = lattice[size - 1][:, start]
-                used = self.chance[piece] * behind[start + size]
-                behind[start] += used
-                for k in range(len(self.languages)):
-                    counts[:, k] += np.bincount(piece, used[:, k] * ahead[start][:, k], len(counts))
-        counts[-1] = 0
-        return counts
-
-
-def _by_length(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(indexes, letters) of words of equal length; longer words are cut into parts of MAX_WORD bytes."""
-    part = np.concatenate([[0], np.cumsum(-(-(end - start) // MAX_WORD))])
-    word = np.repeat(np.arange(len(start)), np.diff(part))
-    begin = start[word] + (np.arange(part[-1]) - part[word]) * MAX_WORD
-    size = np.minimum(end[word] - begin, MAX_WORD)
+        growth = self.growth(letters, lattice)
+        reached = np.zeros((length + 1, n, len(self.languages)))  # copies whose segmentation has a border here
+        reached[length] = weight
+        pieces, uses = [], []
+        for end in range(length, 0, -1):
+            share = reached[end]
+            for size in range(1, min(len(lattice), end) + 1):
+                share = share / growth[end - size]
+                piece = lattice[size - 1][end - size]
+                if piece is not None:
+                    used = share * self.chance[piece]
+                    reached[end - size] += used
+                    full = piece < len(self.pieces.keys)
+                    pieces.append(piece[full])
+                    uses.append(used[full])
+        pieces, uses = np.concatenate(pieces), np.concatenate(uses)
+        return np.stack([np.bincount(pieces, use, len(self.chance)) for use in uses.T], 1)
+
+
+def _by_length(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(indexes, letters) of words, or of the parts of long words, of equal length.
+
+    A long word's probability is the product of its parts', as no piece lies across their borders.
+    """
+    lower = lambda letters: np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
+    word, begin, size = np.arange(len(start)), start, end - start
+    long = np.flatnonzero(size > LONG_WORD)
+    if len(long):
+        ends = np.cumsum(size[long])
+        of = np.repeat(np.arange(len(long)), size[long])
+        place = np.arange(ends[-1]) + (end[long] - ends)[of]
+        cuts = pieces.cuts(lower(data[place]), ends[of])
+        short = size <= LONG_WORD
+        word, begin = np.concatenate([word[short], long[of[cuts]]]), np.concatenate([start[short], place[cuts]])
+        size = np.concatenate([size[short], np.diff(np.append(cuts, ends[-1]))])
     order = np.argsort(size, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(size[order])) + 1):
-        for at in range(0, len(group), 20_000):
-            rows = group[at : at + 20_000]
-            if len(rows):
-                letters = data[begin[rows][:, None] + np.arange(size[rows[0]])]
-                yield word[rows], np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
+        step = max(1, _LETTERS_AT_ONCE // int(size[group[0]])) if len(group) else 1
+        for at in range(0, len(group), step):
+            rows = group[at : at + step]
+            yield word[rows], lower(data[begin[rows][:, None] + np.arange(size[rows[0]])])
 
 
-def fit_languages(texts: pa.Array, langs: list[str], pieces: np.ndarray, rounds: int = 3) -> LanguageModel:
+def fit_languages(texts: pa.Array, langs: list[str], pieces: Vocabulary, rounds: int = 3) -> LanguageModel:
     """Estimate the piece probabilities of each language by expectation maximisation over its words."""
     names = sorted(set(langs))
     label = np.searchsorted(names, langs)
@@ -119,8 +172,8 @@ def fit_languages(texts: pa.Array, langs: list[str], pieces: np.ndarray, rounds:
     _, one, back = np.unique(words.code, return_index=True, return_inverse=True)
     of = np.repeat(label, np.diff(words.first))
     weight = np.stack([np.bincount(back, of == k, len(one)) for k in range(len(names))], 1).astype(float)
-    groups = list(_by_length(data, words.start[one], words.end[one]))
-    model = LanguageModel(names, pieces, np.full((len(pieces) + 1, len(names)), 1.0 / len(pieces)))
+    groups = list(_by_length(data, words.start[one], words.end[one], pieces))
+    model = LanguageModel(names, pieces, np.full((len(pieces.keys) + 1, len(names)), 1.0 / len(pieces.keys)))
     model.chance[-1] = 0
     for _ in range(rounds):
         counts = sum(model.expected_counts(letters, weight[rows]) for rows, letters in groups)
@@ -137,9 +190,8 @@ def identify(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.nda
             continue
         _, one, back = np.unique(words.code, return_index=True, return_inverse=True)
         score = np.zeros((len(one), len(model.languages)))
-        for rows, letters in _by_length(data, words.start[one], words.end[one]):
-            ways = model.forward(letters, model._lattice(letters))[-1]
-            np.add.at(score, rows, np.log(np.maximum(ways, 1e-300)))
+        for rows, letters in _by_length(data, words.start[one], words.end[one], model.pieces):
+            np.add.at(score, rows, model.word_logs(letters))
         count = np.diff(words.first)
         full = np.flatnonzero(count)
         total = np.add.reduceat(score[back], words.first[:-1][full], axis=0)
@@ -153,18 +205,26 @@ def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, rows_
     """``docs`` (doc_id, text, lang) with a predicted language: doc_id, lang_pred, score (0 to 1).
 
     Learns from rows with a language where ``usable``, a condition on doc_id, holds: all rows of a language with up
-    to ``rows_per_language``, about as many of any other, chosen by a hash of their id and read to the Spark driver.  Texts without letters, null and empty ones
-    too, and all texts if there is nothing to learn from, get ``und`` and score 0.  Ties go to the first
-    language by name.  ``vocabulary_path`` is a sentencepiece model file.  Other columns are ignored.
+    to ``rows_per_language``, about as many of any other, chosen by a hash of their id and read by one task, which
+    fits the model.  Texts without letters, null and empty ones too, and all texts if there is nothing to learn from,
+    get ``und`` and score 0.  Ties go to the first language by name.  ``vocabulary_path`` is a sentencepiece model
+    file.  Other columns are ignored.
     """
+    pieces = vocabulary(vocabulary_path)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            sample = pa.Table.from_batches(held).sort_by([("lang", "ascending"), ("text", "ascending")])
+            model = fit_languages(pa.concat_arrays(sample["text"].chunks), sample["lang"].to_pylist(), pieces)
+            yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
+
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & usable)
     number = known.groupBy("lang").agg(F.count("*").alias("of_lang"))
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < F.lit(2.0**40) * rows_per_language / F.col("of_lang")
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(number), "lang").where(picked).select("text", "lang").orderBy("lang", "text").toArrow()
-    model = None
-    if len(sample):
-        model = fit_languages(sample["text"].combine_chunks(), sample["lang"].to_pylist(), vocabulary(vocabulary_path))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sample = known.select("doc_id", "text", "lang").join(number, "lang").where(picked).select("text", "lang")
+    found = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.loads(found["model"]) if found else None)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
