@@ -1043,7 +1043,38 @@ GROUP BY csm_id
 
 
 # Reference SQL by query name.
+HEALTH_SCORES_WAREHOUSE_SQL = with_base(
+    """,
+w AS (
+    SELECT p.*, a.annual_revenue AS arr, a.portfolio_size AS units, a.nps_score AS nps, a.support_tickets_last_90d AS tickets,
+           property_added_count + tenant_added_count + lease_signed_count AS core,
+           (SELECT max(coalesce(annual_revenue, 0)) FROM acc) AS top
+    FROM parts p JOIN acc a USING (user_id)
+),
+s AS (
+    SELECT user_id, days_to_renewal,
+        0.15::DOUBLE * login_score + 0.10::DOUBLE * session_score + 0.25::DOUBLE * adoption_score + 0.20::DOUBLE * recency_score
+            + 0.30::DOUBLE * CASE WHEN core = 0 THEN 25 WHEN core < 5 THEN 50 WHEN core < 10 THEN 75 ELSE 100 END AS usage_score,
+        CASE WHEN top > 0 THEN 40.0::DOUBLE * arr / top END + 0.3::DOUBLE * (CASE WHEN units >= 20 THEN 100 ELSE 5 * units END) + 0.2::DOUBLE * plan_score
+            + 0.1::DOUBLE * least(100, 10 * rent_payment_received_count) AS business_value_score,
+        0.3::DOUBLE * (nps + 100) + 0.4::DOUBLE * CASE WHEN tickets IS NULL THEN 0 ELSE support_health END AS sentiment_score,
+        0.3::DOUBLE * training_score + 0.3::DOUBLE * reporting_score + 0.4::DOUBLE * consistency_score AS engagement_score
+    FROM w
+),
+t AS (
+    SELECT *, 0.4::DOUBLE * usage_score + 0.3::DOUBLE * business_value_score + 0.2::DOUBLE * sentiment_score
+        + 0.1::DOUBLE * engagement_score AS health_score
+    FROM s
+)
+SELECT user_id, usage_score, business_value_score, sentiment_score, engagement_score, health_score,
+       CASE WHEN health_score >= 80 THEN 'Green' WHEN health_score >= 60 THEN 'Yellow' ELSE 'Red' END AS health_tier,
+       days_to_renewal, CASE WHEN days_to_renewal <= 90 AND health_score < 60 THEN 1 ELSE 0 END AS at_renewal_risk
+FROM t
+"""
+)
+
 REFERENCE_SQL = {
+    "health_scores_warehouse": HEALTH_SCORES_WAREHOUSE_SQL,
     "csm_efficiency": CSM_EFFICIENCY_SQL,
     "account_browser": ACCOUNT_BROWSER_SQL,
     "event_browser": EVENT_BROWSER_SQL,

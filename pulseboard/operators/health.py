@@ -75,7 +75,7 @@ def business_component(prof: C.Profile) -> Column:
 def sentiment_columns(prof: C.Profile) -> dict:
     return {
         "nps_normalized": (F.col("nps_score").cast("double") + F.lit(100.0)) / F.lit(2.0),
-        "support_health": step_score("support_tickets_last_90d", prof.support),
+        "support_health": F.coalesce(step_score("support_tickets_last_90d", prof.support), F.lit(0.0)),
     }
 
 
@@ -146,6 +146,17 @@ def add_health_scores(features: DataFrame, max_arr: Column, prof="documented") -
     )
 
 
+def warehouse_health(features: DataFrame, max_arr: Column) -> DataFrame:
+    """Scores under the ``warehouse`` profile at full precision, one row per account of ``features``.
+
+    Unknown revenue, portfolio or NPS leave the scores that need them unknown, and so does a largest revenue of 0.
+    Accounts without a health score are in tier Red and not at renewal risk.
+    """
+    known = features.withColumn("annual_revenue", F.when(max_arr > 0, F.col("annual_revenue")))
+    scored = add_health_scores(known, max_arr, "warehouse")
+    return scored.withColumn("health_tier", F.coalesce("health_tier", F.lit("Red"))).select(*HEALTH_COLUMNS)
+
+
 HEALTH_COLUMNS = [
     "user_id",
     "usage_score",

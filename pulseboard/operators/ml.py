@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -83,9 +84,13 @@ SPLIT_BUCKETS = 1024
 ROC_BUCKETS = 4096
 
 
-def plan_values(m: DataFrame) -> list[str]:
-    """Distinct non-null plan values in ascending order (a small, bounded set)."""
-    return [r[0] for r in m.where(F.col("plan_type").isNotNull()).select("plan_type").distinct().orderBy("plan_type").collect()]
+def plan_values(m: DataFrame, most: int = 1_000) -> list[str]:
+    """Distinct non-null plan values in ascending order.  Each becomes a model feature, so over ``most`` are an error."""
+    plans = m.where(F.col("plan_type").isNotNull()).select("plan_type").distinct().orderBy("plan_type").limit(most + 1)
+    found = [r[0] for r in plans.collect()]
+    if len(found) > most:
+        raise ValueError(f"plan_type has over {most} distinct values; clean it before fitting a model")
+    return found
 
 
 def feature_names(plans: list[str], feature_set: str = "full") -> list[str]:
@@ -237,8 +242,15 @@ def save_model(model: PipelineModel, path: str, features: list[str], model_type:
     )
 
 
-def load_model(path: str, max_age_hours: float = 24.0) -> tuple[PipelineModel, dict] | None:
-    """The model stored at ``path`` if it exists and is younger than ``max_age_hours``."""
+def _quarter(day: dt.datetime) -> tuple[int, int]:
+    return day.year, (day.month - 1) // 3
+
+
+def load_model(path: str, max_age_hours: float = 24.0, same_quarter: bool = False) -> tuple[PipelineModel, dict] | None:
+    """The model stored at ``path`` if it exists and is younger than ``max_age_hours``.
+
+    With ``same_quarter`` it must instead come from the present calendar quarter (UTC).
+    """
     from pyspark.errors import AnalysisException
     from pyspark.sql import SparkSession
 
@@ -251,7 +263,8 @@ def load_model(path: str, max_age_hours: float = 24.0) -> tuple[PipelineModel, d
         return None
     meta = json.loads(rows[0][0])
     trained = dt.datetime.fromisoformat(meta["trained_at"])
-    if dt.datetime.now(dt.timezone.utc) - trained > dt.timedelta(hours=max_age_hours):
+    now = dt.datetime.now(dt.timezone.utc)
+    if _quarter(trained) != _quarter(now) if same_quarter else now - trained > dt.timedelta(hours=max_age_hours):
         return None
     return PipelineModel.load(f"{path}/model"), meta
 
@@ -364,6 +377,43 @@ def classification_report(scored: DataFrame, threshold: float = 0.5) -> DataFram
     return c.select(F.inline(F.array(*structs)))
 
 
+def model_quality(report: DataFrame) -> DataFrame:
+    """Accuracy, the scores of class 1 and ROC AUC of a :func:`classification_report` as one row."""
+
+    def value(metric: str, label: str) -> F.Column:
+        return F.max(F.when((F.col("metric") == metric) & (F.col("class_label") == label), F.col("value"))).alias(metric)
+
+    return report.agg(value("accuracy", "all"), *[value(m, "1") for m in ("precision", "recall", "f1")], value("roc_auc", "all"))
+
+
+def forecast_pipeline(features: Sequence[str], seed: int = 42) -> Pipeline:
+    """A forest whose probabilities keep the share of churn in its rows: classes are not weighted."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=100, maxDepth=6, minInstancesPerNode=20, seed=seed)
+    return Pipeline(stages=[assembler, forest])
+
+
+def forecast_training_rows(table: DataFrame, day: dt.date, horizon: int = 90) -> DataFrame:
+    """The rows of a churn forecast table whose outcome was known on ``day``."""
+    return table.where(F.date_add("cutoff_date", horizon) <= F.lit(day)).withColumn("label", F.col(f"churned_{horizon}d"))
+
+
+def forecast_rows(model: PipelineModel, table: DataFrame, day: dt.date, known_until: dt.date, horizon: int = 90) -> DataFrame:
+    """The chance of each account of ``table`` to churn within ``horizon`` days from ``day``, and what happened.
+
+    What happened is null while the log, which ends before ``known_until``, does not cover those days.
+    """
+    outcome = f"churned_{horizon}d"
+    over = day + dt.timedelta(days=horizon) <= known_until
+    scored = model.transform(table.where(F.col("cutoff_date") == F.lit(day)))
+    return scored.select(
+        F.col("cutoff_date").alias("forecast_date"),
+        "user_id",
+        vector_to_array("probability")[1].alias("churn_probability"),
+        (F.col(outcome) if over else F.lit(None)).cast("int").alias(outcome),
+    )
+
+
 def feature_importance(model: PipelineModel, features: list[str], n: int = 15) -> DataFrame:
     """Top ``n`` features by impurity importance (forest) or |coefficient| (logistic)."""
     last = model.stages[-1]

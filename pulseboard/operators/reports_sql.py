@@ -627,7 +627,35 @@ FROM s GROUP BY portfolio_group, plan_type
 """
 
 
+TRAINING_EFFECT_SQL = f"""
+WITH {ACCOUNTS}, {EVENTS},
+e AS (SELECT user_id, event_type, CAST(timezone('UTC', event_ts) AS DATE) AS d FROM ev),
+a AS (
+    SELECT user_id, plan_type, signup_date, date_trunc('month', signup_date) AS m,
+           (SELECT min(d) FROM e WHERE e.user_id = acc.user_id AND event_type = 'training_attended') AS t
+    FROM acc WHERE plan_type IS NOT NULL
+),
+pairs AS (
+    SELECT x.user_id, x.plan_type, x.t, p.user_id AS peer FROM a x JOIN a p USING (plan_type, m)
+    WHERE p.t IS NULL AND x.t >= x.signup_date + 30 AND x.t <= DATE '2025-07-01'
+),
+wanted AS (SELECT DISTINCT user_id AS who, t FROM pairs UNION SELECT DISTINCT peer, t FROM pairs),
+changes AS (
+    SELECT who, t, count(*) FILTER (WHERE d > t AND d <= t + 30) - count(*) FILTER (WHERE d < t AND d >= t - 30) AS change
+    FROM wanted LEFT JOIN e ON e.user_id = who GROUP BY who, t
+),
+compared AS (
+    SELECT p.user_id, p.plan_type, any_value(own.change) AS own, avg(other.change) AS peers
+    FROM pairs p JOIN changes own ON own.who = p.user_id AND own.t = p.t JOIN changes other ON other.who = p.peer AND other.t = p.t
+    GROUP BY p.user_id, p.plan_type
+)
+SELECT plan_type, count(*) AS trained_accounts, avg(own) AS trained_change, avg(peers) AS peer_change,
+       avg(own) - avg(peers) AS effect
+FROM compared GROUP BY plan_type
+"""
+
 REFERENCE_SQL = {
+    "training_effect": TRAINING_EFFECT_SQL,
     "segment_statistics": SEGMENT_STATISTICS_SQL,
     "event_profile": EVENT_PROFILE_SQL,
     "revenue_per_property": REVENUE_PER_PROPERTY_SQL,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard import config as C
 from pulseboard.operators import adoption as A
+from pulseboard.operators import training
 from pulseboard.plans.tables import Tables
 
 
@@ -68,3 +71,12 @@ def training_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.feature_depth(Tables(spark, data_dir).master)
+
+
+def training_effect(spark: SparkSession, data_dir: str, span: int = 30) -> DataFrame:
+    """Change of activity around the first training beside that of untrained accounts, by plan.
+
+    Only trainings whose following ``span`` days the log covers count.
+    """
+    t = Tables(spark, data_dir)
+    return training.training_effect(t.accounts, t.daily, t.as_of - dt.timedelta(days=span + 1), span)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import health as H
-from pulseboard.operators.master import account_scores
+from pulseboard.operators.features import account_features
+from pulseboard.operators.master import account_scores, max_arr
 from pulseboard.plans.tables import Tables
 
 
@@ -34,6 +35,13 @@ def health_scores_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_scores(spark, data_dir, "dashboard")
 
 
+def health_scores_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health scores with the warehouse's formulas, to compare with its view account by account."""
+    t = Tables(spark, data_dir)
+    features = account_features(t.accounts, t.feature_events, t.as_of, "warehouse", zero_fill_accounts=False)
+    return H.warehouse_health(features, max_arr(t.accounts))
+
+
 def health_kpis(spark: SparkSession, data_dir: str, status: str = "all") -> DataFrame:
     return H.health_kpis(Tables(spark, data_dir).selected(status))
 

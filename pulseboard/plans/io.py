@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import cache, reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pulseboard.operators.master import master_table, max_arr
 from pulseboard.operators.ml import model_table
 from pulseboard.operators.revenue import summary_stats
 from pulseboard.operators.retention import cohort_retention
+from pulseboard.plans.ml import fit_churn_model
 from pulseboard.plans.tables import Tables
 from pulseboard.session import materialize, work_dir
 from pulseboard.sources import csv_ingest as CI
@@ -204,6 +207,18 @@ def churn_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(t.master, churn_label_table(t.accounts, t.event_log))
 
 
+def _snapshot_builders(t: Tables, scored: Callable[[], DataFrame], master: Callable[[], DataFrame]) -> dict:
+    """How each stored data set is built; ``scored`` gives the master table with churn probability and tier."""
+    return {
+        "master": (master, ()),
+        "cohorts": (lambda: cohort_retention(t.accounts, t.events), ()),
+        "predictions": (lambda: scored().select("user_id", "churn_probability", "churn_risk_tier"), ()),
+        "events": (lambda: t.events.withColumn("event_month", F.date_format("event_ts", "yyyy-MM")), ("event_month",)),
+        "users": (lambda: t.accounts, ()),
+        "summary": (lambda: summary_stats(scored(), t.accounts), ()),
+    }
+
+
 def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, max_age_hours: float = 24.0) -> DataFrame:
     """Rebuild and store master, cohorts, predictions, events, users and the summary row unless still fresh.
 
@@ -212,13 +227,32 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, force: bool = False, ma
     if force:
         Tables.forget_stored()
     t = Tables(spark, data_dir)
-    out_dir = work_dir(spark, "snapshots", key=data_dir)
-    builders = {
-        "master": (lambda: t.master.drop("adopted_items"), ()),
-        "cohorts": (lambda: cohort_retention(t.accounts, t.events), ()),
-        "predictions": (lambda: t.scored.select("user_id", "churn_probability", "churn_risk_tier"), ()),
-        "events": (lambda: t.events.withColumn("event_month", F.date_format("event_ts", "yyyy-MM")), ("event_month",)),
-        "users": (lambda: t.accounts, ()),
-        "summary": (lambda: summary_stats(t.scored, t.accounts), ()),
-    }
-    return IO.refresh_snapshots(spark, builders, out_dir, max_age_hours, force)
+    builders = _snapshot_builders(t, lambda: t.scored, lambda: t.master.drop("adopted_items"))
+    return IO.refresh_snapshots(spark, builders, work_dir(spark, "snapshots", key=data_dir), max_age_hours, force)
+
+
+def model_snapshot_refresh(
+    spark: SparkSession, data_dir: str, force: bool = False, retrain: bool = False, max_age_hours: float = 24.0
+) -> DataFrame:
+    """:func:`snapshot_refresh` with the trained forest's churn probability and tier instead of the rules'.
+
+    The model is trained once a calendar quarter, or with ``retrain``, which also rebuilds every data set.  Returns the
+    row count of each data set and, where it holds churn tiers, its number of accounts at high risk.
+    """
+    if force or retrain:
+        Tables.forget_stored()
+    t = Tables(spark, data_dir)
+    out_dir = work_dir(spark, "model_snapshots", key=data_dir)
+
+    @cache
+    def scored() -> DataFrame:
+        scores = fit_churn_model(spark, data_dir, "forest", refit=retrain, same_quarter=True).scored()
+        scores = scores.select("user_id", "churn_probability", "churn_risk_tier")
+        return materialize(t.master.drop("adopted_items").join(scores, "user_id", "left"), "model-scores")
+
+    counts = IO.refresh_snapshots(spark, _snapshot_builders(t, scored, scored), out_dir, max_age_hours, force or retrain)
+    high = F.count_if(F.col("churn_risk_tier") == "High").alias("high_risk_users")
+    stored = {name: IO.read_snapshot(spark, f"{out_dir}/{name}") for name in ("master", "predictions", "summary")}
+    figures = [stored["master"].agg(high), stored["predictions"].agg(high), stored["summary"].select("high_risk_users")]
+    named = [rows.select(F.lit(name).alias("dataset"), "high_risk_users") for name, rows in zip(stored, figures)]
+    return counts.join(reduce(DataFrame.union, named), "dataset", "left")

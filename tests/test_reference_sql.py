@@ -15,6 +15,8 @@ JOBS = {
     "feature_training_metrics": features.feature_training_metrics,
     "adoption_breadth": features.adoption_breadth,
     "health_scores": health.health_scores,
+    "health_scores_warehouse": health.health_scores_warehouse,
+    "training_effect": adoption.training_effect,
     "health_kpis": health.health_kpis,
     "renewal_exposure": health.renewal_exposure,
     "top_red_accounts": health.top_red_accounts,
@@ -157,7 +159,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["health_scores", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest", "clean_event_log", "csv_source_refresh",
+    ["health_scores", "health_scores_warehouse", "training_effect", "churn_rule_scores", "activity_metrics", "adoption_breadth", "cohort_retention", "summary_stats", "csm_performance", "churn_drivers", "breadth_distribution", "account_csv_ingest", "event_csv_ingest", "clean_event_log", "csv_source_refresh",
      "segment_statistics", "describe_numeric", "metric_percentiles", "revenue_per_property", "training_impact",
      "event_profile", "daily_event_digest", "csm_roster", "unassigned_high_value", "adoption_kpis"],
 )
