@@ -3,6 +3,11 @@
 Each stage is ``stage(spark, docs, data_dir) -> DataFrame`` and works on all that
 the one before it kept.  :func:`run` stores the result of every stage, so a lost
 executor never repeats an earlier one.
+
+Null and empty texts are clean and equal to each other: the exact-copies stage leaves one
+of them.  Rows that repeat another are exact copies too.  A null doc_id counts as the
+smallest.  All but the last stage return the columns of the documents, whatever their
+names, and every stage takes a table without rows.
 """
 
 from __future__ import annotations
