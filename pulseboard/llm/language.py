@@ -29,6 +29,8 @@ _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 #: Longer words, such as lines of scripts without spaces, are cut where no piece of the vocabulary lies across.
 LONG_WORD = 48
+#: More languages than this, which exceeds all that are spoken, mean that the column holds something else.
+MOST_LANGUAGES = 10_000
 #: Letters worked through at once.
 _LETTERS_AT_ONCE = 200_000
 
@@ -207,8 +209,8 @@ def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, rows_
     Learns from rows with a language where ``usable``, a condition on doc_id, holds: all rows of a language with up
     to ``rows_per_language``, about as many of any other, chosen by a hash of their id and read by one task, which
     fits the model.  Texts without letters, null and empty ones too, and all texts if there is nothing to learn from,
-    get ``und`` and score 0.  Ties go to the first language by name.  ``vocabulary_path`` is a sentencepiece model
-    file.  Other columns are ignored.
+    get ``und`` and score 0.  Ties go to the first language by name.  Over MOST_LANGUAGES languages are an error.
+    ``vocabulary_path`` is a sentencepiece model file.  Other columns are ignored.
     """
     pieces = vocabulary(vocabulary_path)
 
@@ -220,9 +222,12 @@ def language_scores(docs: DataFrame, usable: Column, vocabulary_path: str, rows_
             yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
 
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & usable)
-    number = known.groupBy("lang").agg(F.count("*").alias("of_lang"))
+    number = known.groupBy("lang").agg(F.count("*").alias("of_lang")).limit(MOST_LANGUAGES + 1).collect()
+    if len(number) > MOST_LANGUAGES:
+        raise ValueError(f"lang has over {MOST_LANGUAGES} distinct values")
+    number = docs.sparkSession.createDataFrame(number, "lang string, of_lang long")
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < F.lit(2.0**40) * rows_per_language / F.col("of_lang")
-    sample = known.select("doc_id", "text", "lang").join(number, "lang").where(picked).select("text", "lang")
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(number), "lang").where(picked).select("text", "lang")
     found = sample.repartition(1).mapInArrow(fit, "model binary").first()
     shared = docs.sparkSession.sparkContext.broadcast(pickle.loads(found["model"]) if found else None)
 
