@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators.features import event_aggregates, feature_event_rows
+from pulseboard.session import TASK_INPUT_SETTINGS, limit_task_input
 
 EVENTS = "event_id long, user_id long, event_ts timestamp, event_type string, event_value_num double, event_value_txt string"
 
@@ -48,3 +49,11 @@ def test_first_day_of_a_window_is_active_only_by_events_inside_it(spark, profile
     found = event_aggregates(spark.createDataFrame(rows, EVENTS), dt.date(2025, 8, 1), profile)
     active = {r["user_id"]: r["active_days_30d"] for r in found.collect()}
     assert active == {1: 2, 2: 1}
+
+
+def test_a_task_reads_little_unless_the_session_says_otherwise(spark, settings):
+    files, shuffled = TASK_INPUT_SETTINGS
+    settings(files, None)
+    settings(shuffled, "48m")
+    limit_task_input(spark)
+    assert (spark.conf.get(files), spark.conf.get(shuffled)) == ("16m", "48m")
