@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from pulseboard.operators.ml import forest_pipeline
+from pyspark.ml.linalg import Vectors
 
+from pulseboard.operators.ml import churn_chance, forecast_pipeline, forest_pipeline
 
-def test_forest_goes_on_from_the_nodes_of_the_last_pass(spark):
-    assert forest_pipeline(["a"]).getStages()[-1].getCacheNodeIds()
+
+def test_forests_go_on_from_the_nodes_of_the_last_pass(spark):
+    for pipeline in (forest_pipeline(["a"]), forecast_pipeline(["a"])):
+        assert pipeline.getStages()[-1].getCacheNodeIds()
+
+
+def test_a_model_that_saw_no_churn_gives_no_chance_of_it(spark):
+    rows = spark.createDataFrame([(Vectors.dense([1.0]),), (Vectors.dense([0.25, 0.75]),)], ["probability"])
+    assert [r[0] for r in rows.select(churn_chance()).collect()] == [0.0, 0.75]
