@@ -134,10 +134,30 @@ def confirmed(edges: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return together.mapInArrow(compare, _EDGE).distinct()
 
 
+def blocks_to_compare(groups: DataFrame, part: int = PART) -> DataFrame:
+    """``groups`` (key, node, label) with the ``block`` of each node in its bucket, once for each ``other`` block to compare.
+
+    The first ``apart`` blocks hold the nodes outside the bucket's largest component, the others its members, which
+    only meet the first ones.  A bucket of up to ``part`` nodes is one block.
+    """
+    sizes = groups.groupBy("key", "label").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+    apart, joined = (F.ceil(n / part).cast("int") for n in (F.col("n") - F.col("main.n"), F.col("main.n")))
+    small = F.col("n") <= part
+    blocks = sizes.select("key", F.when(~small, F.col("main.label")).alias("main"), F.when(small, 1).otherwise(apart).alias("apart"), F.when(small, 0).otherwise(joined).alias("joined"))
+    is_main = F.col("label").eqNullSafe(F.col("main"))
+    place = F.xxhash64("node")
+    block = F.when(is_main, F.col("apart") + F.pmod(place, F.greatest("joined", F.lit(1)))).otherwise(F.pmod(place, "apart")).cast("int")
+    last = F.when(is_main, F.col("apart")).otherwise(F.col("apart") + F.col("joined")) - 1
+    return groups.join(blocks, "key").select("key", "node", "label", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+
+
 def links_within(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes of different components in each bucket of ``groups`` (key, node, label).
 
-    Buckets are dealt into blocks of about PART texts and each two blocks are compared by a task of their own.
+    Most nodes of a large bucket are in one component already and need no comparison with each other.  They and the
+    other nodes are dealt into blocks of about PART texts; each block of the others is compared with every block of
+    the bucket by a task of its own.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -155,9 +175,7 @@ def links_within(groups: DataFrame, texts: DataFrame, size: int, percent: int) -
         _, kept = np.unique(ends, axis=1, return_index=True)
         return pa.table({"a": node[left[x[kept]]], "b": node[right[y[kept]]]})
 
-    blocks = groups.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks"))
-    dealt = groups.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).join(texts, "node")
+    dealt = blocks_to_compare(groups).join(texts, "node")
     dealt = dealt.select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "label", "text")
     return dealt.groupBy("key", "one", "two").applyInArrow(compare, _EDGE)
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from pulseboard.llm.minhash import densified, near_duplicate_components
+from pulseboard.llm.minhash import blocks_to_compare, densified, near_duplicate_components
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -73,3 +73,16 @@ def test_densified_bins_agree_as_often_as_the_sets():
         assert (out > 0).all()
         same.append((out[0] == out[1]).mean())
     assert abs(np.mean(same) - 0.8) < 0.02
+
+
+def test_members_of_one_component_are_not_compared_with_each_other(spark):
+    # One bucket with 2,000 nodes of component 0 and 30 others, and one of three nodes.
+    rows = [(1, i, 0 if i < 2000 else i) for i in range(2030)] + [(2, i, i) for i in range(3)]
+    found = blocks_to_compare(spark.createDataFrame(rows, "key long, node long, label long"), part=100).collect()
+    assert len(found) == 2000 + 30 * 21 + 3
+    blocks, meets = {}, {}
+    for r in found:
+        blocks[r.key, r.node] = r.block
+        meets.setdefault((r.key, min(r.block, r.other), max(r.block, r.other)), set()).add(r.node)
+    for key, a, b in [(1, x, y) for x in range(2000, 2030) for y in range(2030)] + [(2, 0, 1), (2, 0, 2), (2, 1, 2)]:
+        assert {a, b} <= meets[key, *sorted((blocks[key, a], blocks[key, b]))]
