@@ -38,6 +38,8 @@ WORDS, PAIRS, TRIPLES = KINDS = 0, 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 #: Bytes of a hash sent within its bucket, as the difference to the one before.
 _KEPT = {WORDS: 8, PAIRS: 5, TRIPLES: 5}
+#: Rows hold megabytes: with a page for each, Spark's buffers for them stay small.
+_PAGES = {"parquet.page.row.count.limit": "1"}
 #: Tokens that the automaton reads of one text before the next run of them starts.
 _RUN = 256
 
@@ -54,6 +56,17 @@ def unplaned(data: bytes, size: int) -> np.ndarray:
     return found.view("<u8").ravel()
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys`` and the place of each key in them, with less working memory than ``np.unique``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.diff(keys, prepend=keys[:1] - 1) != 0
+    keys = keys[new]
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return keys, places
+
+
 class Block:
     """Texts as positions in their sorted distinct words; every text ends with END, which also stands before it.
 
@@ -66,15 +79,20 @@ class Block:
         self.first = np.cumsum(sizes) - sizes
         self.end = int(np.searchsorted(words, END))
         trained = np.repeat(train, sizes)
-        before = np.insert(tokens[:-1], 0, self.end)
-        self.pairs, pair_of = np.unique(before * len(words) + tokens, return_inverse=True)
-        later = np.delete(np.arange(len(tokens)), self.first)
-        self.triples, triple_of = np.unique(pair_of[later - 1] * len(words) + tokens[later], return_inverse=True)
-        self.counts = {
-            WORDS: np.bincount(tokens, trained, len(words)),
-            PAIRS: np.bincount(pair_of, trained, len(self.pairs)),
-            TRIPLES: np.bincount(triple_of, trained[later], len(self.triples)),
-        }
+        self.counts = {WORDS: np.bincount(tokens[trained], minlength=len(words))}
+        keys = np.insert(tokens[:-1], 0, self.end)
+        keys *= len(words)
+        keys += tokens
+        self.pairs, pair_of = numbered(keys)
+        self.counts[PAIRS] = np.bincount(pair_of[trained], minlength=len(self.pairs))
+        later = np.ones(len(tokens), bool)
+        later[self.first] = False
+        keys = pair_of[:-1][later[1:]].astype(np.int64)
+        del pair_of
+        keys *= len(words)
+        keys += tokens[later]
+        self.triples, triple_of = numbered(keys)
+        self.counts[TRIPLES] = np.bincount(triple_of[trained[later]], minlength=len(self.triples))
 
     def hashes(self, kind: int) -> np.ndarray:
         if kind == WORDS:
@@ -95,15 +113,19 @@ class Automaton:
         words, pairs, triples = (counts[kind] for kind in KINDS)
         before, last = np.divmod(block.pairs, size)
         pair, word = np.divmod(block.triples, size)
-        ends_in = np.searchsorted(block.pairs, last[pair] * size + word)
+        ends_in = np.searchsorted(block.pairs, last[pair] * size + word).astype(np.int32)
+        del word
         self.single = (words + 0.5) / (n + 0.5 * (v + 1))
         double = (pairs + pull[0] * self.single[last]) / (words[before] + pull[0])
         triple = (triples + pull[1] * double[ends_in]) / (pairs[pair] + pull[1])
-        two, three = np.flatnonzero(pairs), np.flatnonzero(triples)
+        del before, pair
+        two, three = np.flatnonzero(pairs).astype(np.int32), np.flatnonzero(triples).astype(np.int32)
         self.keys = np.concatenate([np.arange(size), block.pairs[two] + size, block.triples[three] + size * (1 + size)])
-        self.weights = np.log10(np.concatenate([self.single, double[two], triple[three]]))
-        self.targets = np.concatenate([1 + np.arange(size), 1 + size + two, 1 + size + ends_in[three]])
-        self.failure = np.concatenate([np.zeros(1 + size, np.int64), 1 + last])
+        self.weights = np.concatenate([self.single, double[two], triple[three]])
+        del double, triple
+        np.log10(self.weights, out=self.weights)
+        self.targets = np.concatenate([1 + np.arange(size, dtype=np.int32), 1 + size + two, 1 + size + ends_in[three]])
+        self.failure = np.concatenate([np.zeros(1 + size, np.int32), (1 + last).astype(np.int32)])
         self.failure_weights = np.log10(np.concatenate([[1], pull[0] / (words + pull[0]), pull[1] / (pairs + pull[1])]))
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +203,18 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
             yield block()
 
     def read(row: dict) -> Block:
-        return Block(np.frombuffer(row["words"], np.uint64), unplaned(row["tokens"], 4).astype(np.int64), np.frombuffer(row["sizes"], "<i8"), np.frombuffer(row["train"], bool))
+        return Block(np.frombuffer(row["words"], np.uint64), unplaned(row["tokens"], 4).view(np.int64), np.frombuffer(row["sizes"], "<i8"), np.frombuffer(row["train"], bool))
+
+    def questions(row: dict, kind: int, block: Block) -> pa.RecordBatch:
+        keys, rows = block.hashes(kind), []
+        order = np.argsort(keys)
+        cuts = np.searchsorted(keys, np.array([b * width for b in range(1, buckets)], np.uint64), sorter=order)
+        for bucket, at in enumerate(np.split(order, cuts)):
+            if len(at):
+                inner = keys[at] - np.uint64(bucket * width)
+                inner >>= np.uint64(max(0, width.bit_length() - 8 * _KEPT[kind]))
+                rows.append((bucket, row["block"], kind, planes(np.diff(inner, prepend=np.uint64(0)), _KEPT[kind]), planes(block.counts[kind][at], 4)))
+        return pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,24 +222,16 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
                 row = batch.slice(place, 1).to_pylist()[0]
                 block = read(row)
                 for kind in KINDS:
-                    keys, rows = block.hashes(kind), []
-                    order = np.argsort(keys)
-                    cuts = np.searchsorted(keys, np.array([b * width for b in range(1, buckets)], np.uint64), sorter=order)
-                    for bucket, at in enumerate(np.split(order, cuts)):
-                        if len(at):
-                            inner = keys[at] - np.uint64(bucket * width)
-                            inner >>= np.uint64(max(0, width.bit_length() - 8 * _KEPT[kind]))
-                            rows.append((bucket, row["block"], kind, planes(np.diff(inner, prepend=np.uint64(0)), _KEPT[kind]), planes(block.counts[kind][at], 4)))
-                    if rows:
-                        yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["bucket", "block", "kind", "keys", "counts"])
+                    if len(block.counts[kind]):
+                        yield questions(row, kind, block)
+                del row, block  # before the next block is read
 
     def answer(table: pa.Table) -> pa.Table:
         kind = table["kind"][0].as_py()
-        keys = [np.cumsum(unplaned(k, _KEPT[kind])) for k in table["keys"].to_pylist()]
-        distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(back, np.concatenate([unplaned(c, 4) for c in table["counts"].to_pylist()]), len(distinct)).astype(np.uint64)
-        ends = np.cumsum([len(k) for k in keys])
-        del keys
+        ends = np.cumsum([len(k) // _KEPT[kind] for k in table["keys"].to_pylist()])
+        distinct, back = numbered(np.concatenate([np.cumsum(unplaned(k, _KEPT[kind])) for k in table["keys"].to_pylist()]))
+        total = np.bincount(back, np.concatenate([unplaned(c, 4).astype(np.uint32) for c in table["counts"].to_pylist()]), len(distinct)).astype(np.uint64)
+        del distinct
         totals = [planes(total[part], 5) for part in np.split(back, ends[:-1])]
         # The first row tells how many distinct keys and tokens the bucket has.
         once = lambda x: pa.array([int(x)] + [0] * (len(totals) - 1), pa.int64())
@@ -214,10 +239,10 @@ def text_scores(docs: DataFrame, trains: Column, pull: tuple[float, float] = (20
         return pa.table(columns, names=["block", "bucket", "kind", "totals", "types", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trains, F.lit(False)).alias("train"))
-    blocks = materialize(texts.mapInArrow(number, "block long, doc_ids array<long>, train binary, sizes binary, words binary, tokens binary"), "lm-blocks")
+    blocks = materialize(texts.mapInArrow(number, "block long, doc_ids array<long>, train binary, sizes binary, words binary, tokens binary"), "lm-blocks", **_PAGES)
     asked = blocks.mapInArrow(ask, "bucket long, block long, kind long, keys binary, counts binary")
     answers = materialize(
-        asked.groupBy("bucket", "kind").applyInArrow(answer, "block long, bucket int, kind int, totals binary, types long, tokens long"), "lm-counts"
+        asked.groupBy("bucket", "kind").applyInArrow(answer, "block long, bucket int, kind int, totals binary, types long, tokens long"), "lm-counts", **_PAGES
     )
     v, n = answers.where(F.col("kind") == WORDS).agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from pulseboard.llm.contamination import contamination, drop_contaminated
 from pulseboard.llm.exact_dedup import drop_exact_copies, exact_groups, grace_groups
 from pulseboard.llm.near_dup import drop_near_duplicates, near_duplicates
-from pulseboard.llm.ngram_lm import text_scores
+from pulseboard.llm.ngram_lm import KINDS, Automaton, Block, text_scores
 from pulseboard.llm.packing import best_fit, pack_documents
 from pulseboard.llm.repeats import distinct_pieces, remove_repeats
 from pulseboard.llm.suffixes import repeated_starts, suffix_array
@@ -126,6 +127,22 @@ def test_text_scores(docs):
     assert found[3].score > found[3].base_score
 
 
+def test_a_block_of_texts_takes_little_memory():
+    random, size = np.random.default_rng(5), 300_000
+    tokens = random.integers(1, 20_000, size)
+    tokens[999::1000] = 0  # the end of each text
+    tracemalloc.start()
+    try:
+        block = Block(np.arange(1, 20_001, dtype=np.uint64), tokens, np.full(300, 1000), np.ones(300, bool))
+        assert tracemalloc.get_traced_memory()[1] < 70 * size
+        before = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        Automaton(block, {kind: block.counts[kind] + 0.0 for kind in KINDS}, size, 20_000, (20.0, 4.0))
+        assert tracemalloc.get_traced_memory()[1] - before < 120 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_text_scores_follow_the_back_off_rule(spark):
     # Made up: few words, so that pairs and triples repeat; one text is longer than a run of the automaton.
     random = np.random.default_rng(5)
