@@ -12,6 +12,7 @@ ordered by ``event_ts`` then ``event_id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -165,9 +166,9 @@ def account_profile(accounts: DataFrame, health: DataFrame, events: DataFrame) -
     )
 
 
-def account_days(events: DataFrame) -> DataFrame:
-    """Events per account, UTC day and type, with the first and last time."""
-    return events.groupBy("user_id", utc_date("event_ts").alias("event_date"), "event_type").agg(
+def account_days(events: DataFrame, *by: Column) -> DataFrame:
+    """Events per account, UTC day, type and ``by``, with the first and last time."""
+    return events.groupBy("user_id", utc_date("event_ts").alias("event_date"), "event_type", *by).agg(
         F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")
     )
 
@@ -365,22 +366,25 @@ def _items(panel: str, rows: DataFrame, item: Column, value: str) -> DataFrame:
     return rows.select(F.lit(panel).alias("panel"), item.cast("string").alias("item"), F.col(value).cast("double").alias("value"))
 
 
-def journey_page(accounts: DataFrame, events: DataFrame, latest: Column) -> DataFrame:
-    """All panels of the journey page as rows of panel, item and value.
+def _stored_days(events: DataFrame, latest: Column, ranges: Sequence[int] = ()) -> DataFrame:
+    """:func:`account_days`, with ``span`` the fewest days up to ``latest`` that hold the events, of 7 and ``ranges``.
 
-    ``accounts`` are the chosen accounts, ``events`` their events within the chosen dates and ``latest`` the time of
-    the newest of them.  All counts come from one aggregate per account, day and type.
+    A day is in two rows where a range begins inside it, so all ranges can be read from this one table.
     """
-    days = materialize(account_days(events), "journey-days")
+    spans = [F.when(within_days(latest, days), F.lit(days)) for days in sorted({7, *ranges})]
+    return materialize(account_days(events, F.coalesce(*spans).alias("span")), "journey-days")
+
+
+def _journey_panels(accounts: DataFrame, events: DataFrame, days: DataFrame, latest: Column) -> DataFrame:
+    """The panels over ``events``, of which ``days`` holds the counts."""
     summary = event_summary(days, latest)
     totals = summary.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.coalesce(F.col(c), F.lit(0)).cast("double").alias("n")) for c in summary.columns])))
-    recent = account_days(events.where(within_days(latest, 7)))
     steps = journey_transitions(first_event_sequences(events))
     panels = [
         _items("summary", totals, F.col("name"), "n"),
         _items("event_type", top_event_types(days), F.col("event_type"), "events"),
         _items("day", daily_event_volume(days), F.col("event_date"), "event_count"),
-        _items("recent_day", daily_event_volume(recent), F.col("event_date"), "event_count"),
+        _items("recent_day", daily_event_volume(days.where(F.col("span") <= 7)), F.col("event_date"), "event_count"),
         _items("weekday", activity_by_weekday(days), F.col("day_of_week"), "events"),
         _items("transition", steps, F.format_string("%d %s → %s", "step", "source", "target"), "accounts"),
         _items("signup", accounts.groupBy("signup_date").count(), F.col("signup_date"), "count"),
@@ -389,6 +393,29 @@ def journey_page(accounts: DataFrame, events: DataFrame, latest: Column) -> Data
     return reduce(DataFrame.union, panels)
 
 
+def journey_page(accounts: DataFrame, events: DataFrame, latest: Column) -> DataFrame:
+    """All panels of the journey page as rows of panel, item and value.
+
+    ``accounts`` are the chosen accounts, ``events`` their events within the chosen dates and ``latest`` the time of
+    the newest of them.  All counts come from one aggregate per account, day and type.
+    """
+    return _journey_panels(accounts, events, _stored_days(events, latest), latest)
+
+
+def journey_ranges(accounts: DataFrame, events: DataFrame, latest: Column, ranges: Sequence[int]) -> DataFrame:
+    """:func:`journey_page` for all ``events`` and for those of the last days in each of ``ranges``, by date_range.
+
+    The counts of all ranges come from one aggregate as well.
+    """
+    days = _stored_days(events, latest, ranges)
+    pages = [("all", events, days)]
+    pages += [(str(n), events.where(within_days(latest, n)), days.where(F.col("span") <= n)) for n in ranges]
+    return reduce(
+        DataFrame.union,
+        [_journey_panels(accounts, rows, counts, latest).select(F.lit(name).alias("date_range"), "*") for name, rows, counts in pages],
+    )
+
+
 def event_calendar(events: DataFrame) -> DataFrame:
     """Events with their UTC ``event_date``, ``hour`` and full English ``day_of_week``."""
     return events.withColumns(

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,9 +211,7 @@ def journey_ranges(spark: SparkSession, data_dir: str, selection: Selection = EV
     """The journey page for the last 30, 90, 180 and 365 days and for all time, by date_range."""
     chosen = _Chosen(spark, data_dir, selection)
     events = _page_events(chosen)
-    latest = J.fixed_latest(events)
-    pages = [("all", events), *((str(days), events.where(J.within_days(latest, days))) for days in ranges)]
-    return reduce(DataFrame.union, [J.journey_page(chosen.accounts(), rows, latest).select(F.lit(name).alias("date_range"), "*") for name, rows in pages])
+    return J.journey_ranges(chosen.accounts(), events, J.fixed_latest(events), ranges)
 
 
 def account_case_file(spark: SparkSession, data_dir: str, user_id: int = 10001, n: int = 100) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pulseboard.operators import journeys as J
 from pulseboard.operators.journeys_sql import ACCOUNT_CASE_FILE_SQL, REFERENCE_SQL
 from pulseboard.plans import journeys as jobs
 from pulseboard.plans.tables import Tables
@@ -55,3 +56,17 @@ def test_case_file_of_an_account_without_events(spark, odd_dir):
         pytest.skip("every account has events")
     row = jobs.account_case_file(spark, odd_dir, silent.user_id).first()
     assert (row.total_events, row.event_type_breakdown, row.recent_events) == (0, {}, [])
+
+
+def test_ranges_share_one_table_of_counts_and_cut_days_at_the_hour(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(J, "materialize", lambda df, name: stored.append(name) or df)
+    latest = dt.datetime(2025, 7, 31, 12, tzinfo=dt.timezone.utc)
+    ages = [0, 7, 7.1, 30, 30.1, 40]
+    rows = [(i, 1, latest - dt.timedelta(days=age), "login") for i, age in enumerate(ages)]
+    events = spark.createDataFrame(rows, "event_id long, user_id long, event_ts timestamp, event_type string")
+    accounts = spark.createDataFrame([(1, dt.date(2025, 1, 1))], "user_id long, signup_date date")
+    pages = J.journey_ranges(accounts, events, J.fixed_latest(events), (30,)).where(F.col("panel").isin("day", "recent_day"))
+    totals = pages.groupBy("date_range", "panel").agg(F.sum("value")).collect()
+    assert sorted(map(tuple, totals)) == [("30", "day", 4.0), ("30", "recent_day", 2.0), ("all", "day", 6.0), ("all", "recent_day", 2.0)]
+    assert stored == ["journey-days"]
