@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators.features import event_aggregates, feature_event_rows
-from pulseboard.session import TASK_INPUT_SETTINGS, limit_task_input
+from pulseboard.session import INITIAL_PARTITIONS, TASK_INPUT_SETTINGS, limit_task_input, shuffle_tasks
 
 EVENTS = "event_id long, user_id long, event_ts timestamp, event_type string, event_value_num double, event_value_txt string"
 
@@ -57,3 +57,16 @@ def test_a_task_reads_little_unless_the_session_says_otherwise(spark, settings):
     settings(shuffled, "48m")
     limit_task_input(spark)
     assert (spark.conf.get(files), spark.conf.get(shuffled)) == ("16m", "48m")
+
+
+def test_shuffles_of_a_large_log_are_cut_into_more_parts(spark, settings, tmp_path):
+    settings(INITIAL_PARTITIONS, None)
+    settings("spark.sql.shuffle.partitions", "2")
+    with open(tmp_path / "log.parquet", "wb") as log:
+        log.truncate(80 << 20)
+    limit_task_input(spark, str(tmp_path / "none.parquet"))
+    assert shuffle_tasks(spark) == 2
+    limit_task_input(spark, str(tmp_path / "log.parquet"))
+    assert shuffle_tasks(spark) == 10
+    settings("spark.sql.shuffle.partitions", "40")
+    assert shuffle_tasks(spark) == 40
