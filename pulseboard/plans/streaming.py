@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.session import ensure_utc, is_folder, work_dir
-from pulseboard.sources.inputs import EVENTS_TABLE
+from pulseboard.session import ensure_utc, is_folder, limit_task_input, work_dir
+from pulseboard.sources.inputs import EVENTS_TABLE, table_path
 from pulseboard.streaming import events as S
 
 
 def _paths(spark: SparkSession, data_dir: str) -> dict:
-    base = work_dir(spark, "event_stream", key=data_dir)
-    table = f"{data_dir.rstrip('/')}/{EVENTS_TABLE}.parquet"
+    base = work_dir(spark, "event_batches", key=data_dir)
+    table = table_path(data_dir, EVENTS_TABLE)
+    limit_task_input(spark, table)
     folder = is_folder(spark, table)
     return {
         "source": table if folder else data_dir.rstrip("/"),
