@@ -63,6 +63,10 @@ class DailyStore:
         write_small_file(self.spark, f"{self.folder}/ledger/{key}.json", json.dumps({"name": name, "key": key}) + "\n")
         return True
 
+    def parts(self) -> DataFrame:
+        """One row per account, day and delivery."""
+        return self._read("days", DAILY_SCHEMA)
+
     def days(self) -> DataFrame:
         """One row per account and day over all deliveries."""
-        return merged_days(self._read("days", DAILY_SCHEMA))
+        return merged_days(self.parts())

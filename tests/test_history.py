@@ -9,7 +9,7 @@ from pulseboard.operators import history as H
 from pulseboard.operators.history_sql import REFERENCE_SQL
 from pulseboard.plans import history as jobs
 from pulseboard.sources.deliveries import DailyStore
-from pulseboard.sources.inputs import read_accounts, read_events, read_raw_events
+from pulseboard.sources.inputs import ACCOUNT_SCHEMA, read_accounts, read_events, read_raw_events
 from tests.helpers import assert_same_rows, duckdb_frame
 
 JOBS = {
@@ -66,3 +66,15 @@ def test_a_delivery_without_its_ledger_entry_is_not_seen(spark, odd_dir, tmp_pat
     assert store.days().count() == before
     assert store.take_in("second", events)
     assert store.days().agg(F.sum("events")).first()[0] == read_events(spark, odd_dir).count()
+
+
+def test_a_day_and_a_feature_that_came_in_two_deliveries_count_once(spark, tmp_path):
+    at = lambda hour: dt.datetime(2025, 7, 20, hour, tzinfo=dt.timezone.utc)
+    schema = "event_id long, user_id long, event_ts timestamp, event_type string, event_value_num double, event_value_txt string"
+    store = DailyStore(spark, str(tmp_path / "store"))
+    store.take_in("first", spark.createDataFrame([(1, 7, at(8), "feature_adopted", None, "a"), (2, 7, at(9), "login", 5.0, None)], schema))
+    store.take_in("second", spark.createDataFrame([(3, 7, at(10), "feature_adopted", None, "a"), (4, 7, at(11), "feature_adopted", None, "b")], schema))
+    accounts = spark.createDataFrame([(7, dt.date(2024, 1, 1), "pro", 3, 100.0, 1, 10, 0, 0, None, None)], ACCOUNT_SCHEMA)
+    assert store.parts().count() == 2
+    found = H.current_metrics(accounts, store.parts(), dt.date(2025, 8, 1)).first()
+    assert (found["total_events"], found["active_days_30d"], found["unique_features"], found["last_activity"].hour) == (4, 1, 2, 11)
